@@ -12,9 +12,15 @@ build a warehouse on top of it under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .plans import batch as B
+from .plans import load as L
 from .plans import views as V
+from .session import scratch_path
+from .sources import landed
 from .sources.tables import TableDir
+from .sources.warehouse import Warehouse
 
 
 def _t(spark: SparkSession, tables_dir: str) -> TableDir:
@@ -96,3 +102,216 @@ def join_language_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_language_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.latest_language_map(_t(spark, tables_dir).table("language_snapshots"))
+
+
+# -- landed input and one run date's batch ------------------------------------------
+#
+# The per-run queries work on the next run date the warehouse has not loaded:
+# the earliest landed run date after the newest stored snapshot date.
+
+
+
+def next_batch(spark: SparkSession, tables_dir: str) -> B.RunBatch:
+    t = _t(spark, tables_dir)
+    newest = t.table("repo_snapshots").agg(F.max("snapshot_date")).first()[0]
+    pages = t.pages()
+    pending = pages.select("run_date")
+    if newest is not None:
+        pending = pending.filter(F.col("run_date") > F.lit(newest))
+    run_date = pending.agg(F.min("run_date")).first()[0]
+    if run_date is None:
+        raise ValueError("no landed run date after the newest stored snapshot")
+    return B.RunBatch(t, pages, t.payloads(), t.accounts(), run_date)
+
+
+def repo_listing_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.repo_listing_scan(_t(spark, tables_dir).pages())
+
+
+def language_payload_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.latest_payloads(_t(spark, tables_dir).payloads()).select(
+        "run_date", "owner_login", "repo_name", "fetch_seq", "languages"
+    )
+
+
+def account_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return landed.account_scope(t.accounts(), t.table("companies"))
+
+
+def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.validate_records(landed.repo_listing_scan(_t(spark, tables_dir).pages()))
+
+
+def validate_repo_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _all_records(spark, tables_dir).select("run_date", "account", "page", "pos", "id", "reject_reason")
+
+
+def dedupe_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators.latest import last_per_key
+
+    valid = _all_records(spark, tables_dir).filter(F.col("reject_reason").isNull())
+    last = last_per_key(valid, ["run_date", "id"], [F.col(c) for c in landed.ARRIVAL_ORDER])
+    return last.select("run_date", "id", "account", "page", "pos")
+
+
+def dedupe_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators.latest import first_per_key
+
+    valid = _all_records(spark, tables_dir).filter(F.col("reject_reason").isNull())
+    first = first_per_key(valid, ["run_date", "id"], [F.col(c) for c in landed.ARRIVAL_ORDER])
+    return first.select("run_date", "id", "account", "page", "pos", "stargazers_count")
+
+
+def changed_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .functions.columns import iso_to_ntz
+
+    return next_batch(spark, tables_dir).changed.select(
+        "run_date", "account", "page", "pos", "id", iso_to_ntz(F.col("updated_at")).alias("updated_at")
+    )
+
+
+def project_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).project_companies
+
+
+def project_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).project_repos
+
+
+def fresh_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).fresh_repo_snapshots
+
+
+def attach_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).attach_languages
+
+
+def explode_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).explode_languages
+
+
+def distinct_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).distinct_languages
+
+
+def changed_repo_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).changed_repo_ids
+
+
+def cursor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).cursor_lookup
+
+
+def resolve_language_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).resolve_language_ids
+
+
+def carry_forward_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).carry_forward_metrics
+
+
+def carry_forward_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).carry_forward_languages
+
+
+def hybrid_repo_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).hybrid_repo_snapshot
+
+
+def hybrid_language_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).hybrid_language_snapshot
+
+
+def check_missing_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).missing_languages
+
+
+def check_low_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_batch(spark, tables_dir).low_volume()
+
+
+def check_payload_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.page_problems(_t(spark, tables_dir).pages())
+
+
+def check_empty_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = _t(spark, tables_dir).pages()
+    with_records = landed.parse_listing_records(pages).select("run_date", "account").distinct()
+    return pages.select("run_date", "account").distinct().join(with_records, ["run_date", "account"], "left_anti")
+
+
+# -- loads into a warehouse built on the tables ------------------------------------------
+#
+# These jobs write.  They never touch ``tables_dir``: each builds a new
+# warehouse under the session's checkpoint folder, seeded by ``tables_dir``.
+
+
+def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> Warehouse:
+    return Warehouse(spark, root or scratch_path(spark, "warehouse"), seed_dir=tables_dir)
+
+
+def _load_next(spark: SparkSession, tables_dir: str, root: str | None = None):
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir, root)
+    run_date = L.pending_run_dates(wh, t.pages())[0]
+    result = L.load_run_date(wh, t.pages(), t.payloads(), t.accounts(), run_date)
+    return wh, result
+
+
+def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, result = _load_next(spark, tables_dir)
+    return (
+        wh.table("repo_snapshots")
+        .filter(F.col("snapshot_date") == F.lit(result.run_date))
+        .dropDuplicates(["repo_id", "snapshot_date"])
+    )
+
+
+def _appended(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    wh, result = _load_next(spark, tables_dir)
+    return wh.run_rows(table, result.run_id)
+
+
+def insert_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _appended(spark, tables_dir, "companies")
+
+
+def insert_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _appended(spark, tables_dir, "repos")
+
+
+def insert_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _appended(spark, tables_dir, "languages")
+
+
+def insert_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _appended(spark, tables_dir, "repo_snapshots")
+
+
+def insert_language_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _appended(spark, tables_dir, "language_snapshots")
+
+
+def upsert_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, _ = _load_next(spark, tables_dir)
+    return wh.table("ingestion_state")
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, _ = _load_next(spark, tables_dir)
+    return L.summary_frame(wh).drop("published")
+
+
+def replay_landed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    L.replay(wh, t.pages(), t.payloads(), t.accounts())
+    return wh.table("repo_snapshots").dropDuplicates(["repo_id", "snapshot_date"])
+
+
+def incremental_current_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    L.replay(wh, t.pages(), t.payloads(), t.accounts())
+    return wh.table("current_repo_metrics")
