@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .plans import analytics as A
 from .plans import batch as B
 from .plans import load as L
 from .plans import views as V
@@ -315,3 +316,68 @@ def incremental_current_metrics(spark: SparkSession, tables_dir: str) -> DataFra
     wh = seeded_warehouse(spark, tables_dir)
     L.replay(wh, t.pages(), t.payloads(), t.accounts())
     return wh.table("current_repo_metrics")
+
+
+# -- reports over the history ------------------------------------------------------------
+
+
+def star_growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth leaders of the calendar month holding the newest stored snapshot."""
+    t = _t(spark, tables_dir)
+    snaps = t.table("repo_snapshots")
+    newest = snaps.agg(F.max("snapshot_date")).first()[0]
+    start, end = A.month_of(newest)
+    return A.star_growth_leaders(snaps, t.table("repos"), t.table("companies"), start, end)
+
+
+def company_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return A.company_daily_rollup(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
+
+
+def language_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return A.language_share_trend(t.table("language_snapshots"), t.table("languages"))
+
+
+def snapshot_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.snapshot_gap_report(_t(spark, tables_dir).table("repo_snapshots"))
+
+
+def stale_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.stale_repositories(_t(spark, tables_dir).table("repo_snapshots"))
+
+
+def repo_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return A.repo_rank_history(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
+
+
+def weekly_company_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return A.weekly_company_growth(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
+
+
+def primary_language_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return A.primary_language_drift(t.table("repos"), t.table("language_snapshots"), t.table("languages"))
+
+
+def language_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return A.language_first_seen(t.table("language_snapshots"), t.table("languages"))
+
+
+def new_repos_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return A.new_repos_per_day(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
+
+
+def approx_company_language_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return A.approx_company_language_diversity(t.table("language_snapshots"), t.table("repos"), t.table("companies"))
+
+
+def approx_star_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return A.approx_star_quantiles(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
