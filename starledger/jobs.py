@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from .plans import analytics as A
 from .plans import batch as B
+from .plans import history as H
 from .plans import load as L
+from .plans import maintenance as M
+from .plans import quality as Q
 from .plans import views as V
 from .session import scratch_path
 from .sources import landed
@@ -381,3 +384,114 @@ def approx_company_language_diversity(spark: SparkSession, tables_dir: str) -> D
 def approx_star_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return A.approx_star_quantiles(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
+
+
+# -- integrity checks ---------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_not_null(_t(spark, tables_dir))
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_unique_keys(_t(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_foreign_keys(_t(spark, tables_dir))
+
+
+def integrity_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gate of every landed run date after the stored history, in replay order."""
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    dates = L.pending_run_dates(wh, t.pages())
+    return Q.integrity_gates(t, t.pages(), t.payloads(), t.accounts(), dates)
+
+
+def quarantine_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the quarantine of every landed run date to its own table and reads it back."""
+    wh = seeded_warehouse(spark, tables_dir)
+    run = wh.begin("quarantine")
+    run.append("quarantine", Q.quarantine_all(_t(spark, tables_dir).pages()))
+    run.commit()
+    return wh.table("quarantine")
+
+
+# -- name and arrival history ----------------------------------------------------------------
+
+
+def _history_start(t: TableDir):
+    return t.table("repo_snapshots").agg(F.min("snapshot_date")).first()[0]
+
+
+def repo_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return H.repo_name_history(t.table("repos"), t.table("repo_snapshots"), t.pages(), _history_start(t))
+
+
+def company_login_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return H.company_login_history(t.table("companies"), t.pages(), _history_start(t))
+
+
+def late_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.late_page_report(_t(spark, tables_dir).pages())
+
+
+# -- warehouse upkeep ------------------------------------------------------------------------
+
+
+def warehouse_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates absent tables of a warehouse seeded by ``tables_dir`` and lists the declared columns."""
+    wh = seeded_warehouse(spark, tables_dir)
+    M.bootstrap(wh)
+    return M.declared_columns(spark)
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registers the twelve views by name over the stored tables and counts their rows through SQL."""
+    M.register_views(spark, _t(spark, tables_dir))
+    return M.view_row_counts(spark)
+
+
+def committed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the next run date, then interrupts a load of the following one, and
+    reports per table the rows a committed read returns next to the rows the
+    interrupted attempt left on disk."""
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    dates = L.pending_run_dates(wh, t.pages())
+    L.load_run_date(wh, t.pages(), t.payloads(), t.accounts(), dates[0])
+    if len(dates) > 1:
+        try:
+            L.load_run_date(
+                wh, t.pages(), t.payloads(), t.accounts(), dates[1], on_written=M.interrupt_after(3)
+            )
+        except M.Interrupted:
+            wh.refresh()
+    return M.read_audit(wh)
+
+
+def dedupe_history_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = seeded_warehouse(spark, tables_dir)
+    M.dedupe_history_copies(wh)
+    return wh.table("repo_snapshots")
+
+
+def partition_fact_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.partition_fact_tables(seeded_warehouse(spark, tables_dir))
+
+
+def rerun_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interrupts the next run date's load between table writes, checks readers saw
+    nothing of it, reruns it, and returns that date's metric rows."""
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    run_date = L.pending_run_dates(wh, t.pages())[0]
+    M.recovery_drill(wh, t.pages(), t.payloads(), t.accounts(), run_date)
+    return (
+        wh.table("repo_snapshots")
+        .filter(F.col("snapshot_date") == F.lit(run_date))
+        .dropDuplicates(["repo_id", "snapshot_date"])
+    )

@@ -25,12 +25,12 @@ def null_counts(df: DataFrame, table: str, required: Sequence[str]) -> DataFrame
 
 
 def key_text(df: DataFrame, keys: Sequence[str]):
-    """The key as text: values joined by '|', dates as yyyy-MM-dd, NULL as ''."""
+    """The key as text: values joined by '|', dates as yyyy-MM-dd."""
     parts = []
     for c in keys:
         dtype = df.schema[c].dataType.typeName()
         v = F.date_format(F.col(c), "yyyy-MM-dd") if dtype == "date" else F.col(c).cast("string")
-        parts.append(F.coalesce(v, F.lit("")))
+        parts.append(v)
     return F.concat_ws("|", *parts) if len(parts) > 1 else parts[0]
 
 

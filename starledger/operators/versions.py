@@ -26,9 +26,8 @@ def version_intervals(
     for v in values:
         diff = ~F.lag(F.col(v)).over(w).eqNullSafe(F.col(v))
         changed = diff if changed is None else (changed | diff)
-    starts = observations.withColumn("__first", F.row_number().over(w) == 1).filter(
-        F.col("__first") | changed
-    )
+    flagged = observations.withColumn("__starts", (F.row_number().over(w) == 1) | changed)
+    starts = flagged.filter(F.col("__starts")).drop("__starts")
     w2 = Window.partitionBy(*keys).orderBy(*order)
     return starts.select(
         *keys,

@@ -366,7 +366,7 @@ class RunBatch:
 # earliest landed run date after the newest stored snapshot.  The tests run it
 # on DuckDB and compare with the plans above.
 
-_RECORDS = """
+LANDED_RECORDS_CTES = """
 run AS (
   SELECT MIN(run_date) AS d FROM listing_pages
   WHERE run_date > (SELECT MAX(snapshot_date) FROM repo_snapshots)),
@@ -451,100 +451,100 @@ scope AS (
   WHERE company_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tracked_accounts))
 """
 
-REPO_LISTING_SCAN_SQL = f"""WITH {_RECORDS}
+REPO_LISTING_SCAN_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT run_date, account, page, pos, id, owner_id, owner_login, name, full_name, language,
        created_at, updated_at, stargazers_count, forks_count, open_issues_count
 FROM records"""
 
-VALIDATE_REPO_RECORDS_SQL = f"""WITH {_RECORDS}
+VALIDATE_REPO_RECORDS_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT run_date, account, page, pos, id, reject_reason FROM validated"""
 
-DEDUPE_LAST_WINS_SQL = f"""WITH {_RECORDS}
+DEDUPE_LAST_WINS_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT run_date, id, account, page, pos FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY run_date, id ORDER BY account DESC, page DESC, pos DESC) AS rn
   FROM validated WHERE reject_reason IS NULL) WHERE rn = 1"""
 
-DEDUPE_FIRST_WINS_SQL = f"""WITH {_RECORDS}
+DEDUPE_FIRST_WINS_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT run_date, id, account, page, pos, stargazers_count FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY run_date, id ORDER BY account, page, pos) AS rn
   FROM validated WHERE reject_reason IS NULL) WHERE rn = 1"""
 
-CHANGED_SINCE_SQL = f"""WITH {_RECORDS}
+CHANGED_SINCE_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT run_date, account, page, pos, id, updated_ts AS updated_at FROM batch"""
 
-PROJECT_COMPANIES_SQL = f"""WITH {_RECORDS}
+PROJECT_COMPANIES_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT owner_id AS company_id, owner_login AS company_name FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY owner_id ORDER BY account DESC, page DESC, pos DESC) AS rn
   FROM batch) WHERE rn = 1"""
 
-PROJECT_REPOS_SQL = f"""WITH {_RECORDS}
+PROJECT_REPOS_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT id, owner_id AS company_id, name, full_name, language,
        TRY_CAST(regexp_replace(created_at, 'Z$', '') AS TIMESTAMP) AS created_at, updated_ts AS updated_at
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY account DESC, page DESC, pos DESC) AS rn
       FROM batch) WHERE rn = 1"""
 
-FRESH_REPO_SNAPSHOTS_SQL = f"WITH {_RECORDS} SELECT * FROM fresh"
+FRESH_REPO_SNAPSHOTS_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT * FROM fresh"
 
-CHANGED_REPO_IDS_SQL = f"WITH {_RECORDS} SELECT DISTINCT id AS repo_id FROM batch"
+CHANGED_REPO_IDS_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT DISTINCT id AS repo_id FROM batch"
 
-EXPLODE_LANGUAGES_SQL = f"WITH {_RECORDS} SELECT * FROM exploded"
+EXPLODE_LANGUAGES_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT * FROM exploded"
 
-DISTINCT_LANGUAGES_SQL = f"WITH {_RECORDS} SELECT DISTINCT language_name FROM exploded"
+DISTINCT_LANGUAGES_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT DISTINCT language_name FROM exploded"
 
-ACCOUNT_SCOPE_SQL = f"WITH {_RECORDS} SELECT DISTINCT account FROM scope"
+ACCOUNT_SCOPE_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT DISTINCT account FROM scope"
 
-CURSOR_LOOKUP_SQL = f"""WITH {_RECORDS}
+CURSOR_LOOKUP_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT a.account, s.last_run, strftime(s.last_run, '%Y-%m-%dT%H:%M:%S') AS since
 FROM (SELECT DISTINCT account FROM scope) a LEFT JOIN ingestion_state s ON s.source = a.account"""
 
-INSERT_LANGUAGES_SQL = f"WITH {_RECORDS} SELECT * FROM new_languages"
+INSERT_LANGUAGES_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT * FROM new_languages"
 
-RESOLVE_LANGUAGE_IDS_SQL = f"WITH {_RECORDS} SELECT * FROM resolved"
+RESOLVE_LANGUAGE_IDS_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT * FROM resolved"
 
-CARRY_FORWARD_METRICS_SQL = f"WITH {_RECORDS} SELECT * FROM carried"
+CARRY_FORWARD_METRICS_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT * FROM carried"
 
-CARRY_FORWARD_LANGUAGES_SQL = f"WITH {_RECORDS} SELECT * FROM carried_languages"
+CARRY_FORWARD_LANGUAGES_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT * FROM carried_languages"
 
-HYBRID_REPO_SNAPSHOT_SQL = f"WITH {_RECORDS} SELECT * FROM hybrid"
+HYBRID_REPO_SNAPSHOT_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT * FROM hybrid"
 
-HYBRID_LANGUAGE_SNAPSHOT_SQL = f"WITH {_RECORDS} SELECT * FROM hybrid_languages"
+HYBRID_LANGUAGE_SNAPSHOT_SQL = f"WITH {LANDED_RECORDS_CTES} SELECT * FROM hybrid_languages"
 
-INSERT_COMPANIES_SQL = f"""WITH {_RECORDS}
+INSERT_COMPANIES_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT company_id, company_name FROM (
   SELECT owner_id AS company_id, owner_login AS company_name,
          ROW_NUMBER() OVER (PARTITION BY owner_id ORDER BY account DESC, page DESC, pos DESC) AS rn
   FROM batch) WHERE rn = 1 AND company_id NOT IN (SELECT company_id FROM companies)"""
 
-INSERT_REPOS_SQL = f"""WITH {_RECORDS}
+INSERT_REPOS_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT id, owner_id AS company_id, name, full_name, language,
        TRY_CAST(regexp_replace(created_at, 'Z$', '') AS TIMESTAMP) AS created_at, updated_ts AS updated_at
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY account DESC, page DESC, pos DESC) AS rn
       FROM batch) WHERE rn = 1 AND id NOT IN (SELECT id FROM repos)"""
 
-INSERT_REPO_SNAPSHOTS_SQL = f"""WITH {_RECORDS}
+INSERT_REPO_SNAPSHOTS_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT * FROM hybrid h
 WHERE NOT EXISTS (SELECT 1 FROM repo_snapshots s WHERE s.repo_id = h.repo_id AND s.snapshot_date = h.snapshot_date)"""
 
-INSERT_LANGUAGE_SNAPSHOTS_SQL = f"""WITH {_RECORDS}
+INSERT_LANGUAGE_SNAPSHOTS_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT * FROM hybrid_languages h
 WHERE NOT EXISTS (SELECT 1 FROM language_snapshots s WHERE s.repo_id = h.repo_id
                   AND s.snapshot_date = h.snapshot_date AND s.language_id = h.language_id)"""
 
-DAILY_LOAD_SQL = f"""WITH {_RECORDS}
+DAILY_LOAD_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT DISTINCT * FROM repo_snapshots WHERE snapshot_date = (SELECT d FROM run)
 UNION ALL
 SELECT * FROM hybrid h
 WHERE NOT EXISTS (SELECT 1 FROM repo_snapshots s WHERE s.repo_id = h.repo_id AND s.snapshot_date = h.snapshot_date)"""
 
-UPSERT_CURSOR_SQL = f"""WITH {_RECORDS}
+UPSERT_CURSOR_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT source, last_run FROM ingestion_state WHERE source NOT IN (SELECT account FROM scope)
 UNION ALL
 SELECT DISTINCT account, CAST((SELECT d FROM run) AS TIMESTAMP) FROM scope"""
 
-CHECK_MISSING_LANGUAGES_SQL = f"""WITH {_RECORDS}
+CHECK_MISSING_LANGUAGES_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT DISTINCT id AS repo_id FROM batch WHERE id NOT IN (SELECT repo_id FROM exploded)"""
 
-CHECK_LOW_VOLUME_SQL = f"""WITH {_RECORDS}
+CHECK_LOW_VOLUME_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT (SELECT d FROM run) AS run_date, COUNT(*) AS n, COUNT(*) < 5 AS is_low FROM hybrid"""
 
 CHECK_PAYLOAD_SHAPE_SQL = """
@@ -553,6 +553,6 @@ SELECT DISTINCT run_date, account, page,
 FROM listing_pages
 WHERE NOT CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END"""
 
-CHECK_EMPTY_ACCOUNTS_SQL = f"""WITH {_RECORDS}
+CHECK_EMPTY_ACCOUNTS_SQL = f"""WITH {LANDED_RECORDS_CTES}
 SELECT DISTINCT run_date, account FROM listing_pages p
 WHERE NOT EXISTS (SELECT 1 FROM records r WHERE r.run_date = p.run_date AND r.account = p.account)"""

@@ -192,6 +192,10 @@ class Run:
         cols = table_schema(table).fieldNames()
         out = df.select(*cols).withColumn("run_id", F.lit(self.run_id).cast("bigint"))
         by = ["run_id"] + (["snapshot_date"] if table in FACT_TABLES else [])
+        # Rebalancing by the layout columns gives few, well-sized files per
+        # date; adaptive execution splits a date that is larger than the
+        # advisory partition size over several tasks.
+        out = out.hint("rebalance", *by[1:]) if len(by) > 1 else out.hint("rebalance")
         out.write.mode("append").partitionBy(*by).parquet(f"{self.wh.root}/tables/{table}")
         self.written.append(table)
         if self.on_written is not None:
