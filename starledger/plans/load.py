@@ -25,7 +25,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -48,8 +48,14 @@ def make_batch(wh: Warehouse, pages: DataFrame, payloads: DataFrame, accounts: D
     return RunBatch(wh, pages, payloads, accounts, run_date, current_metrics, current_languages)
 
 
-def _count(df: DataFrame) -> int:
-    return int(df.count())
+def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several DataFrames in one job: one tagged branch each, one small aggregate."""
+    tagged = [df.select(F.lit(name).alias("name")) for name, df in frames.items()]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    found = {r["name"]: r["n"] for r in union.groupBy("name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: int(found.get(name, 0)) for name in frames}
 
 
 def load_run_date(
@@ -64,55 +70,53 @@ def load_run_date(
     spark = wh.spark
     checkpoint_dir(spark)
     batch = make_batch(wh, pages, payloads, accounts, run_date)
+    if not wh.has_table("current_repo_metrics"):
+        batch.freeze("current_metrics")
+        batch.freeze("current_languages")
     newest = batch.current_metrics.agg(F.max("snapshot_date")).first()[0]
     if newest is not None and batch.run_date < newest:
         raise ValueError(f"run date {batch.run_date} is earlier than the newest stored date {newest}")
 
+    batch.freeze("changed")
     gate = batch.gate().first()
     run = wh.begin("load", batch.run_date, on_written)
-    batch.freeze("changed")
-    summary = {
-        "accounts": _count(batch.accounts),
-        "changed_repos": _count(batch.changed_repo_ids),
-        "languages_seen": _count(batch.distinct_languages),
+    if gate.passed:
+        batch.freeze("insert_languages")
+    batch.freeze("hybrid_repo_snapshot")
+    batch.freeze("hybrid_language_snapshot")
+    counted = {
+        "accounts": batch.accounts,
+        "changed_repos": batch.changed_repo_ids,
+        "languages_seen": batch.distinct_languages,
+        "metric_rows": batch.hybrid_repo_snapshot,
+        "language_rows": batch.hybrid_language_snapshot,
     }
+    if gate.passed:
+        counted["new_languages"] = batch.insert_languages
+    summary = count_rows(counted)
     if not gate.passed:
-        summary.update(
-            metric_rows=_count(batch.hybrid_repo_snapshot),
-            language_rows=_count(batch.hybrid_language_snapshot),
-            new_languages=0,
-            metric_rows_added=0,
-            language_rows_added=0,
-        )
+        summary.update(new_languages=0, metric_rows_added=0, language_rows_added=0)
         run.append("quarantine", batch.quarantine)
         run.commit(published=False, summary=summary)
         return LoadResult(batch.run_date, run.run_id, False, summary)
 
-    batch.freeze("insert_languages")
-    batch.freeze("hybrid_repo_snapshot")
-    batch.freeze("hybrid_language_snapshot")
-    batch.freeze("insert_repo_snapshots")
-    batch.freeze("insert_language_snapshots")
-    summary.update(
-        metric_rows=_count(batch.hybrid_repo_snapshot),
-        language_rows=_count(batch.hybrid_language_snapshot),
-        new_languages=_count(batch.insert_languages),
-        metric_rows_added=_count(batch.insert_repo_snapshots),
-        language_rows_added=_count(batch.insert_language_snapshots),
-    )
-    batch.freeze("next_current_metrics")
-    batch.freeze("next_current_languages")
-    batch.freeze("new_cursors")
-
+    added_metrics = Observation("metric_rows_added")
+    added_languages = Observation("language_rows_added")
     run.append("companies", batch.insert_companies)
     run.append("repos", batch.insert_repos)
-    run.append("languages", batch.insert_languages)
-    run.append("language_snapshots", batch.insert_language_snapshots)
-    run.append("repo_snapshots", batch.insert_repo_snapshots)
+    if summary["new_languages"]:
+        run.append("languages", batch.insert_languages)
+    run.append(
+        "language_snapshots",
+        batch.insert_language_snapshots.observe(added_languages, F.count(F.lit(1)).alias("n")),
+    )
+    run.append("repo_snapshots", batch.insert_repo_snapshots.observe(added_metrics, F.count(F.lit(1)).alias("n")))
     run.replace("ingestion_state", batch.new_cursors)
     run.replace("current_repo_metrics", batch.next_current_metrics)
     run.replace("current_repo_languages", batch.next_current_languages)
     run.append("quarantine", batch.quarantine)
+    summary["metric_rows_added"] = int(added_metrics.get.get("n", 0))
+    summary["language_rows_added"] = int(added_languages.get.get("n", 0))
     run.commit(published=True, summary=summary)
     return LoadResult(batch.run_date, run.run_id, True, summary)
 
