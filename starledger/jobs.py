@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.columns import iso_to_ntz
+from .operators.latest import first_per_key, last_per_key
 from .plans import analytics as A
 from .plans import batch as B
 from .plans import history as H
@@ -114,7 +116,6 @@ def latest_language_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 # the earliest landed run date after the newest stored snapshot date.
 
 
-
 def next_batch(spark: SparkSession, tables_dir: str) -> B.RunBatch:
     t = _t(spark, tables_dir)
     newest = t.table("repo_snapshots").agg(F.max("snapshot_date")).first()[0]
@@ -152,24 +153,18 @@ def validate_repo_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from .operators.latest import last_per_key
-
     valid = _all_records(spark, tables_dir).filter(F.col("reject_reason").isNull())
     last = last_per_key(valid, ["run_date", "id"], [F.col(c) for c in landed.ARRIVAL_ORDER])
     return last.select("run_date", "id", "account", "page", "pos")
 
 
 def dedupe_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from .operators.latest import first_per_key
-
     valid = _all_records(spark, tables_dir).filter(F.col("reject_reason").isNull())
     first = first_per_key(valid, ["run_date", "id"], [F.col(c) for c in landed.ARRIVAL_ORDER])
     return first.select("run_date", "id", "account", "page", "pos", "stargazers_count")
 
 
 def changed_since(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from .functions.columns import iso_to_ntz
-
     return next_batch(spark, tables_dir).changed.select(
         "run_date", "account", "page", "pos", "id", iso_to_ntz(F.col("updated_at")).alias("updated_at")
     )

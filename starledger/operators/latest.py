@@ -62,3 +62,55 @@ def desc_nulls_last(col: str) -> Column:
 
 def asc_nulls_last(col: str) -> Column:
     return F.col(col).asc_nulls_last()
+
+
+def last_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the values of the last row in ``order``, as one aggregate.
+
+    ``max_by`` with the order columns as a struct is combined on the map side,
+    so a key holding a large share of the rows (one owner in a listing) never
+    moves whole into one task, unlike a window partitioned by that key.
+    """
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("__last"))
+    return picked.select(*keys, *[F.col(f"__last.{v}").alias(v) for v in values])
+
+
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """1-based position of every row within its group in ``order`` (a total order).
+
+    A window partitioned by the group would sort one hot group in a single
+    task.  Instead the rows are range-partitioned on (group, order), which
+    splits a large group over many partitions; each row's position inside its
+    partition comes from ``monotonically_increasing_id``, and a small table of
+    per-(group, partition) counts turns it into the position in the group.
+    That table has at most one row per group and partition, so the final join
+    is balanced even when one group holds most rows.
+    """
+    mid, part, pos, first_pos, before = "__mid", "__part", "__pos", "__first_pos", "__before"
+    ordered = (
+        df.repartitionByRange(*[F.col(g).asc_nulls_last() for g in groups], *order)
+        .sortWithinPartitions(*[F.col(g).asc_nulls_last() for g in groups], *order)
+        .withColumn(mid, F.monotonically_increasing_id())
+        .withColumn(part, F.shiftright(F.col(mid), 33))
+        .withColumn(pos, F.col(mid).bitwiseAND(F.lit((1 << 33) - 1)))
+    )
+    spans = ordered.groupBy(*groups, part).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(pos).alias(first_pos)
+    )
+    offsets = spans.select(
+        *groups,
+        part,
+        first_pos,
+        F.coalesce(
+            F.sum("__n").over(Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias(before),
+    )
+    keyed = ordered.alias("r").join(
+        offsets.alias("o"),
+        [F.col(f"r.{g}").eqNullSafe(F.col(f"o.{g}")) for g in groups] + [F.col(f"r.{part}") == F.col(f"o.{part}")],
+    )
+    ranked = keyed.select(
+        "r.*", (F.col(f"o.{before}") + F.col(f"r.{pos}") - F.col(f"o.{first_pos}") + 1).cast("int").alias(rank_col)
+    )
+    return ranked.drop(mid, part, pos)

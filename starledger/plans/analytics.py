@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.latest import top_n_per_group
+from ..operators.latest import rank_within_groups, top_n_per_group
 from .views import company_total_stars, current_repo_languages, current_repo_metrics, language_dimension, repo_dimension
 
 
@@ -143,14 +143,15 @@ def stale_repositories(snapshots: DataFrame, min_days: int = 30) -> DataFrame:
 def repo_rank_history(snapshots: DataFrame, repos: DataFrame, companies: DataFrame) -> DataFrame:
     """Each repository's daily rank by stars within its company name.
 
-    The window is partitioned by company and date, so one large company is
-    spread over as many partitions as there are dates.
+    One company can own a large share of all repositories, so its daily group
+    is ranked with ``rank_within_groups``, which spreads a group over many
+    tasks instead of sorting it in one.
     """
     rows = snapshots.join(repo_dimension(repos, companies), "repo_id").dropDuplicates(["repo_id", "snapshot_date"])
-    w = Window.partitionBy("company_name", "snapshot_date").orderBy(F.desc("stars"), F.asc("repo_name"), F.asc("repo_id"))
-    return rows.select(
-        "snapshot_date", "company_name", "repo_id", "stars", F.row_number().over(w).cast("int").alias("rank")
+    ranked = rank_within_groups(
+        rows, ["company_name", "snapshot_date"], [F.desc("stars"), F.asc("repo_name"), F.asc("repo_id")]
     )
+    return ranked.select("snapshot_date", "company_name", "repo_id", "stars", "rank")
 
 
 def weekly_company_growth(snapshots: DataFrame, repos: DataFrame, companies: DataFrame) -> DataFrame:

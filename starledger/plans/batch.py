@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import iso_to_ntz, midnight, page_shape, since_text
 from ..operators.keys import assign_surrogate_ids, insert_if_absent, upsert
-from ..operators.latest import first_per_key, last_per_key
+from ..operators.latest import first_per_key, last_per_key, last_values
 from .views import current_repo_languages, current_repo_metrics
 from ..sources.landed import ARRIVAL_ORDER, PAGE_KEY, account_scope, latest_payloads, repo_listing_scan
 
@@ -140,7 +140,9 @@ class RunBatch:
 
     @cached_property
     def project_companies(self) -> DataFrame:
-        last = last_per_key(self.changed, ["owner_id"], self._order())
+        """One row per owner: the login of its last record.  An owner can hold a
+        large share of a listing, so this is a partial aggregate, not a window."""
+        last = last_values(self.changed, ["owner_id"], ARRIVAL_ORDER, ["owner_login"])
         return last.select(F.col("owner_id").alias("company_id"), F.col("owner_login").alias("company_name"))
 
     @cached_property

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.latest import last_per_key
+from ..operators.latest import last_per_key, last_values
 from ..operators.versions import version_intervals
 from ..sources.landed import ARRIVAL_ORDER, repo_listing_scan
 from .batch import LANDED_RECORDS_CTES, validate_records
@@ -48,8 +48,7 @@ def company_login_history(companies: DataFrame, pages: DataFrame, history_start:
     stored = companies.select(
         "company_id", F.col("company_name").alias("login"), F.lit(history_start).alias("d"), F.lit(0).alias("src")
     )
-    order = [F.col(c) for c in ARRIVAL_ORDER]
-    seen = last_per_key(_valid_records(pages), ["run_date", "owner_id"], order).select(
+    seen = last_values(_valid_records(pages), ["run_date", "owner_id"], ARRIVAL_ORDER, ["owner_login"]).select(
         F.col("owner_id").alias("company_id"), F.col("owner_login").alias("login"), F.col("run_date").alias("d"),
         F.lit(1).alias("src"),
     )

@@ -25,12 +25,13 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..sources.warehouse import Warehouse
 from .batch import RunBatch
+from .views import register_views
 
 
 @dataclass
@@ -65,8 +66,13 @@ def load_run_date(
     accounts: DataFrame,
     run_date,
     on_written: Callable[[str], None] | None = None,
+    refresh_views: bool = False,
 ) -> LoadResult:
-    """Loads one landed run date and publishes it, or records why it could not."""
+    """Loads one landed run date and publishes it, or records why it could not.
+
+    With ``refresh_views`` the twelve SQL views are registered again over the
+    newly published tables.
+    """
     spark = wh.spark
     checkpoint_dir(spark)
     batch = make_batch(wh, pages, payloads, accounts, run_date)
@@ -100,24 +106,24 @@ def load_run_date(
         run.commit(published=False, summary=summary)
         return LoadResult(batch.run_date, run.run_id, False, summary)
 
-    added_metrics = Observation("metric_rows_added")
-    added_languages = Observation("language_rows_added")
     run.append("companies", batch.insert_companies)
     run.append("repos", batch.insert_repos)
     if summary["new_languages"]:
         run.append("languages", batch.insert_languages)
-    run.append(
-        "language_snapshots",
-        batch.insert_language_snapshots.observe(added_languages, F.count(F.lit(1)).alias("n")),
-    )
-    run.append("repo_snapshots", batch.insert_repo_snapshots.observe(added_metrics, F.count(F.lit(1)).alias("n")))
+    run.append("language_snapshots", batch.insert_language_snapshots)
+    run.append("repo_snapshots", batch.insert_repo_snapshots)
     run.replace("ingestion_state", batch.new_cursors)
     run.replace("current_repo_metrics", batch.next_current_metrics)
     run.replace("current_repo_languages", batch.next_current_languages)
     run.append("quarantine", batch.quarantine)
-    summary["metric_rows_added"] = int(added_metrics.get.get("n", 0))
-    summary["language_rows_added"] = int(added_languages.get.get("n", 0))
+    summary.update(
+        count_rows(
+            {"metric_rows_added": run.rows("repo_snapshots"), "language_rows_added": run.rows("language_snapshots")}
+        )
+    )
     run.commit(published=True, summary=summary)
+    if refresh_views:
+        register_views(wh)
     return LoadResult(batch.run_date, run.run_id, True, summary)
 
 
@@ -134,11 +140,16 @@ def pending_run_dates(wh: Warehouse, pages: DataFrame) -> list[dt.date]:
 
 
 def replay(
-    wh: Warehouse, pages: DataFrame, payloads: DataFrame, accounts: DataFrame, run_dates=None
+    wh: Warehouse,
+    pages: DataFrame,
+    payloads: DataFrame,
+    accounts: DataFrame,
+    run_dates=None,
+    refresh_views: bool = False,
 ) -> list[LoadResult]:
     """Loads every pending landed run date in ascending order; each sees the runs before it."""
     dates = run_dates if run_dates is not None else pending_run_dates(wh, pages)
-    return [load_run_date(wh, pages, payloads, accounts, d) for d in sorted(dates)]
+    return [load_run_date(wh, pages, payloads, accounts, d, refresh_views=refresh_views) for d in sorted(dates)]
 
 
 def summary_frame(wh: Warehouse) -> DataFrame:

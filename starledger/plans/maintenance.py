@@ -18,7 +18,8 @@ from ..schemas import FACT_TABLES, WAREHOUSE_COLUMNS, WAREHOUSE_TABLES, warehous
 from ..sources.tables import path_exists
 from ..sources.warehouse import Warehouse
 from .load import LoadResult, load_run_date
-from .views import VIEW_NAMES, build_views
+from .views import VIEW_NAMES
+from .views import register_views as views_register
 
 
 def declared_columns(spark: SparkSession) -> DataFrame:
@@ -48,14 +49,8 @@ def bootstrap(wh: Warehouse) -> list[str]:
 
 
 def register_views(spark: SparkSession, tables) -> list[str]:
-    """Registers the twelve views as temporary views over the current tables.
-
-    Call it again after each publish: a registered view keeps the committed
-    runs it was built on.
-    """
-    for name, df in build_views(tables).items():
-        df.createOrReplaceTempView(name)
-    return list(VIEW_NAMES)
+    """Registers the twelve views by name over ``tables`` (see ``views.register_views``)."""
+    return views_register(tables)
 
 
 def view_row_counts(spark: SparkSession) -> DataFrame:

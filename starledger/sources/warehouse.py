@@ -201,6 +201,16 @@ class Run:
         if self.on_written is not None:
             self.on_written(table)
 
+    def rows(self, table: str) -> DataFrame:
+        """The rows this run has written to ``table`` so far (its own partition only)."""
+        schema = table_schema(table)
+        base = f"{self.wh.root}/tables/{table}"
+        path = f"{base}/run_id={self.run_id}"
+        if not path_exists(self.wh.spark, path):
+            return self.wh.spark.createDataFrame([], schema)
+        with_run = T.StructType(schema.fields + [T.StructField("run_id", T.LongType())])
+        return self.wh.spark.read.schema(with_run).option("basePath", base).parquet(path).select(*schema.fieldNames())
+
     def append(self, table: str, df: DataFrame) -> None:
         """Adds rows to ``table`` in this run."""
         self._write(table, df)

@@ -4,9 +4,10 @@ Landed listing pages and language payloads arrive as Parquet files in two
 folders.  One streaming query reads both (as a union in a common envelope) and
 hands every micro-batch to ``foreachBatch``, which
 
-1. appends the micro-batch to a landing buffer, partitioned by batch id and
-   overwritten per batch id, so a micro-batch replayed after a crash replaces
-   its own earlier copy;
+1. appends the micro-batch to a landing buffer laid out by kind, run date and
+   batch id, overwriting only that batch id's partitions, so a micro-batch
+   replayed after a crash replaces its own earlier copy and each load reads
+   only its run date's partitions;
 2. seals every run date whose first page landed at least ``lateness`` before
    the newest arrival seen so far (pages of a run date can land a day or two
    late, after the next run date's pages);
@@ -137,7 +138,7 @@ class StreamingLoad:
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("kind", "run_date", "batch_id")
             .parquet(self._buffer_path())
         )
         self._load_ready()
