@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 def insert_if_absent(new: DataFrame, stored: DataFrame, keys: Sequence[str], stored_keys: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``new`` whose key is not stored yet: the rows an insert would add.
 
-    Stored rows never change, so this is a left anti join on the key.
+    Stored rows never change, so this is an anti join on the key.  The stored
+    table is probed with the batch's keys first (a semi join whose build side
+    is the batch): when the batch is small, adaptive execution broadcasts its
+    keys and the stored table is only scanned, never shuffled; a large batch
+    falls back to a sort-merge join.
     """
     stored_keys = list(stored_keys or keys)
+    candidates = new.select(*keys).distinct()
     right = stored.select(*[F.col(s).alias(k) for s, k in zip(stored_keys, keys)])
-    return new.join(right, list(keys), "left_anti")
+    existing = right.join(candidates, list(keys), "left_semi").distinct()
+    return new.join(existing, list(keys), "left_anti")
 
 
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
