@@ -138,3 +138,23 @@ def test_growth_law(spark, mid_dir):
         F.sum("star_growth").alias("s"), F.min_by("stars", "snapshot_date").alias("first"),
         F.max_by("stars", "snapshot_date").alias("last"))
     assert per_repo.filter(F.coalesce(F.col("s"), F.lit(0)) != F.col("last") - F.col("first")).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_results_do_not_depend_on_input_partitioning(spark, mid_dir, parts):
+    from starledger.plans import analytics as A
+    from starledger.sources.tables import TableDir
+
+    base = TableDir(spark, mid_dir)
+
+    class Shuffled:
+        def table(self, name):
+            return base.table(name).repartition(parts)
+
+    shuffled = Shuffled()
+    for name, df in V.build_views(shuffled).items():
+        want = getattr(jobs, name)(spark, mid_dir)
+        assert sorted(map(repr, df.collect())) == sorted(map(repr, want.collect())), name
+    s, r, c = (shuffled.table(t) for t in ("repo_snapshots", "repos", "companies"))
+    assert sorted(map(repr, A.repo_rank_history(s, r, c).collect())) == sorted(
+        map(repr, jobs.repo_rank_history(spark, mid_dir).collect()))
