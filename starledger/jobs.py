@@ -430,6 +430,16 @@ def company_login_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.company_login_history(t.table("companies"), t.pages(), _history_start(t))
 
 
+def repo_transfer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories that moved to another company, from stored first owners and landed listings."""
+    return H.repo_transfers(repo_name_history(spark, tables_dir))
+
+
+def account_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and account: pages, bad pages, records, rejects, repositories and late pages."""
+    return Q.account_coverage(_t(spark, tables_dir).pages())
+
+
 def late_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.late_page_report(_t(spark, tables_dir).pages())
 

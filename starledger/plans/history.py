@@ -55,6 +55,28 @@ def company_login_history(companies: DataFrame, pages: DataFrame, history_start:
     return version_intervals(stored.unionByName(seen), ["company_id"], ["login"], "d", "src")
 
 
+def repo_transfers(name_history: DataFrame) -> DataFrame:
+    """Repositories whose owning company changed, from their name history.
+
+    One row per change: the previous and the new company id and the first
+    date the new owner was seen.  The window runs per repository over its few
+    versions.
+    """
+    w = Window.partitionBy("repo_id").orderBy("valid_from")
+    with_prev = name_history.select(
+        "repo_id", "name", "company_id", "valid_from", F.lag("company_id").over(w).alias("from_company_id"),
+        F.row_number().over(w).alias("__n"),
+    )
+    moved = with_prev.filter((F.col("__n") > 1) & ~F.col("from_company_id").eqNullSafe(F.col("company_id")))
+    return moved.select(
+        "repo_id",
+        "name",
+        "from_company_id",
+        F.col("company_id").alias("to_company_id"),
+        F.col("valid_from").alias("transferred_on"),
+    )
+
+
 def late_page_report(pages: DataFrame) -> DataFrame:
     """Pages that landed after the first page of the next run date had landed.
 
@@ -124,3 +146,11 @@ obs AS (SELECT * FROM stored UNION ALL SELECT * FROM seen),
 """ + _VERSIONS.format(
     key="company_id", values="login", lags="LAG(login) OVER w AS p_login", changed="p_login IS DISTINCT FROM login"
 )
+
+REPO_TRANSFER_REPORT_SQL = REPO_NAME_HISTORY_SQL.replace("WITH ", "WITH versions AS (WITH ", 1) + """)
+SELECT repo_id, name, from_company_id, company_id AS to_company_id, valid_from AS transferred_on FROM (
+  SELECT *, LAG(company_id) OVER (PARTITION BY repo_id ORDER BY valid_from) AS from_company_id,
+         ROW_NUMBER() OVER (PARTITION BY repo_id ORDER BY valid_from) AS n
+  FROM versions)
+WHERE n > 1 AND from_company_id IS DISTINCT FROM company_id
+"""

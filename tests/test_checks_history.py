@@ -21,6 +21,8 @@ CASES = {
     "repo_name_history": H.REPO_NAME_HISTORY_SQL,
     "company_login_history": H.COMPANY_LOGIN_HISTORY_SQL,
     "late_page_report": H.LATE_PAGE_REPORT_SQL,
+    "repo_transfer_report": H.REPO_TRANSFER_REPORT_SQL,
+    "account_coverage_report": Q.ACCOUNT_COVERAGE_REPORT_SQL,
     "dedupe_history_copies": M.DEDUPE_HISTORY_COPIES_SQL,
     "partition_fact_tables": M.PARTITION_FACT_TABLES_SQL,
     "warehouse_bootstrap": M.WAREHOUSE_BOOTSTRAP_SQL,
