@@ -37,34 +37,41 @@ def _t(spark: SparkSession, tables_dir: str) -> TableDir:
 
 
 def repo_daily_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stars per repository and snapshot date with the change since the previous snapshot."""
     t = _t(spark, tables_dir)
     return V.repo_daily_growth(t.table("repo_snapshots"))
 
 
 def company_total_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total stars per company name and snapshot date over the whole history."""
     t = _t(spark, tables_dir)
     return V.company_total_stars(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def current_repo_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest metric snapshot of every repository."""
     return V.current_repo_metrics(_t(spark, tables_dir).table("repo_snapshots"))
 
 
 def current_repo_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest bytes of every (repository, language) pair ever recorded."""
     return V.current_repo_languages(_t(spark, tables_dir).table("language_snapshots"))
 
 
 def top_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bytes per language across all repositories, largest first."""
     t = _t(spark, tables_dir)
     return V.top_languages(t.table("language_snapshots"), t.table("languages"))
 
 
 def top_repos_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every repository with its company and current stars, ordered by stars."""
     t = _t(spark, tables_dir)
     return V.top_repos_per_company(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def language_popularity_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bytes per company name and language."""
     t = _t(spark, tables_dir)
     return V.language_popularity_by_company(
         t.table("language_snapshots"), t.table("repos"), t.table("companies"), t.table("languages")
@@ -72,41 +79,49 @@ def language_popularity_by_company(spark: SparkSession, tables_dir: str) -> Data
 
 
 def company_top_forked_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five most-forked repositories per company name."""
     t = _t(spark, tables_dir)
     return V.company_top_forked_repos(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def most_open_issues_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten repositories with the most current open issues."""
     t = _t(spark, tables_dir)
     return V.most_open_issues_repos(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def company_largest_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest repository name per company name by current bytes."""
     t = _t(spark, tables_dir)
     return V.company_largest_repos(t.table("language_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def repo_activity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """stars + forks + open issues of every repository, largest first."""
     t = _t(spark, tables_dir)
     return V.repo_activity_score(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def company_language_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct current languages per company name, most diverse first."""
     t = _t(spark, tables_dir)
     return V.company_language_diversity(t.table("language_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def join_repo_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct metric snapshot with its repository and company names."""
     t = _t(spark, tables_dir)
     return V.join_repo_company(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def join_language_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct language snapshot with its language name."""
     t = _t(spark, tables_dir)
     return V.join_language_name(t.table("language_snapshots"), t.table("languages"))
 
 
 def latest_language_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each repository's current bytes as a map from language id to bytes."""
     return V.latest_language_map(_t(spark, tables_dir).table("language_snapshots"))
 
 
@@ -130,16 +145,19 @@ def next_batch(spark: SparkSession, tables_dir: str) -> B.RunBatch:
 
 
 def repo_listing_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed listing record once, with page and position as arrival order."""
     return landed.repo_listing_scan(_t(spark, tables_dir).pages())
 
 
 def language_payload_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One language map per run date, owner and repository: the latest fetch."""
     return landed.latest_payloads(_t(spark, tables_dir).payloads()).select(
         "run_date", "owner_login", "repo_name", "fetch_seq", "languages"
     )
 
 
 def account_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account names a run processes: those given, else every stored company name."""
     t = _t(spark, tables_dir)
     return landed.account_scope(t.accounts(), t.table("companies"))
 
@@ -149,92 +167,113 @@ def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_repo_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed record marked valid or rejected with its reason."""
     return _all_records(spark, tables_dir).select("run_date", "account", "page", "pos", "id", "reject_reason")
 
 
 def dedupe_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last valid record per run date and repository id, as dimensions keep."""
     valid = _all_records(spark, tables_dir).filter(F.col("reject_reason").isNull())
     last = last_per_key(valid, ["run_date", "id"], [F.col(c) for c in landed.ARRIVAL_ORDER])
     return last.select("run_date", "id", "account", "page", "pos")
 
 
 def dedupe_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first valid record per run date and repository id, as facts keep."""
     valid = _all_records(spark, tables_dir).filter(F.col("reject_reason").isNull())
     first = first_per_key(valid, ["run_date", "id"], [F.col(c) for c in landed.ARRIVAL_ORDER])
     return first.select("run_date", "id", "account", "page", "pos", "stargazers_count")
 
 
 def changed_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next run date's valid records updated at or after their account's cursor."""
     return next_batch(spark, tables_dir).changed.select(
         "run_date", "account", "page", "pos", "id", iso_to_ntz(F.col("updated_at")).alias("updated_at")
     )
 
 
 def project_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next run date's owners, one row per owner id, login of the last record."""
     return next_batch(spark, tables_dir).project_companies
 
 
 def project_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next run date's repository rows, last record per id wins."""
     return next_batch(spark, tables_dir).project_repos
 
 
 def fresh_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next run date's fetched metrics, first record per repository wins."""
     return next_batch(spark, tables_dir).fresh_repo_snapshots
 
 
 def attach_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each batch record of the next run date with its fetched language map."""
     return next_batch(spark, tables_dir).attach_languages
 
 
 def explode_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next run date's fresh bytes per repository and language name."""
     return next_batch(spark, tables_dir).explode_languages
 
 
 def distinct_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language names seen in the next run date's fetched maps."""
     return next_batch(spark, tables_dir).distinct_languages
 
 
 def changed_repo_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repository ids returned in the next run date's batch."""
     return next_batch(spark, tables_dir).changed_repo_ids
 
 
 def cursor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scoped account's last run and its since text."""
     return next_batch(spark, tables_dir).cursor_lookup
 
 
 def resolve_language_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next run date's fresh language rows with stored or new language ids."""
     return next_batch(spark, tables_dir).resolve_language_ids
 
 
 def carry_forward_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest metrics of every stored repository absent from the batch, re-dated."""
     return next_batch(spark, tables_dir).carry_forward_metrics
 
 
 def carry_forward_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bytes of every stored repository absent from the batch, re-dated."""
     return next_batch(spark, tables_dir).carry_forward_languages
 
 
 def hybrid_repo_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next run date's full metric snapshot: fresh plus carried rows."""
     return next_batch(spark, tables_dir).hybrid_repo_snapshot
 
 
 def hybrid_language_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next run date's full language snapshot: fresh plus carried rows."""
     return next_batch(spark, tables_dir).hybrid_language_snapshot
 
 
 def check_missing_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch repositories whose language map is empty or missing (warning only)."""
     return next_batch(spark, tables_dir).missing_languages
 
 
 def check_low_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the next run date's full metric snapshot has fewer than five rows."""
     return next_batch(spark, tables_dir).low_volume()
 
 
 def check_payload_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages whose body is not a complete JSON array, with the reason."""
     return B.page_problems(_t(spark, tables_dir).pages())
 
 
 def check_empty_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run dates and accounts whose listing returned no record at all."""
     pages = _t(spark, tables_dir).pages()
     with_records = landed.parse_listing_records(pages).select("run_date", "account").distinct()
     return pages.select("run_date", "account").distinct().join(with_records, ["run_date", "account"], "left_anti")
@@ -259,6 +298,7 @@ def _load_next(spark: SparkSession, tables_dir: str, root: str | None = None):
 
 
 def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the next run date into a warehouse seeded by the tables; returns its metric rows."""
     wh, result = _load_next(spark, tables_dir)
     return (
         wh.table("repo_snapshots")
@@ -273,36 +313,44 @@ def _appended(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def insert_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the next run date; returns the companies that load appended."""
     return _appended(spark, tables_dir, "companies")
 
 
 def insert_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the next run date; returns the repositories that load appended."""
     return _appended(spark, tables_dir, "repos")
 
 
 def insert_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the next run date; returns the languages (with new ids) it appended."""
     return _appended(spark, tables_dir, "languages")
 
 
 def insert_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the next run date; returns the metric rows it appended."""
     return _appended(spark, tables_dir, "repo_snapshots")
 
 
 def insert_language_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the next run date; returns the language rows it appended."""
     return _appended(spark, tables_dir, "language_snapshots")
 
 
 def upsert_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the next run date; returns the ingestion state it published."""
     wh, _ = _load_next(spark, tables_dir)
     return wh.table("ingestion_state")
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the next run date; returns its stored summary row."""
     wh, _ = _load_next(spark, tables_dir)
     return L.summary_frame(wh).drop("published")
 
 
 def replay_landed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads every landed run date in order; returns the resulting metric history."""
     t = _t(spark, tables_dir)
     wh = seeded_warehouse(spark, tables_dir)
     L.replay(wh, t.pages(), t.payloads(), t.accounts())
@@ -310,6 +358,7 @@ def replay_landed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_current_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays every landed run date; returns the kept current-metrics table."""
     t = _t(spark, tables_dir)
     wh = seeded_warehouse(spark, tables_dir)
     L.replay(wh, t.pages(), t.payloads(), t.accounts())
@@ -329,54 +378,65 @@ def star_growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company name and day: repositories and totals of stars, forks, issues."""
     t = _t(spark, tables_dir)
     return A.company_daily_rollup(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def language_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's share of all recorded bytes on each snapshot date."""
     t = _t(spark, tables_dir)
     return A.language_share_trend(t.table("language_snapshots"), t.table("languages"))
 
 
 def snapshot_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository: first and last snapshot dates and missing days between."""
     return A.snapshot_gap_report(_t(spark, tables_dir).table("repo_snapshots"))
 
 
 def stale_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories whose metrics have not changed for thirty days or more."""
     return A.stale_repositories(_t(spark, tables_dir).table("repo_snapshots"))
 
 
 def repo_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each repository's daily rank by stars within its company name."""
     t = _t(spark, tables_dir)
     return A.repo_rank_history(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def weekly_company_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star growth per company name within each Monday-started week."""
     t = _t(spark, tables_dir)
     return A.weekly_company_growth(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def primary_language_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories whose stored language differs from their largest current one."""
     t = _t(spark, tables_dir)
     return A.primary_language_drift(t.table("repos"), t.table("language_snapshots"), t.table("languages"))
 
 
 def language_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each language first appeared and how many repositories use it now."""
     t = _t(spark, tables_dir)
     return A.language_first_seen(t.table("language_snapshots"), t.table("languages"))
 
 
 def new_repos_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories each company name started tracking on each date."""
     t = _t(spark, tables_dir)
     return A.new_repos_per_day(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def approx_company_language_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct current languages per company name."""
     t = _t(spark, tables_dir)
     return A.approx_company_language_diversity(t.table("language_snapshots"), t.table("repos"), t.table("companies"))
 
 
 def approx_star_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of current stars per company."""
     t = _t(spark, tables_dir)
     return A.approx_star_quantiles(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
@@ -385,14 +445,17 @@ def approx_star_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every required warehouse column."""
     return Q.check_not_null(_t(spark, tables_dir))
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values held by more than one warehouse row."""
     return Q.check_unique_keys(_t(spark, tables_dir))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse references that point to no parent row."""
     return Q.check_foreign_keys(_t(spark, tables_dir))
 
 
@@ -421,11 +484,13 @@ def _history_start(t: TableDir):
 
 
 def repo_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each repository's name and owner over time."""
     t = _t(spark, tables_dir)
     return H.repo_name_history(t.table("repos"), t.table("repo_snapshots"), t.pages(), _history_start(t))
 
 
 def company_login_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each company's login over time."""
     t = _t(spark, tables_dir)
     return H.company_login_history(t.table("companies"), t.pages(), _history_start(t))
 
@@ -441,6 +506,7 @@ def account_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing pages that landed after the next run date's first page."""
     return H.late_page_report(_t(spark, tables_dir).pages())
 
 
@@ -471,7 +537,7 @@ def committed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     if len(dates) > 1:
         try:
             L.load_run_date(
-                wh, t.pages(), t.payloads(), t.accounts(), dates[1], on_written=M.interrupt_after(3)
+                wh, t.pages(), t.payloads(), t.accounts(), dates[1], on_written=M.interrupt_after(3), parallel=False
             )
         except M.Interrupted:
             wh.refresh()
@@ -479,12 +545,14 @@ def committed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_history_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrites both fact tables without repeated rows; returns the new metric table."""
     wh = seeded_warehouse(spark, tables_dir)
     M.dedupe_history_copies(wh)
     return wh.table("repo_snapshots")
 
 
 def partition_fact_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrites both fact tables laid out by date; returns rows per date."""
     return M.partition_fact_tables(seeded_warehouse(spark, tables_dir))
 
 

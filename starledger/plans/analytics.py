@@ -244,7 +244,7 @@ def approx_star_quantiles(
     )
 
 
-# -- reference SQL -------------------------------------------------------------------
+# -- the same queries in plain SQL ----------------------------------------------------
 # What each report returns, in plain SQL over the stored tables.  The growth
 # month is the calendar month of the newest stored snapshot.
 

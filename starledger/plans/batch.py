@@ -362,7 +362,7 @@ class RunBatch:
         )
 
 
-# -- reference SQL -------------------------------------------------------------------
+# -- the same queries in plain SQL ----------------------------------------------------
 # Plain SQL over the stored and landed tables, registered under their own names,
 # stating what each batch step returns for the next run date to load: the
 # earliest landed run date after the newest stored snapshot.  The tests run it

@@ -95,7 +95,7 @@ def late_page_report(pages: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL -------------------------------------------------------------------
+# -- the same queries in plain SQL ----------------------------------------------------
 # Plain SQL over the stored and landed tables; the history starts at the
 # earliest stored snapshot date.
 
@@ -103,7 +103,8 @@ LATE_PAGE_REPORT_SQL = """
 WITH firsts AS (SELECT run_date, MIN(landed_at) AS first_landed FROM listing_pages GROUP BY run_date),
 nxt AS (SELECT run_date, LEAD(first_landed) OVER (ORDER BY run_date) AS next_first FROM firsts),
 arrivals AS (SELECT run_date, account, page, MIN(landed_at) AS landed_at FROM listing_pages GROUP BY 1, 2, 3)
-SELECT a.run_date, a.account, a.page, a.landed_at, n.next_first
+SELECT a.run_date, a.account, a.page, a.landed_at AT TIME ZONE 'UTC' AS landed_at,
+       n.next_first AT TIME ZONE 'UTC' AS next_first
 FROM arrivals a JOIN nxt n USING (run_date)
 WHERE n.next_first IS NOT NULL AND a.landed_at > n.next_first
 """

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -59,6 +60,20 @@ def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {name: int(found.get(name, 0)) for name in frames}
 
 
+def write_all(writes, parallel: bool = True) -> None:
+    """Runs ``(method, table, frame)`` writes, concurrently when ``parallel``; re-raises the first failure."""
+    if not parallel:
+        for method, table, frame in writes:
+            method(table, frame)
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(method, table, frame) for method, table, frame in writes]
+        errors = [f.exception() for f in futures]
+    failed = [e for e in errors if e is not None]
+    if failed:
+        raise failed[0]
+
+
 def load_run_date(
     wh: Warehouse,
     pages: DataFrame,
@@ -67,6 +82,7 @@ def load_run_date(
     run_date,
     on_written: Callable[[str], None] | None = None,
     refresh_views: bool = False,
+    parallel: bool = True,
 ) -> LoadResult:
     """Loads one landed run date and publishes it, or records why it could not.
 
@@ -106,16 +122,21 @@ def load_run_date(
         run.commit(published=False, summary=summary)
         return LoadResult(batch.run_date, run.run_id, False, summary)
 
-    run.append("companies", batch.insert_companies)
-    run.append("repos", batch.insert_repos)
+    # The table writes are independent once their inputs are frozen, so they
+    # run as concurrent Spark jobs; the run still commits only after all of them.
+    writes = [
+        (run.append, "companies", batch.insert_companies),
+        (run.append, "repos", batch.insert_repos),
+        (run.append, "language_snapshots", batch.insert_language_snapshots),
+        (run.append, "repo_snapshots", batch.insert_repo_snapshots),
+        (run.replace, "ingestion_state", batch.new_cursors),
+        (run.replace, "current_repo_metrics", batch.next_current_metrics),
+        (run.replace, "current_repo_languages", batch.next_current_languages),
+        (run.append, "quarantine", batch.quarantine),
+    ]
     if summary["new_languages"]:
-        run.append("languages", batch.insert_languages)
-    run.append("language_snapshots", batch.insert_language_snapshots)
-    run.append("repo_snapshots", batch.insert_repo_snapshots)
-    run.replace("ingestion_state", batch.new_cursors)
-    run.replace("current_repo_metrics", batch.next_current_metrics)
-    run.replace("current_repo_languages", batch.next_current_languages)
-    run.append("quarantine", batch.quarantine)
+        writes.insert(2, (run.append, "languages", batch.insert_languages))
+    write_all(writes, parallel)
     summary.update(
         count_rows(
             {"metric_rows_added": run.rows("repo_snapshots"), "language_rows_added": run.rows("language_snapshots")}

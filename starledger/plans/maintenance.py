@@ -121,7 +121,9 @@ def recovery_drill(
     """
     before = fingerprint(wh)
     try:
-        load_run_date(wh, pages, payloads, accounts, run_date, on_written=interrupt_after(stop_after))
+        load_run_date(
+            wh, pages, payloads, accounts, run_date, on_written=interrupt_after(stop_after), parallel=False
+        )
     except Interrupted:
         pass
     wh.refresh()
@@ -153,7 +155,7 @@ def read_audit(wh: Warehouse) -> DataFrame:
     )
 
 
-# -- reference SQL -------------------------------------------------------------------
+# -- the same queries in plain SQL ----------------------------------------------------
 
 DEDUPE_HISTORY_COPIES_SQL = "SELECT DISTINCT * FROM repo_snapshots"
 

@@ -8,9 +8,10 @@ hands every micro-batch to ``foreachBatch``, which
    batch id, overwriting only that batch id's partitions, so a micro-batch
    replayed after a crash replaces its own earlier copy and each load reads
    only its run date's partitions;
-2. seals every run date whose first page landed at least ``lateness`` before
-   the newest arrival seen so far (pages of a run date can land a day or two
-   late, after the next run date's pages);
+2. records the micro-batch's newest arrival time in a small progress table
+   and seals every run date whose first page landed at least ``lateness``
+   before the newest arrival seen so far (pages of a run date can land a day
+   or two late, after the next run date's pages);
 3. loads every sealed run date not attempted yet, in ascending order, with the
    batch load's rules and its atomic publish.
 
@@ -110,17 +111,31 @@ class StreamingLoad:
 
     # -- sealing and loading ----------------------------------------------------------------
 
+    def _progress_path(self) -> str:
+        return f"{self.state_dir}/progress"
+
+    def newest_arrival(self):
+        """The latest landing or fetch time seen so far (one row per micro-batch is kept)."""
+        if not path_exists(self.spark, self._progress_path()):
+            return None
+        schema = "newest timestamp, batch_id bigint"
+        return self.spark.read.schema(schema).parquet(self._progress_path()).agg(F.max("newest")).first()[0]
+
     def sealed_dates(self, final: bool = False) -> list[dt.date]:
-        """Run dates ready to load, ascending: sealed by lateness, or all when ``final``."""
+        """Run dates ready to load, ascending: sealed by lateness, or all when ``final``.
+
+        Only run dates not attempted yet are read from the buffer, so the
+        check prunes the buffer to their partitions instead of scanning
+        everything that ever landed.
+        """
+        done = sorted(self.wh.attempted_dates())
         pages = self.buffered().filter(F.col("kind") == "page")
-        firsts = pages.groupBy("run_date").agg(F.min("event_time").alias("first"))
-        newest = self.buffered().agg(F.max("event_time")).first()[0]
-        rows = firsts.collect()
-        done = self.wh.attempted_dates()
+        if done:
+            pages = pages.filter(~F.col("run_date").isin(done))
+        rows = pages.groupBy("run_date").agg(F.min("event_time").alias("first")).collect()
+        newest = self.newest_arrival()
         ready = []
         for r in sorted(rows, key=lambda r: r.run_date):
-            if r.run_date in done:
-                continue
             if final or (newest is not None and r.first + self.lateness <= newest):
                 ready.append(r.run_date)
             else:
@@ -141,6 +156,14 @@ class StreamingLoad:
             .partitionBy("kind", "run_date", "batch_id")
             .parquet(self._buffer_path())
         )
+        (
+            batch.agg(F.max("event_time").alias("newest"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self._progress_path())
+        )
         self._load_ready()
 
     # -- running ----------------------------------------------------------------------

@@ -55,7 +55,9 @@ def test_batch_step_matches_sql(spark, request, name, which):
 
 
 @pytest.mark.parametrize("name", sorted(WRITING))
-def test_load_writes_match_sql(spark, small_dir, name):
-    got = getattr(jobs, name)(spark, small_dir)
-    want = duck(small_dir).sql(WRITING[name]).fetchall()
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_load_writes_match_sql(spark, request, name, which):
+    tables_dir = request.getfixturevalue(which)
+    got = getattr(jobs, name)(spark, tables_dir)
+    want = duck(tables_dir).sql(WRITING[name]).fetchall()
     assert_same(got, want)

@@ -205,3 +205,18 @@ def test_views_follow_each_publish(spark, tmp_path):
     )
     assert spark.sql("SELECT COUNT(*) FROM current_repo_metrics").first()[0] == 2
     assert spark.sql("SELECT COUNT(*) FROM repo_daily_growth").first()[0] == 3
+
+
+def test_views_over_kept_tables_match_history(scenario):
+    from starledger.plans.views import build_views
+
+    s, _, _ = scenario
+
+    class HistoryOnly:
+        def table(self, name):
+            return s.wh.table(name)
+
+    kept = build_views(s.wh)
+    derived = build_views(HistoryOnly())
+    for name in kept:
+        assert sorted(map(repr, kept[name].collect())) == sorted(map(repr, derived[name].collect())), name

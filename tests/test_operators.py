@@ -88,3 +88,22 @@ def test_checks(spark):
     parent = spark.createDataFrame([(1,)], "k int")
     child = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k int")
     assert [tuple(r) for r in orphans(child, "c", "k", parent, "k").collect()] == [("c", "k", 2, 2)]
+
+
+def test_repo_transfers_from_versions(spark):
+    import datetime as dt
+
+    from starledger.plans.history import repo_transfers
+
+    d = dt.date
+    versions = [
+        (1, "a", 10, d(2024, 1, 1), d(2024, 1, 3)),
+        (1, "a", 20, d(2024, 1, 3), d(2024, 1, 5)),  # moved from company 10 to 20
+        (1, "b", 20, d(2024, 1, 5), None),  # renamed only
+        (2, "c", None, d(2024, 1, 1), d(2024, 1, 2)),
+        (2, "c", 30, d(2024, 1, 2), None),  # owner appears
+        (3, "d", 40, d(2024, 1, 1), None),
+    ]
+    df = spark.createDataFrame(versions, "repo_id bigint, name string, company_id bigint, valid_from date, valid_to date")
+    assert sorted(map(tuple, repo_transfers(df).collect())) == [
+        (1, "a", 10, 20, d(2024, 1, 3)), (2, "c", None, 30, d(2024, 1, 2))]
