@@ -60,18 +60,23 @@ def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {name: int(found.get(name, 0)) for name in frames}
 
 
-def write_all(writes, parallel: bool = True) -> None:
-    """Runs ``(method, table, frame)`` writes, concurrently when ``parallel``; re-raises the first failure."""
+def concurrently(steps, parallel: bool = True) -> list:
+    """Runs independent steps as concurrent Spark jobs (or in order); returns their
+    results in order and re-raises the first failure after all have finished."""
     if not parallel:
-        for method, table, frame in writes:
-            method(table, frame)
-        return
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        futures = [pool.submit(method, table, frame) for method, table, frame in writes]
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
         errors = [f.exception() for f in futures]
     failed = [e for e in errors if e is not None]
     if failed:
         raise failed[0]
+    return [f.result() for f in futures]
+
+
+def write_all(writes, parallel: bool = True) -> None:
+    """Runs ``(method, table, frame)`` writes, concurrently when ``parallel``."""
+    concurrently([lambda m=m, t=t, f=f: m(t, f) for m, t, f in writes], parallel)
 
 
 def load_run_date(
@@ -93,18 +98,24 @@ def load_run_date(
     checkpoint_dir(spark)
     batch = make_batch(wh, pages, payloads, accounts, run_date)
     if not wh.has_table("current_repo_metrics"):
-        batch.freeze("current_metrics")
-        batch.freeze("current_languages")
+        concurrently([lambda: batch.freeze("current_metrics"), lambda: batch.freeze("current_languages")], parallel)
     newest = batch.current_metrics.agg(F.max("snapshot_date")).first()[0]
     if newest is not None and batch.run_date < newest:
         raise ValueError(f"run date {batch.run_date} is earlier than the newest stored date {newest}")
 
     batch.freeze("changed")
-    gate = batch.gate().first()
+    # Independent once the batch is frozen: the gate, the new language ids and
+    # the full metric snapshot.  New ids are computed even if the gate fails;
+    # they are then neither counted nor written.
+    gate, _, _ = concurrently(
+        [
+            lambda: batch.gate().first(),
+            lambda: batch.freeze("insert_languages"),
+            lambda: batch.freeze("hybrid_repo_snapshot"),
+        ],
+        parallel,
+    )
     run = wh.begin("load", batch.run_date, on_written)
-    if gate.passed:
-        batch.freeze("insert_languages")
-    batch.freeze("hybrid_repo_snapshot")
     batch.freeze("hybrid_language_snapshot")
     counted = {
         "accounts": batch.accounts,
