@@ -5,9 +5,10 @@ folders.  One streaming query reads both (as a union in a common envelope) and
 hands every micro-batch to ``foreachBatch``, which
 
 1. appends the micro-batch to a landing buffer laid out by kind, run date and
-   batch id, overwriting only that batch id's partitions, so a micro-batch
-   replayed after a crash replaces its own earlier copy and each load reads
-   only its run date's partitions;
+   batch id, so each load reads only its run date's partitions.  A micro-batch
+   replayed after a crash is appended again; the load already treats
+   identical copies of a landed page or payload as one, so the copy changes
+   nothing and no file is ever deleted;
 2. records the micro-batch's newest arrival time in a small progress table
    and seals every run date whose first page landed at least ``lateness``
    before the newest arrival seen so far (pages of a run date can land a day
@@ -151,16 +152,14 @@ class StreamingLoad:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("kind", "run_date", "batch_id")
             .parquet(self._buffer_path())
         )
         (
             batch.agg(F.max("event_time").alias("newest"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("batch_id")
             .parquet(self._progress_path())
         )
