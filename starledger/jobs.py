@@ -377,6 +377,14 @@ def star_growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.star_growth_leaders(snaps, t.table("repos"), t.table("companies"), start, end)
 
 
+def language_bytes_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: bytes at the start and end of the newest snapshot's month, and the change."""
+    t = _t(spark, tables_dir)
+    newest = t.table("repo_snapshots").agg(F.max("snapshot_date")).first()[0]
+    start, end = A.month_of(newest)
+    return A.language_bytes_growth(t.table("language_snapshots"), t.table("languages"), start, end)
+
+
 def company_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company name and day: repositories and totals of stars, forks, issues."""
     t = _t(spark, tables_dir)

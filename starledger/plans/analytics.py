@@ -351,3 +351,61 @@ SELECT c.company_name, st.start_date, CAST(COUNT(*) AS BIGINT) AS new_repos
 FROM st JOIN {_DIM} ON r.id = st.repo_id
 GROUP BY c.company_name, st.start_date
 """
+
+
+def language_bytes_growth(
+    language_snapshots: DataFrame, languages: DataFrame, month_start: dt.date, month_end: dt.date
+) -> DataFrame:
+    """Per language, total bytes at the start and end of a month and the change.
+
+    For every (repository, language) pair: bytes at its latest snapshot on or
+    before ``month_start`` and at its latest snapshot after it up to
+    ``month_end`` (one conditional ``max_by`` aggregate per pair).  Per
+    language the sums of each, the growth, and how many repositories had the
+    language at each end.  A pair seen only at one end counts only there.
+    """
+    d = F.col("snapshot_date")
+    before = d <= F.lit(month_start)
+    during = (d > F.lit(month_start)) & (d <= F.lit(month_end))
+    pairs = (
+        language_snapshots.filter(d <= F.lit(month_end))
+        .groupBy("language_id", "repo_id")
+        .agg(
+            F.max_by(F.when(before, F.col("bytes")), F.when(before, d)).alias("start_bytes"),
+            F.max_by(F.when(during, F.col("bytes")), F.when(during, d)).alias("end_bytes"),
+        )
+    )
+    per_language = pairs.groupBy("language_id").agg(
+        F.coalesce(F.sum("start_bytes"), F.lit(0)).cast("bigint").alias("bytes_start"),
+        F.coalesce(F.sum("end_bytes"), F.lit(0)).cast("bigint").alias("bytes_end"),
+        F.count("start_bytes").cast("bigint").alias("repos_start"),
+        F.count("end_bytes").cast("bigint").alias("repos_end"),
+    )
+    return per_language.join(language_dimension(languages), "language_id").select(
+        "language_name",
+        "bytes_start",
+        "bytes_end",
+        (F.col("bytes_end") - F.col("bytes_start")).alias("growth"),
+        "repos_start",
+        "repos_end",
+    )
+
+
+LANGUAGE_BYTES_GROWTH_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', MAX(snapshot_date)) AS DATE) AS ms,
+                  CAST(last_day(MAX(snapshot_date)) AS DATE) AS me FROM repo_snapshots),
+s AS (SELECT DISTINCT * FROM language_snapshots),
+st AS (SELECT DISTINCT ON (language_id, repo_id) language_id, repo_id, bytes FROM s, m
+       WHERE snapshot_date <= m.ms ORDER BY language_id, repo_id, snapshot_date DESC),
+en AS (SELECT DISTINCT ON (language_id, repo_id) language_id, repo_id, bytes FROM s, m
+       WHERE snapshot_date > m.ms AND snapshot_date <= m.me ORDER BY language_id, repo_id, snapshot_date DESC),
+per AS (
+  SELECT language_id, CAST(SUM(start_bytes) AS BIGINT) AS bytes_start, CAST(SUM(end_bytes) AS BIGINT) AS bytes_end,
+         CAST(COUNT(start_bytes) AS BIGINT) AS repos_start, CAST(COUNT(end_bytes) AS BIGINT) AS repos_end
+  FROM (SELECT COALESCE(st.language_id, en.language_id) AS language_id, st.bytes AS start_bytes, en.bytes AS end_bytes
+        FROM st FULL OUTER JOIN en ON st.language_id = en.language_id AND st.repo_id = en.repo_id)
+  GROUP BY language_id)
+SELECT l.language_name, COALESCE(bytes_start, 0) AS bytes_start, COALESCE(bytes_end, 0) AS bytes_end,
+       COALESCE(bytes_end, 0) - COALESCE(bytes_start, 0) AS growth, repos_start, repos_end
+FROM per JOIN languages l USING (language_id)
+"""

@@ -19,7 +19,7 @@ READ_ONLY = [
     "language_share_trend", "snapshot_gap_report", "stale_repositories", "repo_rank_history",
     "weekly_company_growth", "primary_language_drift", "language_first_seen", "new_repos_per_day",
     "repo_name_history", "company_login_history", "late_page_report", "approx_company_language_diversity",
-    "approx_star_quantiles", "repo_transfer_report", "account_coverage_report",
+    "approx_star_quantiles", "repo_transfer_report", "account_coverage_report", "language_bytes_growth",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
