@@ -143,11 +143,13 @@ class StreamingLoad:
                 break
         return ready
 
-    def _load_ready(self, final: bool = False) -> None:
+    def _load_ready(self, final: bool = False, batch_id: int | None = None) -> None:
         self.wh.refresh()
         for day in self.sealed_dates(final):
             result = load_run_date(self.wh, self.buffered_pages(), self.buffered_payloads(), self.accounts, day)
             self.results.append(result)
+            marker = self.spark.createDataFrame([(day, batch_id)], "run_date date, loaded_in_batch bigint")
+            marker.coalesce(1).write.mode("append").parquet(self._loaded_path())
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         (
@@ -163,7 +165,30 @@ class StreamingLoad:
             .partitionBy("batch_id")
             .parquet(self._progress_path())
         )
-        self._load_ready()
+        self._load_ready(batch_id=batch_id)
+
+    def _loaded_path(self) -> str:
+        return f"{self.state_dir}/loaded"
+
+    def late_after_load(self) -> DataFrame:
+        """Pages that arrived in a micro-batch after the one in which their run date was loaded.
+
+        Such a page was not part of its load (a run date is loaded once); a
+        longer ``lateness`` would have waited for it.  One row per page and
+        arrival batch, with the batch that loaded its run date.
+        """
+        pages = self.buffered().filter(F.col("kind") == "page")
+        arrivals = pages.groupBy("run_date", "account", "page", "batch_id").agg(F.min("landed_at").alias("landed_at"))
+        if path_exists(self.spark, self._loaded_path()):
+            loaded = self.spark.read.schema("run_date date, loaded_in_batch bigint").parquet(self._loaded_path())
+        else:
+            loaded = self.spark.createDataFrame([], "run_date date, loaded_in_batch bigint")
+        loaded = loaded.groupBy("run_date").agg(F.min("loaded_in_batch").alias("loaded_in_batch"))
+        return (
+            arrivals.join(F.broadcast(loaded), "run_date")
+            .filter(F.col("batch_id") > F.col("loaded_in_batch"))
+            .select("run_date", "account", "page", "landed_at", "batch_id", "loaded_in_batch")
+        )
 
     # -- running ----------------------------------------------------------------------
 
@@ -188,4 +213,5 @@ class StreamingLoad:
 
     def finish(self) -> None:
         """Loads every remaining run date; call once no more input will land."""
-        self._load_ready(final=True)
+        last = self.buffered().agg(F.max("batch_id")).first()[0]
+        self._load_ready(final=True, batch_id=last)

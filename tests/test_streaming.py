@@ -65,11 +65,11 @@ class CrashOnce(StreamingLoad):
 
     crashed = False
 
-    def _load_ready(self, final=False):
+    def _load_ready(self, final=False, batch_id=None):
         if not CrashOnce.crashed:
             CrashOnce.crashed = True
             raise RuntimeError("made-up crash between buffer write and load")
-        super()._load_ready(final)
+        super()._load_ready(final, batch_id)
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +121,32 @@ def test_stream_equals_batch_replay(spark, streamed):
     payloads = spark.read.schema(LANGUAGE_PAYLOADS).parquet(f"{root}/landing/payloads/*")
     L.replay(batch, pages, payloads, accounts)
     assert fingerprint(batch) == fingerprint(wh)
+
+
+def test_no_page_arrived_after_its_load(spark, streamed):
+    wh, _, root, accounts = streamed
+    loader = StreamingLoad(spark, wh, f"{root}/landing/pages/*", f"{root}/landing/payloads/*", accounts, f"{root}/state")
+    assert loader.late_after_load().count() == 0
+
+
+def test_short_lateness_reports_the_late_page(spark, tmp_path):
+    root = str(tmp_path)
+    accounts = spark.createDataFrame([("acme",)], TRACKED_ACCOUNTS)
+    wh = Warehouse(spark, f"{root}/warehouse")
+    loader = StreamingLoad(
+        spark, wh, f"{root}/landing/pages/*", f"{root}/landing/payloads/*", accounts, f"{root}/state",
+        lateness=dt.timedelta(hours=12),
+    )
+    land(spark, f"{root}/landing", 1)
+    loader.run_available()
+    # the next run date's pages seal run date 1 (12 hours after its first page) ...
+    on_time = [(d, "acme", p, ts, json.dumps(b)) for f, d, p, ts, b in ARRIVALS if f == "f2" and d == day(2)]
+    write_file(spark, f"{root}/landing/pages", "f2-on-time", on_time, LISTING_PAGES)
+    loader.run_available()
+    assert wh.attempted_dates() == {day(1)}
+    # ... so its late page, arriving in a later micro-batch, was not part of its load
+    late_page = [(d, "acme", p, ts, json.dumps(b)) for f, d, p, ts, b in ARRIVALS if f == "f2" and d == day(1)]
+    write_file(spark, f"{root}/landing/pages", "f2-late", late_page, LISTING_PAGES)
+    loader.run_available()
+    late = [(r.run_date, r.page) for r in loader.late_after_load().collect()]
+    assert late == [(day(1), 2)]
