@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from ..sources.warehouse import Warehouse
 from .batch import RunBatch
-from .views import register_views
+from .views import register_views, views_registered
 
 
 @dataclass
@@ -86,13 +86,14 @@ def load_run_date(
     accounts: DataFrame,
     run_date,
     on_written: Callable[[str], None] | None = None,
-    refresh_views: bool = False,
+    refresh_views: bool | None = None,
     parallel: bool = True,
 ) -> LoadResult:
     """Loads one landed run date and publishes it, or records why it could not.
 
-    With ``refresh_views`` the twelve SQL views are registered again over the
-    newly published tables.
+    After a publish the twelve SQL views are registered again over the new
+    tables when ``refresh_views`` is true, or, by default, when the session
+    already has them registered.
     """
     spark = wh.spark
     checkpoint_dir(spark)
@@ -154,7 +155,7 @@ def load_run_date(
         )
     )
     run.commit(published=True, summary=summary)
-    if refresh_views:
+    if refresh_views or (refresh_views is None and views_registered(spark)):
         register_views(wh)
     return LoadResult(batch.run_date, run.run_id, True, summary)
 
@@ -177,7 +178,7 @@ def replay(
     payloads: DataFrame,
     accounts: DataFrame,
     run_dates=None,
-    refresh_views: bool = False,
+    refresh_views: bool | None = None,
 ) -> list[LoadResult]:
     """Loads every pending landed run date in ascending order; each sees the runs before it."""
     dates = run_dates if run_dates is not None else pending_run_dates(wh, pages)

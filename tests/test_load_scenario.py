@@ -201,7 +201,6 @@ def test_views_follow_each_publish(spark, tmp_path):
         spark.createDataFrame([], LANGUAGE_PAYLOADS),
         spark.createDataFrame([("acme",)], TRACKED_ACCOUNTS),
         d(2),
-        refresh_views=True,
     )
     assert spark.sql("SELECT COUNT(*) FROM current_repo_metrics").first()[0] == 2
     assert spark.sql("SELECT COUNT(*) FROM repo_daily_growth").first()[0] == 3
