@@ -56,14 +56,6 @@ def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return out if rank_col else out.drop(rn)
 
 
-def desc_nulls_last(col: str) -> Column:
-    return F.col(col).desc_nulls_last()
-
-
-def asc_nulls_last(col: str) -> Column:
-    return F.col(col).asc_nulls_last()
-
-
 def last_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the values of the last row in ``order``, as one aggregate.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..schemas import LANDED_SCHEMAS, WAREHOUSE_COLUMNS, columns, warehouse_schema
 
@@ -63,11 +62,3 @@ class TableDir:
     def accounts(self) -> DataFrame:
         return self.table("tracked_accounts")
 
-
-def landed_run_dates(pages: DataFrame) -> list:
-    """The distinct run dates present in landed pages, ascending (one value per day)."""
-    return [r[0] for r in pages.select("run_date").distinct().orderBy("run_date").collect()]
-
-
-def max_date(df: DataFrame, column: str = "snapshot_date"):
-    return df.agg(F.max(column)).first()[0]
