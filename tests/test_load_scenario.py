@@ -219,3 +219,16 @@ def test_views_over_kept_tables_match_history(scenario):
     derived = build_views(HistoryOnly())
     for name in kept:
         assert sorted(map(repr, kept[name].collect())) == sorted(map(repr, derived[name].collect())), name
+
+
+def test_steady_state_carry_forward_reads_kept_tables_not_history(spark, scenario):
+    s, _, _ = scenario
+    empty = spark.createDataFrame([], LISTING_PAGES)
+    batch = L.make_batch(s.wh, empty, spark.createDataFrame([], LANGUAGE_PAYLOADS),
+                         spark.createDataFrame([], TRACKED_ACCOUNTS), d(7))
+    for frame, kept, history in [
+        (batch.carry_forward_metrics, "/tables/current_repo_metrics/", "/tables/repo_snapshots/"),
+        (batch.carry_forward_languages, "/tables/current_repo_languages/", "/tables/language_snapshots/"),
+    ]:
+        files = frame.inputFiles()
+        assert any(kept in f for f in files) and not any(history in f for f in files)
