@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -232,3 +233,18 @@ def test_steady_state_carry_forward_reads_kept_tables_not_history(spark, scenari
     ]:
         files = frame.inputFiles()
         assert any(kept in f for f in files) and not any(history in f for f in files)
+
+
+def test_existing_keys_are_checked_in_the_run_date_partition_only(spark, scenario):
+    s, _, _ = scenario
+    batch = L.make_batch(s.wh, spark.createDataFrame([], LISTING_PAGES), spark.createDataFrame([], LANGUAGE_PAYLOADS),
+                         spark.createDataFrame([], TRACKED_ACCOUNTS), d(6))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        for frame in [batch.insert_repo_snapshots, batch.insert_language_snapshots]:
+            plan = frame._jdf.queryExecution().executedPlan().toString()
+            scans = [line for line in plan.splitlines() if "FileScan" in line and "snapshots]" in line]
+            assert scans and all(re.search(r"PartitionFilters: \[[^\]]*snapshot_date#\d+ (<=>|=) 2024-01-06", ln)
+                                 for ln in scans), plan
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
