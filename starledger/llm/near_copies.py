@@ -3,9 +3,10 @@
 The join is exact.  Documents with equal sets are one node from the start.
 Sets that reach the similarity differ in at most d elements, so if all
 possible elements are dealt into more than d classes, the two sets agree in
-some whole class.  Each node therefore sends one hash per class, and nodes
-that share a hash form a candidate group; common phrases alone bring nobody
-together.  Within the groups, T-occurrence search finds the true links, in
+some whole class, and in several if there are a few classes more.  Each node
+therefore sends one hash per class.  Nodes that share too few with others to
+have a partner are dropped, which common passages alone do not prevent; the
+rest form candidate groups by shared hashes.  Within the groups, T-occurrence search finds the true links, in
 blocks of bounded size.  A group larger than a block is first compared with a
 few of its own members; what that leaves apart is compared with the whole
 group, block by block, so no link is lost and a mass of near copies costs one
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm import texts
+from starledger.llm.bitmaps import bit_map, is_set
 from starledger.llm.components import components
 from starledger.llm.overlap import InvertedLists, partners
 from starledger.llm.storage import saved
@@ -31,6 +33,8 @@ BLOCK_NODES = 256
 #: Members with which a larger group is compared first.
 PIVOTS = 64
 _SEEN = 1 << 20
+#: Bits of the map that tells which documents' sets are needed again.
+_CHOSEN_BITS = 24
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -67,7 +71,7 @@ class SizeBands:
         while len(self._tops) <= band:
             self._tops.append(100 * (self._tops[-1] + 1) // self.percent)
             most = (100 - self.percent) * 2 * self._tops[-1] // (100 + self.percent)
-            spare = 1 + most // 50 if most else 0
+            spare = 2 + most // 6 if most else 0
             self._classes.append((most + 1 + spare, spare))
         return self._classes[band]
 
@@ -76,18 +80,24 @@ class SizeBands:
             self.classes(len(self._tops))
         return int(np.searchsorted(self._tops, size))
 
-    def keys(self, own: np.ndarray) -> np.ndarray:
-        """One hash per class that is not empty, for the set's own band and the next."""
-        out = []
+    def keys(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(hash, tag) of each class that is not empty, for the set's own band and the next.
+
+        A tag is the band times 2**16 and the number of such classes, 2**16 - 1
+        at most, that the set must share with others to have a partner there.
+        """
+        keys, tags = [], []
         for band in range(self.of(len(own)), self.of(len(own)) + 2):
             n, spare = self.classes(band)
             place = (own >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
             first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-            label = place[first] * _STEPS[1] + np.uint64(band) * _STEPS[2]
-            out.append(texts.mix(np.add.reduceat(texts.mix(own ^ _STEPS[1]), first) + label))
-            if n - len(first) > spare:  # so many empty classes could be all that two sets agree in
-                out.append(texts.mix(np.array([band], np.uint64) + _STEPS[2]))
-        return np.concatenate(out).view(np.int64)
+            code = np.array([band], np.uint64) * _STEPS[2]
+            keys.append(texts.mix(np.add.reduceat(texts.mix(own ^ _STEPS[1]), first) + place[first] * _STEPS[1] + code))
+            needed = spare + 1 - (n - len(first))
+            if needed < 1:  # so many empty classes could be all that two sets agree in
+                keys.append(texts.mix(code + _STEPS[1]))
+            tags.append(np.full(len(first) + (needed < 1), (band << 16) + min(max(needed, 1), 0xFFFF), np.int32))
+        return np.concatenate(keys).view(np.int64), np.concatenate(tags)
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -107,26 +117,46 @@ def _document_nodes(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(node, component) of nodes that agree with another in some class."""
+    """(node, component) of nodes that agree with others in as many classes as a link needs."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = SizeBands(percent), set()
         for batch in batches:
             for _, data, offsets in texts.text_slices(batch, "text"):
-                keys, nodes = [], []
+                keys, tags, nodes = [], [], []
                 for own in shingle_sets(data, offsets, words):
                     if len(own) and (node := _set_hash(own)) not in seen:
                         seen.add(node)
-                        keys.append(bands.keys(own))
+                        key, tag = bands.keys(own)
+                        keys.append(key)
+                        tags.append(tag)
                         nodes.append(node)
                 if len(seen) > _SEEN:
                     seen.clear()
                 if keys:
-                    yield pa.record_batch({"key": np.concatenate(keys), "node": np.repeat(np.array(nodes, np.int64), [len(k) for k in keys])})
+                    yield pa.record_batch({"key": np.concatenate(keys), "node": np.repeat(np.array(nodes, np.int64), [len(k) for k in keys]), "tag": np.concatenate(tags)})
+
+    same = Window.partitionBy("key")
+    spread_out = docs.mapInArrow(spread, "key long, node long, tag int").withColumns({"least": F.min("node").over(same), "most": F.max("node").over(same)})
+    shared = saved(spread_out.where("least <> most").select("key", "node", "tag"), "shared-classes")
+    able = shared.groupBy("node", "tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.col("tag").bitwiseAND(0xFFFF)).select("node", "tag")
+    rest = shared.join(able, ["node", "tag"], "left_semi").withColumn("least", F.min("node").over(same)).where("node <> least")
+    return components(saved(rest.select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), "candidate-edges"))
+
+
+def _chosen_sets(docs: DataFrame, row_keys: DataFrame, words: int) -> DataFrame:
+    """(row_key, shingles) of the rows named in row_keys and of a few more; texts are not shuffled."""
+    chosen = bit_map(row_keys.select(F.pmod("row_key", F.lit(1 << _CHOSEN_BITS)).alias("cell")), _CHOSEN_BITS)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = chosen.value
+        for batch in batches:
+            keys = batch.column("row_key").to_numpy()
+            for rows, data, offsets in texts.text_slices(batch.filter(pa.array(is_set(flags, keys & (1 << _CHOSEN_BITS) - 1))), "text"):
+                sets = [s.view(np.int64) for s in shingle_sets(data, offsets, words)]
+                yield pa.record_batch({"row_key": rows.column("row_key"), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    first = F.min("node").over(Window.partitionBy("key").orderBy("node"))
-    shared = docs.mapInArrow(spread, "key long, node long").withColumn("first", first).where("node <> first")
-    return components(shared.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
+    return docs.select("row_key", "text").mapInArrow(pick, "row_key long, shingles array<long>")
 
 
 def _links(blocks: DataFrame, percent: int) -> DataFrame:
@@ -160,42 +190,41 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(search, "a long, b long")
 
 
-def _true_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links within candidate groups; members has node, component and shingles."""
+def _true_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within candidate groups; members has node, component and row_key, sets the shingles of each row_key."""
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    members = members.join(sizes, "component").withColumn("known", F.col("node"))
+    members = saved(members.join(sizes, "component"), "group-members")
     small, large = members.where(F.col("size") <= BLOCK_NODES), members.where(F.col("size") > BLOCK_NODES)
-    n_small, n_large = sizes.agg(F.sum(F.when(F.col("size") <= BLOCK_NODES, F.col("size"))), F.sum(F.when(F.col("size") > BLOCK_NODES, F.col("size")))).first()
+    n_small, n_large = small.count(), large.count()
     yes, no = F.lit(True), F.lit(False)
-    columns = ["block", "node", "known", "indexed", "probing", "shingles"]
-    together = F.pmod(F.xxhash64("component"), F.lit((n_small or 0) // BLOCK_NODES + 1))
-    links = _links(small.withColumns({"block": F.xxhash64(F.lit("all"), together), "indexed": yes, "probing": yes}).select(columns), percent)
+    columns = ["block", "node", "row_key", "known", "indexed", "probing"]
+
+    together = F.pmod(F.xxhash64("component"), F.lit(n_small // BLOCK_NODES + 1))
+    blocks = small.withColumns({"block": F.xxhash64(F.lit("all"), together), "known": F.col("node"), "indexed": yes, "probing": yes}).select(columns)
     if not n_large:
-        return links
+        return _links(blocks.join(sets, "row_key"), percent)
 
     chunks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
-    chunk = F.pmod(F.xxhash64("node"), chunks)
+    every_chunk, own_chunk = F.explode(F.sequence(F.lit(0), chunks - 1)), F.pmod(F.xxhash64("node"), chunks).cast("int")
     by_hash = Window.partitionBy("component").orderBy(F.xxhash64("node", F.lit(1)), "node")
-    pivots = large.select("component", "node", "size").withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= PIVOTS).select("node")
-    index = large.join(pivots, "node").withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1))).withColumns({"indexed": yes, "probing": no})
-    probes = large.withColumns({"chunk": chunk.cast("int"), "indexed": no, "probing": yes})
-    block = F.xxhash64(F.lit("pivots"), "component", "chunk")
-    first = saved(links.unionByName(_links(index.unionByName(probes).withColumn("block", block).select(columns), percent)), "first-links")
+    pivots = large.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= PIVOTS).drop("rank")
+    index = pivots.withColumn("chunk", every_chunk).withColumns({"indexed": yes, "probing": no})
+    probes = large.withColumn("chunk", own_chunk).withColumns({"indexed": no, "probing": yes})
+    compared = index.unionByName(probes).withColumns({"block": F.xxhash64(F.lit("pivots"), "component", "chunk"), "known": F.col("node")}).select(columns)
+    first = saved(_links(blocks.unionByName(compared).join(sets, "row_key"), percent), "first-links")
 
     linked = components(first).select("node", F.col("component").alias("joined"))
-    parts = large.select("component", "node", "size").join(linked, "node", "left").withColumn("joined", F.coalesce("joined", "node"))
+    parts = saved(large.join(linked, "node", "left").withColumn("joined", F.coalesce("joined", "node")), "parts")
     counts = parts.groupBy("component", "joined").agg(F.count(F.lit(1)).alias("n"))
-    main = counts.groupBy("component").agg(F.max_by("joined", F.struct("n", "joined")).alias("main"), F.count(F.lit(1)).alias("parts"), (F.sum("n") - F.max("n")).alias("apart")).where("parts > 1")
-    parts = saved(parts.join(main, "component"), "parts")
-    if parts.isEmpty():
+    main = counts.groupBy("component").agg(F.max_by("joined", F.struct("n", "joined")).alias("main"), (F.sum("n") - F.max("n")).alias("apart")).where("apart > 0")
+    if main.isEmpty():
         return first
-    rest = parts.join(members.select("node", "shingles"), "node").withColumn("known", F.col("joined"))
-    rows = F.ceil(F.col("apart") / BLOCK_NODES).cast("int")
-    row = F.pmod(F.xxhash64("node", F.lit(2)), rows).cast("int")
-    index = rest.where("joined <> main").withColumns({"row": row, "indexed": yes, "probing": no}).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-    probes = rest.withColumns({"chunk": chunk.cast("int"), "indexed": no, "probing": yes}).withColumn("row", F.explode(F.sequence(F.lit(0), rows - 1)))
-    block = F.xxhash64(F.lit("rest"), "component", "chunk", "row")
-    return first.unionByName(_links(index.unionByName(probes.select(index.columns)).withColumn("block", block).select(columns), percent))
+    rest = parts.join(main, "component").withColumn("known", F.col("joined"))
+    lanes = F.ceil(F.col("apart") / BLOCK_NODES).cast("int")
+    index = rest.where("joined <> main").withColumns({"lane": F.pmod(F.xxhash64("node", F.lit(2)), lanes).cast("int"), "indexed": yes, "probing": no}).withColumn("chunk", every_chunk)
+    probes = rest.withColumns({"chunk": own_chunk, "indexed": no, "probing": yes}).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    compared = index.unionByName(probes).withColumn("block", F.xxhash64(F.lit("rest"), "component", "chunk", "lane")).select(columns)
+    return first.unionByName(_links(compared.join(sets, "row_key"), percent))
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,17 +240,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     keyed = _keyed(docs, id_col, text_col)
     nodes = saved(_document_nodes(keyed, words), "document-nodes")
     groups = saved(_candidate_groups(keyed, words, percent), "candidate-groups")
-    samples = nodes.join(groups, "node").groupBy("node", "component").agg(F.min("row_key").alias("row_key"))
-
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in texts.text_slices(batch, "text"):
-                sets = [s.view(np.int64) for s in shingle_sets(data, offsets, words)]
-                yield pa.record_batch({"node": rows.column("node"), "component": rows.column("component"), "shingles": pa.array(sets, pa.list_(pa.int64()))})
-
-    chosen = keyed.join(samples, "row_key").select("node", "component", "text")
-    members = saved(chosen.mapInArrow(shingled, "node long, component long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
-    linked = components(_true_links(members, percent))
+    samples = saved(nodes.join(groups, "node").groupBy("node", "component").agg(F.min("row_key").alias("row_key")), "samples")
+    sets = saved(_chosen_sets(keyed, samples, words), "shingle-sets")
+    linked = components(saved(_true_links(samples, sets, percent), "links"))
     own = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = own.where("node is not null").groupBy("component").agg(F.min("id").alias("least"))
     return own.join(least, "component", "left").select(F.col("id").alias(id_col), "row_key", F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))

@@ -25,18 +25,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm import texts
+from starledger.llm.bitmaps import bit_map, is_set
 from starledger.llm.storage import saved
 
 #: Words of an anchor.
 ANCHOR_WORDS = 8
 #: Cells of each of the two rows of the sketch, as a power of two; 2**27 cells are a bit map of 16 MB.
 SKETCH_BITS = 27
-_PIECE_BITS = 15
 #: Anchors that a task gathers before it merges equal cells.
 _HELD = 1 << 21
 
@@ -87,32 +86,13 @@ def _sketch(docs: DataFrame, text_col: str, width: int, bits: int) -> DataFrame:
     return docs.select(text_col).mapInArrow(count, "cell long, n int").groupBy("cell").agg(F.sum("n").alias("n"))
 
 
-def _repeated_cells(spark: SparkSession, sketch: DataFrame, bits: int) -> Broadcast:
-    """Bit maps of the cells counted at least twice: 2 * 2**bits bits, whatever the corpus."""
-    pieces = (
-        sketch.where("n > 1")
-        .groupBy((F.col("cell") / (1 << _PIECE_BITS)).cast("int").alias("piece"))
-        .agg(F.bitmap_construct_agg(F.col("cell") % (1 << _PIECE_BITS)).alias("bits"))
-    )
-    size = 1 << _PIECE_BITS - 3
-    flags = np.zeros(2 << bits - 3, np.uint8)
-    for piece, own in pieces.toLocalIterator(prefetchPartitions=True):
-        flags[piece * size : (piece + 1) * size] = np.frombuffer(own, np.uint8)
-    return spark.sparkContext.broadcast(flags)
-
-
-def _set(flags: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    return (flags[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
-
-
 def repeated_windows(docs: DataFrame, width: int, id_col: str = "doc_id", text_col: str = "text", sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """(row_key, id, starts): sorted first words of each text's repeated windows.
 
     row_key is a hash of id and text, so that rows that share an id stay
     apart.  Texts without repeated windows have no row.
     """
-    spark = docs.sparkSession
-    repeated = _repeated_cells(spark, _sketch(docs, text_col, width, sketch_bits), sketch_bits)
+    repeated = bit_map(_sketch(docs, text_col, width, sketch_bits).where("n > 1"), sketch_bits + 1)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = repeated.value
@@ -122,8 +102,8 @@ def repeated_windows(docs: DataFrame, width: int, id_col: str = "doc_id", text_c
                 words = texts.word_hashes(data, begins, ends)
                 starts, text, anchors, _ = _window_anchors(words, bounds, width)
                 first, second = _cells(anchors, sketch_bits)
-                keep = np.flatnonzero(_set(flags, first))
-                keep = keep[_set(flags, second[keep])]
+                keep = np.flatnonzero(is_set(flags, first))
+                keep = keep[is_set(flags, second[keep])]
                 if len(keep):
                     starts, text = starts[keep], text[keep]
                     yield pa.record_batch(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm import texts
@@ -105,17 +105,19 @@ def fit_quality(sets: list[np.ndarray], good: np.ndarray) -> QualityModel:
     return QualityModel(w * scales, scales, bias, 3.0)
 
 
-def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", most_per_class: int = MOST_PER_CLASS) -> QualityModel:
-    """Fit to labelled texts (label 1 good, 0 poor; others are left out).
+def train_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id", label_col: str = "quality", most_per_class: int = MOST_PER_CLASS) -> QualityModel:
+    """Fit to the documents that labels names (label 1 good, 0 poor; others are left out).
 
-    At most most_per_class texts of each class are used, those whose text
-    hashes lowest, so the driver gets a bounded number of n-gram sets of at
-    most 2**FEATURE_BITS each.
+    At most most_per_class ids of each class are used, those that hash lowest.
+    The sample is therefore small enough to be sent to the documents, whose
+    texts are not shuffled, and the driver gets a bounded number of n-gram
+    sets of at most 2**FEATURE_BITS each.
     """
-    order = Window.partitionBy("label").orderBy("place")
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("place"))
-    limits = rows.select("label", "place").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most_per_class).groupBy("label").agg(F.max("place").alias("last"))
-    chosen = rows.join(F.broadcast(limits), "label").where("place <= last").select("label", "text").distinct()
+    rows = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    rows = rows.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi").withColumn("place", F.xxhash64("id"))
+    lowest = [rows.where(F.col("label") == label).orderBy("place", "id").limit(most_per_class) for label in (0, 1)]
+    sample = lowest[0].unionByName(lowest[1]).select("id", "label").distinct()
+    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id").select("label", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,5 +171,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labelled ones."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("held_out", held_out_third())
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
-    model = train_quality(docs.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
+    model = train_quality(docs.where("not held_out"), labels)
     return score_quality(docs, model, keep=("doc_id", "held_out"))

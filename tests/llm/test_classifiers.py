@@ -26,7 +26,7 @@ def test_quality_on_held_out_texts(spark, sentences):
         good = i % 4 != 0
         rows.append((i, text if good else junk(rng, text), int(good)))
     frame = spark.createDataFrame(rows + [(1, None, 1), (2, "x", None)], "doc_id long, text string, quality int")
-    model = train_quality(frame.where("doc_id < 200"))
+    model = train_quality(frame.where("doc_id < 200"), frame.drop("text"))
     got = {r.doc_id: r.predicted for r in score_quality(frame.where("doc_id >= 200"), model).collect()}
     assert np.mean([got[i] == q for i, _, q in rows if i >= 200]) >= 0.97
 
@@ -40,9 +40,9 @@ def test_quality_on_held_out_texts(spark, sentences):
 
 def test_quality_with_one_class_or_none(spark):
     one = spark.createDataFrame([(1, "a b", 1)], "doc_id long, text string, quality int")
-    assert score_quality(one, train_quality(one)).first().predicted == 1
-    assert score_quality(one, train_quality(one.limit(0))).first().predicted == 1
-    assert isinstance(train_quality(one), QualityModel)
+    assert score_quality(one, train_quality(one, one)).first().predicted == 1
+    assert score_quality(one, train_quality(one, one.limit(0))).first().predicted == 1
+    assert isinstance(train_quality(one, one), QualityModel)
 
 
 def test_dual_coordinate_descent_reaches_the_minimum():
