@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.storage import saved
 
-TABLES = 8
+TABLES = 10
 #: Axes of each table that a query looks into, as a share of all.
 PROBED = 0.12
 #: Vectors, and queries, of a bucket that are compared in one piece.
