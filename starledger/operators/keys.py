@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def insert_if_absent(new: DataFrame, stored: DataFrame, keys: Sequence[str], stored_keys: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``new`` whose key is not stored yet: the rows an insert would add.
@@ -46,6 +48,9 @@ def assign_surrogate_ids(df: DataFrame, order_col: str, id_col: str, offset: int
         .withColumn(part, F.shiftright(F.col(mid), 33))
         .withColumn(local, (F.col(mid).bitwiseAND(F.lit((1 << 33) - 1)) + 1))
     )
+    # Range limits are sampled anew on every evaluation, so the numbered rows are saved once for both sides.
+    checkpoint_dir(df.sparkSession)
+    numbered = numbered.checkpoint()
     sizes = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
     starts = sizes.select(
         part,

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str], *, keep_order_col: bool = True
@@ -86,6 +88,9 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
         .withColumn(part, F.shiftright(F.col(mid), 33))
         .withColumn(pos, F.col(mid).bitwiseAND(F.lit((1 << 33) - 1)))
     )
+    # Range limits are sampled anew on every evaluation, so the numbered rows are saved once for both sides.
+    checkpoint_dir(df.sparkSession)
+    ordered = ordered.checkpoint()
     spans = ordered.groupBy(*groups, part).agg(
         F.count(F.lit(1)).alias("__n"), F.min(pos).alias(first_pos)
     )
