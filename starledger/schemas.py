@@ -115,6 +115,18 @@ LANGUAGE_PAYLOADS = T.StructType(
     ]
 )
 
+# Every page of a run date as its source sent it; a run date's rows arrive together.
+PAGE_MANIFEST = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("records", T.IntegerType()),
+        T.StructField("body_sha256", T.StringType()),
+        T.StructField("closed_at", T.TimestampType()),
+    ]
+)
+
 TRACKED_ACCOUNTS = T.StructType([T.StructField("account", T.StringType())])
 
 # The fields of one repository record in a listing page that the load reads.
@@ -147,4 +159,5 @@ LANDED_SCHEMAS = {
     "listing_pages": LISTING_PAGES,
     "language_payloads": LANGUAGE_PAYLOADS,
     "tracked_accounts": TRACKED_ACCOUNTS,
+    "page_manifest": PAGE_MANIFEST,
 }

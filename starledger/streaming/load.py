@@ -1,26 +1,25 @@
 """The daily load driven by Structured Streaming.
 
-Landed listing pages and language payloads arrive as Parquet files in two
-folders.  One streaming query reads both (as a union in a common envelope) and
-hands every micro-batch to ``foreachBatch``, which
+Landed listing pages, language payloads and page manifests arrive as Parquet
+files in three folders.  One streaming query reads all of them (as a union in
+a common envelope) and hands every micro-batch to ``foreachBatch``, which
 
 1. appends the micro-batch to a landing buffer laid out by kind, run date and
    batch id, so each load reads only its run date's partitions.  A micro-batch
    replayed after a crash is appended again; the load already treats
    identical copies of a landed page or payload as one, so the copy changes
    nothing and no file is ever deleted;
-2. records the micro-batch's newest arrival time in a small progress table
-   and seals every run date whose first page landed at least ``lateness``
-   before the newest arrival seen so far (pages of a run date can land a day
-   or two late, after the next run date's pages);
-3. loads every sealed run date not attempted yet, in ascending order, with the
-   batch load's rules and its atomic publish.
+2. finds the complete run dates: those whose manifest has arrived and whose
+   named pages have all landed, however late the last of them was;
+3. loads each complete run date not attempted yet, in ascending order and only
+   after all earlier ones, with the batch load's rules and its atomic publish.
 
 Progress lives in two places that survive a restart: the query's checkpoint
 (which files were consumed) and the warehouse's ``runs`` table (which run
 dates were loaded, published or not).  A run date is therefore loaded exactly
 once, however often the stream is stopped and restarted.  ``finish`` loads the
-remaining unsealed dates once the input is known to be complete.
+incomplete dates once no more input will come.  What lands after that is too
+late for its run date: ``late_after_load`` lists it, and the stream goes on.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans.load import LoadResult, load_run_date
-from ..schemas import LANGUAGE_PAYLOADS, LISTING_PAGES
+from ..schemas import LANGUAGE_PAYLOADS, LISTING_PAGES, PAGE_MANIFEST
 from ..sources.tables import path_exists
 from ..sources.warehouse import Warehouse
 
@@ -68,7 +67,7 @@ def _envelope(df: DataFrame, kind: str, time_col: str) -> DataFrame:
 
 
 class StreamingLoad:
-    """Loads landed run dates from two file streams into ``warehouse``."""
+    """Loads landed run dates from three file streams into ``warehouse``."""
 
     def __init__(
         self,
@@ -76,9 +75,9 @@ class StreamingLoad:
         warehouse: Warehouse,
         pages_dir: str,
         payloads_dir: str,
+        manifest_dir: str,
         accounts: DataFrame,
         state_dir: str,
-        lateness: dt.timedelta = dt.timedelta(days=3),
         max_files_per_trigger: int | None = None,
     ):
         self.spark = spark
@@ -87,7 +86,7 @@ class StreamingLoad:
         self.payloads_dir = payloads_dir
         self.accounts = accounts
         self.state_dir = state_dir.rstrip("/")
-        self.lateness = lateness
+        self.manifest_dir = manifest_dir
         self.max_files = max_files_per_trigger
         self.results: list[LoadResult] = []
 
@@ -110,42 +109,34 @@ class StreamingLoad:
         b = self.buffered().filter(F.col("kind") == "payload")
         return b.select(*LANGUAGE_PAYLOADS.fieldNames())
 
-    # -- sealing and loading ----------------------------------------------------------------
+    # -- completeness and loading -------------------------------------------------------
 
-    def _progress_path(self) -> str:
-        return f"{self.state_dir}/progress"
-
-    def newest_arrival(self):
-        """The latest landing or fetch time seen so far (one row per micro-batch is kept)."""
-        if not path_exists(self.spark, self._progress_path()):
-            return None
-        schema = "newest timestamp, batch_id bigint"
-        return self.spark.read.schema(schema).parquet(self._progress_path()).agg(F.max("newest")).first()[0]
-
-    def sealed_dates(self, final: bool = False) -> list[dt.date]:
-        """Run dates ready to load, ascending: sealed by lateness, or all when ``final``.
+    def ready_dates(self, final: bool = False) -> list[dt.date]:
+        """Run dates to load now, ascending: complete ones up to the first incomplete, or all when ``final``.
 
         Only run dates not attempted yet are read from the buffer, so the
-        check prunes the buffer to their partitions instead of scanning
-        everything that ever landed.
+        check prunes the buffer to their partitions.  A run date older than
+        one already attempted can no longer be loaded and is left out.
         """
-        done = sorted(self.wh.attempted_dates())
-        pages = self.buffered().filter(F.col("kind") == "page")
+        done = self.wh.attempted_dates()
+        rows = self.buffered().filter(F.col("kind").isin("page", "manifest"))
         if done:
-            pages = pages.filter(~F.col("run_date").isin(done))
-        rows = pages.groupBy("run_date").agg(F.min("event_time").alias("first")).collect()
-        newest = self.newest_arrival()
+            rows = rows.filter(F.col("run_date") > F.lit(max(done)))
+        has = lambda kind: F.max((F.col("kind") == kind).cast("int"))
+        pages = rows.groupBy("run_date", "account", "page").agg(has("page").alias("landed"), has("manifest").alias("named"))
+        dates = pages.groupBy("run_date").agg(
+            F.max("named").alias("closed"), F.max(((F.col("named") == 1) & (F.col("landed") == 0)).cast("int")).alias("missing")
+        )
         ready = []
-        for r in sorted(rows, key=lambda r: r.run_date):
-            if final or (newest is not None and r.first + self.lateness <= newest):
-                ready.append(r.run_date)
-            else:
+        for r in dates.orderBy("run_date").collect():
+            if not final and (not r.closed or r.missing):
                 break
+            ready.append(r.run_date)
         return ready
 
     def _load_ready(self, final: bool = False, batch_id: int | None = None) -> None:
         self.wh.refresh()
-        for day in self.sealed_dates(final):
+        for day in self.ready_dates(final):
             result = load_run_date(self.wh, self.buffered_pages(), self.buffered_payloads(), self.accounts, day)
             self.results.append(result)
             marker = self.spark.createDataFrame([(day, batch_id)], "run_date date, loaded_in_batch bigint")
@@ -158,36 +149,31 @@ class StreamingLoad:
             .partitionBy("kind", "run_date", "batch_id")
             .parquet(self._buffer_path())
         )
-        (
-            batch.agg(F.max("event_time").alias("newest"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("append")
-            .partitionBy("batch_id")
-            .parquet(self._progress_path())
-        )
         self._load_ready(batch_id=batch_id)
 
     def _loaded_path(self) -> str:
         return f"{self.state_dir}/loaded"
 
     def late_after_load(self) -> DataFrame:
-        """Pages that arrived in a micro-batch after the one in which their run date was loaded.
+        """Pages and payloads that arrived in a micro-batch after their run date, or a later one, was loaded.
 
-        Such a page was not part of its load (a run date is loaded once); a
-        longer ``lateness`` would have waited for it.  One row per page and
-        arrival batch, with the batch that loaded its run date.
+        They were not part of any load.  One row per arrival with the first
+        batch that closed its run date; ``name`` is the account of a page or
+        the ``owner/repository`` of a payload.
         """
-        pages = self.buffered().filter(F.col("kind") == "page")
-        arrivals = pages.groupBy("run_date", "account", "page", "batch_id").agg(F.min("landed_at").alias("landed_at"))
+        landed = self.buffered().filter(F.col("kind").isin("page", "payload"))
+        name = F.coalesce("account", F.concat_ws("/", "owner_login", "repo_name"))
+        arrivals = landed.groupBy("kind", "run_date", name.alias("name"), "page", "batch_id").agg(F.min("event_time").alias("landed_at"))
         if path_exists(self.spark, self._loaded_path()):
             loaded = self.spark.read.schema("run_date date, loaded_in_batch bigint").parquet(self._loaded_path())
         else:
             loaded = self.spark.createDataFrame([], "run_date date, loaded_in_batch bigint")
-        loaded = loaded.groupBy("run_date").agg(F.min("loaded_in_batch").alias("loaded_in_batch"))
+        days = arrivals.select("run_date").distinct().join(loaded.withColumnRenamed("run_date", "closing"), F.col("closing") >= F.col("run_date"))
+        closed = days.groupBy("run_date").agg(F.min("loaded_in_batch").alias("loaded_in_batch"))
         return (
-            arrivals.join(F.broadcast(loaded), "run_date")
+            arrivals.join(closed, "run_date")
             .filter(F.col("batch_id") > F.col("loaded_in_batch"))
-            .select("run_date", "account", "page", "landed_at", "batch_id", "loaded_in_batch")
+            .select("kind", "run_date", "name", "page", "landed_at", "batch_id", "loaded_in_batch")
         )
 
     # -- running ----------------------------------------------------------------------
@@ -198,7 +184,9 @@ class StreamingLoad:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         pages = reader.schema(LISTING_PAGES).parquet(self.pages_dir)
         payloads = reader.schema(LANGUAGE_PAYLOADS).parquet(self.payloads_dir)
-        return _envelope(pages, "page", "landed_at").unionByName(_envelope(payloads, "payload", "fetched_at"))
+        manifest = reader.schema(PAGE_MANIFEST).parquet(self.manifest_dir)
+        landed = _envelope(pages, "page", "landed_at").unionByName(_envelope(payloads, "payload", "fetched_at"))
+        return landed.unionByName(_envelope(manifest, "manifest", "closed_at"))
 
     def run_available(self) -> None:
         """Processes every file that has landed so far, then stops."""

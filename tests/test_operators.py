@@ -107,3 +107,13 @@ def test_repo_transfers_from_versions(spark):
     df = spark.createDataFrame(versions, "repo_id bigint, name string, company_id bigint, valid_from date, valid_to date")
     assert sorted(map(tuple, repo_transfers(df).collect())) == [
         (1, "a", 10, 20, d(2024, 1, 3)), (2, "c", None, 30, d(2024, 1, 2))]
+
+
+def test_ranks_and_ids_of_many_rows_with_another_column(spark):
+    rows = spark.range(500_000).selectExpr("id % 3 AS g", "hash(id) AS v", "id", "repeat('x', 20) AS other")
+    window = Window.partitionBy("g").orderBy("v", "id")
+    ranked = rank_within_groups(rows, ["g"], [F.col("v"), F.col("id")])
+    wrong = ranked.withColumn("plain", F.row_number().over(window)).where("rank <> plain")
+    assert ranked.count() == 500_000 and wrong.count() == 0
+    ids = assign_surrogate_ids(rows.select("id", "other"), "id", "number", 10)
+    assert ids.where("number <> id + 11").count() == 0 and ids.count() == 500_000

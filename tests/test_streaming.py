@@ -10,7 +10,7 @@ import pytest
 
 from starledger.plans import load as L
 from starledger.plans.maintenance import fingerprint
-from starledger.schemas import LANGUAGE_PAYLOADS, LISTING_PAGES, TRACKED_ACCOUNTS
+from starledger.schemas import LANGUAGE_PAYLOADS, LISTING_PAGES, PAGE_MANIFEST, TRACKED_ACCOUNTS
 from starledger.sources.warehouse import Warehouse
 from starledger.streaming.load import StreamingLoad
 
@@ -36,13 +36,15 @@ ARRIVALS = [
     ("f1", day(1), 3, at(1, 2), []),
     ("f2", day(2), 1, at(2, 2), [rec(12, "bolt", 7, 2)]),
     ("f2", day(2), 2, at(2, 2), []),
-    ("f2", day(1), 2, at(2, 5), [rec(13, "cog", 9, 1)]),  # lands a day late
     ("f3", day(5), 1, at(5, 2), [rec(11, "anvil", 6, 5)]),
     ("f3", day(5), 2, at(5, 2), []),
+    ("f3", day(1), 2, at(5, 5), [rec(13, "cog", 9, 1)]),  # lands four days late
 ]
+# (file, run date, pages that the source sent); page 3 of the last run date is lost
+MANIFEST = [("f1", day(1), [1, 2, 3]), ("f2", day(2), [1, 2]), ("f3", day(5), [1, 2, 3])]
 PAYLOADS = [
     ("f1", day(1), "anvil", at(1, 3), {"Go": 10}),
-    ("f2", day(1), "cog", at(2, 6), {"C": 4}),
+    ("f3", day(1), "cog", at(5, 6), {"C": 4}),
     ("f2", day(2), "bolt", at(2, 3), {"Go": 3, "Rust": 2}),
     ("f3", day(5), "anvil", at(5, 3), {"Go": 12}),
 ]
@@ -58,6 +60,8 @@ def land(spark, root, upto):
         payloads = [(d, "acme", n, 1, ts, m) for ff, d, n, ts, m in PAYLOADS if ff == f]
         write_file(spark, f"{root}/pages", f, pages, LISTING_PAGES)
         write_file(spark, f"{root}/payloads", f, payloads, LANGUAGE_PAYLOADS)
+        sent = [(d, "acme", p, 1, "", at(d.day, 3)) for ff, d, ps in MANIFEST if ff == f for p in ps]
+        write_file(spark, f"{root}/manifest", f, sent, PAGE_MANIFEST)
 
 
 class CrashOnce(StreamingLoad):
@@ -79,7 +83,7 @@ def streamed(spark, tmp_path_factory):
     wh = Warehouse(spark, f"{root}/warehouse")
 
     def loader(cls=StreamingLoad):
-        return cls(spark, wh, f"{root}/landing/pages/*", f"{root}/landing/payloads/*", accounts, f"{root}/state")
+        return cls(spark, wh, f"{root}/landing/pages/*", f"{root}/landing/payloads/*", f"{root}/landing/manifest/*", accounts, f"{root}/state")
 
     land(spark, f"{root}/landing", 1)
     with pytest.raises(Exception):
@@ -91,14 +95,14 @@ def streamed(spark, tmp_path_factory):
     assert wh.attempted_dates() == set()
     land(spark, f"{root}/landing", 3)
     loader().run_available()
-    sealed = set(wh.attempted_dates())
+    complete = set(wh.attempted_dates())
     loader().finish()
-    return wh, sealed, root, accounts
+    return wh, complete, root, accounts
 
 
-def test_lateness_seals_dates_in_order(streamed):
-    _, sealed, _, _ = streamed
-    assert sealed == {day(1), day(2)}
+def test_complete_dates_load_in_order_before_the_input_ends(streamed):
+    _, complete, _, _ = streamed
+    assert complete == {day(1), day(2)}
 
 
 def test_late_page_is_folded_into_its_run_date(streamed):
@@ -123,30 +127,15 @@ def test_stream_equals_batch_replay(spark, streamed):
     assert fingerprint(batch) == fingerprint(wh)
 
 
-def test_no_page_arrived_after_its_load(spark, streamed):
+def test_what_lands_after_the_end_is_reported_and_the_stream_goes_on(spark, streamed):
     wh, _, root, accounts = streamed
-    loader = StreamingLoad(spark, wh, f"{root}/landing/pages/*", f"{root}/landing/payloads/*", accounts, f"{root}/state")
+    loader = StreamingLoad(spark, wh, f"{root}/landing/pages/*", f"{root}/landing/payloads/*", f"{root}/landing/manifest/*", accounts, f"{root}/state")
     assert loader.late_after_load().count() == 0
-
-
-def test_short_lateness_reports_the_late_page(spark, tmp_path):
-    root = str(tmp_path)
-    accounts = spark.createDataFrame([("acme",)], TRACKED_ACCOUNTS)
-    wh = Warehouse(spark, f"{root}/warehouse")
-    loader = StreamingLoad(
-        spark, wh, f"{root}/landing/pages/*", f"{root}/landing/payloads/*", accounts, f"{root}/state",
-        lateness=dt.timedelta(hours=12),
-    )
-    land(spark, f"{root}/landing", 1)
-    loader.run_available()
-    # the next run date's pages seal run date 1 (12 hours after its first page) ...
-    on_time = [(d, "acme", p, ts, json.dumps(b)) for f, d, p, ts, b in ARRIVALS if f == "f2" and d == day(2)]
-    write_file(spark, f"{root}/landing/pages", "f2-on-time", on_time, LISTING_PAGES)
-    loader.run_available()
-    assert wh.attempted_dates() == {day(1)}
-    # ... so its late page, arriving in a later micro-batch, was not part of its load
-    late_page = [(d, "acme", p, ts, json.dumps(b)) for f, d, p, ts, b in ARRIVALS if f == "f2" and d == day(1)]
-    write_file(spark, f"{root}/landing/pages", "f2-late", late_page, LISTING_PAGES)
+    pages = [(day(n), "acme", p, at(9, 2), "[]") for n, p in [(5, 3), (3, 1), (6, 1)]]
+    write_file(spark, f"{root}/landing/pages", "f4", pages, LISTING_PAGES)
+    write_file(spark, f"{root}/landing/payloads", "f4", [(day(5), "acme", "bolt", 9, at(9, 3), {"C": 1})], LANGUAGE_PAYLOADS)
+    write_file(spark, f"{root}/landing/manifest", "f4", [(day(n), "acme", 1, 0, "", at(9, 3)) for n in (3, 6)], PAGE_MANIFEST)
     loader.run_available()
-    late = [(r.run_date, r.page) for r in loader.late_after_load().collect()]
-    assert late == [(day(1), 2)]
+    assert wh.attempted_dates() == {day(1), day(2), day(5), day(6)}
+    late = {(r.kind, r.run_date, r.name, r.page) for r in loader.late_after_load().collect()}
+    assert late == {("page", day(5), "acme", 3), ("page", day(3), "acme", 1), ("payload", day(5), "acme/bolt", None)}
