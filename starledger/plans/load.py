@@ -93,7 +93,7 @@ def load_run_date(
 
     After a publish the twelve SQL views are registered again over the new
     tables when ``refresh_views`` is true, or, by default, when the session
-    already has them registered.
+    shows the views of this warehouse.
     """
     spark = wh.spark
     checkpoint_dir(spark)
@@ -155,7 +155,7 @@ def load_run_date(
         )
     )
     run.commit(published=True, summary=summary)
-    if refresh_views or (refresh_views is None and views_registered(spark)):
+    if refresh_views or (refresh_views is None and views_registered(spark, wh)):
         register_views(wh)
     return LoadResult(batch.run_date, run.run_id, True, summary)
 

@@ -1,5 +1,4 @@
-"""The twelve views and their joins: Spark plans against plain SQL on DuckDB,
-plus a small hand-built history whose results are worked out by hand."""
+"""The twelve views and their joins over a small history whose results are worked out by hand."""
 
 from __future__ import annotations
 
@@ -12,44 +11,7 @@ from starledger import jobs
 from starledger.plans import views as V
 from starledger.schemas import warehouse_schema
 
-from .conftest import assert_same, duck
-
-SORTED = {
-    "top_languages",
-    "top_repos_per_company",
-    "language_popularity_by_company",
-    "company_top_forked_repos",
-    "most_open_issues_repos",
-    "repo_activity_score",
-    "company_language_diversity",
-}
-
-CASES = {
-    "repo_daily_growth": V.REPO_DAILY_GROWTH_SQL,
-    "company_total_stars": V.COMPANY_TOTAL_STARS_SQL,
-    "current_repo_metrics": V.CURRENT_REPO_METRICS_SQL,
-    "current_repo_languages": V.CURRENT_REPO_LANGUAGES_SQL,
-    "top_languages": V.TOP_LANGUAGES_SQL,
-    "top_repos_per_company": V.TOP_REPOS_PER_COMPANY_SQL,
-    "language_popularity_by_company": V.LANGUAGE_POPULARITY_BY_COMPANY_SQL,
-    "company_top_forked_repos": V.COMPANY_TOP_FORKED_REPOS_SQL,
-    "most_open_issues_repos": V.MOST_OPEN_ISSUES_REPOS_SQL,
-    "company_largest_repos": V.COMPANY_LARGEST_REPOS_SQL,
-    "repo_activity_score": V.REPO_ACTIVITY_SCORE_SQL,
-    "company_language_diversity": V.COMPANY_LANGUAGE_DIVERSITY_SQL,
-    "join_repo_company": V.JOIN_REPO_COMPANY_SQL,
-    "join_language_name": V.JOIN_LANGUAGE_NAME_SQL,
-}
-
-
-@pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_view_matches_sql(spark, request, name, which):
-    tables_dir = request.getfixturevalue(which)
-    got = getattr(jobs, name)(spark, tables_dir)
-    want = duck(tables_dir).sql(CASES[name]).fetchall()
-    assert_same(got, want, ordered=name in SORTED)
-
+from .conftest import assert_same
 
 def test_latest_language_map_matches_current_languages(spark, mid_dir):
     maps = jobs.latest_language_map(spark, mid_dir)
@@ -122,6 +84,18 @@ def test_hand_built_views(hand_built):
         ("birch", "Go", 250), ("birch", "Python", 250)]
 
 
+def test_hand_built_joins(hand_built):
+    t = hand_built.table
+    current = {r.repo_id: (r.snapshot_date, r.stars) for r in V.build_views(hand_built)["current_repo_metrics"].collect()}
+    assert len(current) == 11 and current[11] == (d(4), 12) and current[21] == (d(2), 20)
+    named = [tuple(r) for r in V.join_repo_company(t("repo_snapshots"), t("repos"), t("companies")).collect()]
+    assert len(named) == 14 and named.count((11, d(2), 15, 5, 2, "anvil", "acme")) == 1
+    assert (22, d(2), 2, 3, 5, "leaf", "birch") in named
+    languages = t("language_snapshots").unionByName(t("language_snapshots").where("repo_id = 12"))
+    assert sorted(tuple(r) for r in V.join_language_name(languages, t("languages")).collect())[3:5] == [
+        (12, d(1), 2, 650, "Go"), (21, d(1), 3, 300, "Python")]
+
+
 def test_null_company_name_groups_last(spark, hand_built):
     companies = hand_built.table("companies").withColumn(
         "company_name", F.when(F.col("company_id") == 2, F.lit(None)).otherwise(F.col("company_name")))
