@@ -34,7 +34,7 @@ BLOCK = 1024
 PERCENTILE = 97
 #: Ids after which a segment ends with the document.
 SEGMENT_IDS = 1 << 18
-_SLOT_BITS = 21
+_SLOT_BITS = 22
 _POOL = 1 << 23
 
 
