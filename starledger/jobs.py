@@ -128,19 +128,19 @@ def latest_language_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- landed input and one run date's batch ------------------------------------------
 #
 # The per-run queries work on the next run date the warehouse has not loaded:
-# the earliest landed run date after the newest stored snapshot date.
+# the earliest landed run date after the newest cursor.
 
 
 def next_batch(spark: SparkSession, tables_dir: str) -> B.RunBatch:
     t = _t(spark, tables_dir)
-    newest = t.table("repo_snapshots").agg(F.max("snapshot_date")).first()[0]
+    newest = t.table("ingestion_state").agg(F.max(F.to_date("last_run"))).first()[0]
     pages = t.pages()
     pending = pages.select("run_date")
     if newest is not None:
         pending = pending.filter(F.col("run_date") > F.lit(newest))
     run_date = pending.agg(F.min("run_date")).first()[0]
     if run_date is None:
-        raise ValueError("no landed run date after the newest stored snapshot")
+        raise ValueError("no landed run date after the newest cursor")
     return B.RunBatch(t, pages, t.payloads(), t.accounts(), run_date)
 
 
@@ -308,38 +308,47 @@ def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _appended(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    wh, result = _load_next(spark, tables_dir)
-    return wh.run_rows(table, result.run_id)
+    """Appends the next run date's new rows to one table alone, and returns them."""
+    batch = next_batch(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    run = wh.begin("insert", batch.run_date)
+    run.append(table, getattr(batch, f"insert_{table}"))
+    run.commit()
+    return wh.run_rows(table, run.run_id)
 
 
 def insert_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the next run date; returns the companies that load appended."""
+    """Appends the next run date's companies that are not stored yet; returns them."""
     return _appended(spark, tables_dir, "companies")
 
 
 def insert_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the next run date; returns the repositories that load appended."""
+    """Appends the next run date's repositories that are not stored yet; returns them."""
     return _appended(spark, tables_dir, "repos")
 
 
 def insert_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the next run date; returns the languages (with new ids) it appended."""
+    """Appends the next run date's new language names with new ids; returns them."""
     return _appended(spark, tables_dir, "languages")
 
 
 def insert_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the next run date; returns the metric rows it appended."""
+    """Appends the next run date's full metric snapshot, stored keys left out; returns the new rows."""
     return _appended(spark, tables_dir, "repo_snapshots")
 
 
 def insert_language_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the next run date; returns the language rows it appended."""
+    """Appends the next run date's full language snapshot, stored keys left out; returns the new rows."""
     return _appended(spark, tables_dir, "language_snapshots")
 
 
 def upsert_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the next run date; returns the ingestion state it published."""
-    wh, _ = _load_next(spark, tables_dir)
+    """Moves every requested account's cursor to the next run date; returns all cursors."""
+    batch = next_batch(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    run = wh.begin("cursors", batch.run_date)
+    run.replace("ingestion_state", batch.new_cursors)
+    run.commit()
     return wh.table("ingestion_state")
 
 
@@ -349,6 +358,14 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.summary_frame(wh).drop("published")
 
 
+def load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays every landed run date; returns each run's outcome, warnings, start and duration."""
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    L.replay(wh, t.pages(), t.payloads(), t.accounts())
+    return L.monitor_frame(wh)
+
+
 def replay_landed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads every landed run date in order; returns the resulting metric history."""
     t = _t(spark, tables_dir)
@@ -358,9 +375,10 @@ def replay_landed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_current_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replays every landed run date; returns the kept current-metrics table."""
+    """Stores the current metrics of the history, then replays every landed run date; returns the stored table."""
     t = _t(spark, tables_dir)
     wh = seeded_warehouse(spark, tables_dir)
+    L.keep_current_tables(wh)
     L.replay(wh, t.pages(), t.payloads(), t.accounts())
     return wh.table("current_repo_metrics")
 
@@ -468,10 +486,9 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def integrity_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gate of every landed run date after the stored history, in replay order."""
+    """The gate of every landed run date, each with the cursors that the earlier ones left."""
     t = _t(spark, tables_dir)
-    wh = seeded_warehouse(spark, tables_dir)
-    dates = L.pending_run_dates(wh, t.pages())
+    dates = [r.run_date for r in t.pages().select("run_date").distinct().collect()]
     return Q.integrity_gates(t, t.pages(), t.payloads(), t.accounts(), dates)
 
 
@@ -522,10 +539,10 @@ def late_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Creates absent tables of a warehouse seeded by ``tables_dir`` and lists the declared columns."""
+    """Creates absent tables of a warehouse seeded by ``tables_dir`` and lists the columns of all."""
     wh = seeded_warehouse(spark, tables_dir)
     M.bootstrap(wh)
-    return M.declared_columns(spark)
+    return M.stored_columns(wh)
 
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:

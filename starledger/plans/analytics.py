@@ -187,12 +187,12 @@ def language_first_seen(language_snapshots: DataFrame, languages: DataFrame) ->
 
     Current rows keep dropped languages, so the repositories using a language
     now are all that ever recorded it.  The per-language first date (one row
-    per language) is broadcast back to the per-pair first dates.
+    per language) is joined back to the per-pair first dates.
     """
     pairs = language_snapshots.groupBy("language_id", "repo_id").agg(F.min("snapshot_date").alias("pair_first"))
     first = pairs.groupBy("language_id").agg(F.min("pair_first").alias("first_date"))
     counted = (
-        pairs.join(F.broadcast(first), "language_id")
+        pairs.join(first, "language_id")
         .groupBy("language_id", "first_date")
         .agg(
             F.count_if(F.col("pair_first") == F.col("first_date")).cast("bigint").alias("repos_first_day"),
@@ -358,21 +358,20 @@ def language_bytes_growth(
 ) -> DataFrame:
     """Per language, total bytes at the start and end of a month and the change.
 
-    For every (repository, language) pair: bytes at its latest snapshot on or
-    before ``month_start`` and at its latest snapshot after it up to
-    ``month_end`` (one conditional ``max_by`` aggregate per pair).  Per
-    language the sums of each, the growth, and how many repositories had the
-    language at each end.  A pair seen only at one end counts only there.
+    For every (repository, language) pair: bytes at its latest snapshot up to
+    ``month_start`` and up to ``month_end`` (one ``max_by`` aggregate per pair).
+    Per language the sums of each, the growth, and how many repositories had
+    the language at each end.  A pair first seen during the month counts only
+    at its end; one without rows during the month keeps its bytes.
     """
     d = F.col("snapshot_date")
     before = d <= F.lit(month_start)
-    during = (d > F.lit(month_start)) & (d <= F.lit(month_end))
     pairs = (
         language_snapshots.filter(d <= F.lit(month_end))
         .groupBy("language_id", "repo_id")
         .agg(
             F.max_by(F.when(before, F.col("bytes")), F.when(before, d)).alias("start_bytes"),
-            F.max_by(F.when(during, F.col("bytes")), F.when(during, d)).alias("end_bytes"),
+            F.max_by("bytes", d).alias("end_bytes"),
         )
     )
     per_language = pairs.groupBy("language_id").agg(
@@ -398,7 +397,7 @@ s AS (SELECT DISTINCT * FROM language_snapshots),
 st AS (SELECT DISTINCT ON (language_id, repo_id) language_id, repo_id, bytes FROM s, m
        WHERE snapshot_date <= m.ms ORDER BY language_id, repo_id, snapshot_date DESC),
 en AS (SELECT DISTINCT ON (language_id, repo_id) language_id, repo_id, bytes FROM s, m
-       WHERE snapshot_date > m.ms AND snapshot_date <= m.me ORDER BY language_id, repo_id, snapshot_date DESC),
+       WHERE snapshot_date <= m.me ORDER BY language_id, repo_id, snapshot_date DESC),
 per AS (
   SELECT language_id, CAST(SUM(start_bytes) AS BIGINT) AS bytes_start, CAST(SUM(end_bytes) AS BIGINT) AS bytes_end,
          CAST(COUNT(start_bytes) AS BIGINT) AS repos_start, CAST(COUNT(end_bytes) AS BIGINT) AS repos_end

@@ -212,7 +212,7 @@ class RunBatch:
     @cached_property
     def resolve_language_ids(self) -> DataFrame:
         known = self.stored.table("languages").select("language_id", "language_name").unionByName(self.insert_languages)
-        return self.explode_languages.join(F.broadcast(known), "language_name").select(
+        return self.explode_languages.join(known, "language_name").select(
             "repo_id", "snapshot_date", "language_id", "bytes"
         )
 
@@ -304,8 +304,8 @@ class RunBatch:
 
     @cached_property
     def next_current_metrics(self) -> DataFrame:
-        """Latest metrics per repository after the run: the run date's rows replace older ones."""
-        return upsert(self.current_metrics, self.metric_snapshot, ["repo_id"])
+        """Latest metrics per repository after the run: the run date's rows, as every repository gets one."""
+        return self.metric_snapshot
 
     @cached_property
     def next_current_languages(self) -> DataFrame:
@@ -332,6 +332,22 @@ class RunBatch:
         with_records = repo_listing_scan(self.pages).select("run_date", "account").distinct()
         return self.pages.select("run_date", "account").distinct().join(with_records, ["run_date", "account"], "left_anti")
 
+    @cached_property
+    def warnings(self) -> DataFrame:
+        """What a load reports without stopping for it, one row each: accounts without
+        records, rejected records, repositories without languages, a tiny snapshot."""
+        rejected = self.records.filter(F.col("reject_reason").isNotNull())
+        found = [
+            self.empty_accounts.select(F.lit("empty_account").alias("kind"), "account"),
+            rejected.select(F.lit("rejected_record").alias("kind"), "account", "page", "pos"),
+            self.missing_languages.select(F.lit("missing_languages").alias("kind"), "repo_id"),
+            self.low_volume().filter("is_low").select(F.lit("low_volume").alias("kind")),
+        ]
+        out = found[0]
+        for rows in found[1:]:
+            out = out.unionByName(rows, allowMissingColumns=True)
+        return out.select(F.lit(self.run_date).alias("run_date"), "kind", "account", "page", "pos", "repo_id")
+
     @cached_property
     def null_required(self) -> DataFrame:
         """Batch records that would write a repository without a name or full name."""

@@ -10,7 +10,7 @@ For run date D the load
    rows and a lost executor recomputes from saved data, not the history;
 3. appends new companies, repositories, languages and both fact tables
    (skipping stored keys), replaces the cursors and the two kept current-state
-   tables, and appends the quarantine;
+   tables, and appends the quarantine and the warnings;
 4. commits: one row in ``runs`` makes all of it visible at once.
 
 Repeating a published date adds nothing and changes no table.  Carry-forward
@@ -30,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from ..sources.warehouse import Warehouse
-from .batch import RunBatch
-from .views import register_views, views_registered
+from ..sources.warehouse import Run, Warehouse
+from .batch import LOW_VOLUME_ROWS, RunBatch
+from .views import current_repo_languages, current_repo_metrics, register_views, views_registered
 
 
 @dataclass
@@ -41,6 +41,7 @@ class LoadResult:
     run_id: int
     published: bool
     summary: dict
+    seconds: float
 
 
 def make_batch(wh: Warehouse, pages: DataFrame, payloads: DataFrame, accounts: DataFrame, run_date) -> RunBatch:
@@ -60,6 +61,13 @@ def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {name: int(found.get(name, 0)) for name in frames}
 
 
+def warnings_by_kind(run: Run) -> dict[str, DataFrame]:
+    """The warnings that a run has written, under the names of their counts in its summary."""
+    kinds = {"empty_accounts": "empty_account", "rejected_records": "rejected_record", "missing_languages": "missing_languages"}
+    rows = run.rows("warnings")
+    return {name: rows.filter(F.col("kind") == kind) for name, kind in kinds.items()}
+
+
 def concurrently(steps, parallel: bool = True) -> list:
     """Runs independent steps as concurrent Spark jobs (or in order); returns their
     results in order and re-raises the first failure after all have finished."""
@@ -98,6 +106,7 @@ def load_run_date(
     spark = wh.spark
     checkpoint_dir(spark)
     batch = make_batch(wh, pages, payloads, accounts, run_date)
+    run = wh.begin("load", batch.run_date, on_written)
     if not wh.has_table("current_repo_metrics"):
         concurrently([lambda: batch.freeze("current_metrics"), lambda: batch.freeze("current_languages")], parallel)
     newest = batch.current_metrics.agg(F.max("snapshot_date")).first()[0]
@@ -105,18 +114,21 @@ def load_run_date(
         raise ValueError(f"run date {batch.run_date} is earlier than the newest stored date {newest}")
 
     batch.freeze("changed")
-    # Independent once the batch is frozen: the gate, the new language ids and
-    # the full metric snapshot.  New ids are computed even if the gate fails;
+    def freeze_languages() -> None:
+        batch.freeze("explode_languages")
+        batch.freeze("insert_languages")
+
+    # Independent once the batch is frozen: the gate, the language rows with new
+    # ids and the full metric snapshot.  New ids are computed even if the gate fails;
     # they are then neither counted nor written.
     gate, _, _ = concurrently(
         [
             lambda: batch.gate().first(),
-            lambda: batch.freeze("insert_languages"),
+            freeze_languages,
             lambda: batch.freeze("hybrid_repo_snapshot"),
         ],
         parallel,
     )
-    run = wh.begin("load", batch.run_date, on_written)
     batch.freeze("hybrid_language_snapshot")
     counted = {
         "accounts": batch.accounts,
@@ -131,8 +143,10 @@ def load_run_date(
     if not gate.passed:
         summary.update(new_languages=0, metric_rows_added=0, language_rows_added=0)
         run.append("quarantine", batch.quarantine)
+        run.append("warnings", batch.warnings)
+        summary.update(count_rows(warnings_by_kind(run)))
         run.commit(published=False, summary=summary)
-        return LoadResult(batch.run_date, run.run_id, False, summary)
+        return LoadResult(batch.run_date, run.run_id, False, summary, run.seconds())
 
     # The table writes are independent once their inputs are frozen, so they
     # run as concurrent Spark jobs; the run still commits only after all of them.
@@ -145,6 +159,7 @@ def load_run_date(
         (run.replace, "current_repo_metrics", batch.next_current_metrics),
         (run.replace, "current_repo_languages", batch.next_current_languages),
         (run.append, "quarantine", batch.quarantine),
+        (run.append, "warnings", batch.warnings),
     ]
     if summary["new_languages"]:
         writes.insert(2, (run.append, "languages", batch.insert_languages))
@@ -152,12 +167,22 @@ def load_run_date(
     summary.update(
         count_rows(
             {"metric_rows_added": run.rows("repo_snapshots"), "language_rows_added": run.rows("language_snapshots")}
+            | warnings_by_kind(run)
         )
     )
     run.commit(published=True, summary=summary)
     if refresh_views or (refresh_views is None and views_registered(spark, wh)):
         register_views(wh)
-    return LoadResult(batch.run_date, run.run_id, True, summary)
+    return LoadResult(batch.run_date, run.run_id, True, summary, run.seconds())
+
+
+def keep_current_tables(wh: Warehouse) -> None:
+    """Publishes the kept current-state tables from the history, unless the warehouse has them."""
+    if not wh.has_table("current_repo_metrics"):
+        run = wh.begin("derive")
+        run.replace("current_repo_metrics", current_repo_metrics(wh.table("repo_snapshots")))
+        run.replace("current_repo_languages", current_repo_languages(wh.table("language_snapshots")))
+        run.commit()
 
 
 def pending_run_dates(wh: Warehouse, pages: DataFrame) -> list[dt.date]:
@@ -194,3 +219,19 @@ def summary_frame(wh: Warehouse) -> DataFrame:
         *[F.col(c) for c in ["accounts", "changed_repos", "metric_rows", "language_rows", "languages_seen",
                               "new_languages", "metric_rows_added", "language_rows_added"]],
     )
+
+
+def monitor_frame(wh: Warehouse) -> DataFrame:
+    """One row per attempted load: outcome, number of warnings of each kind, start and duration."""
+    runs = wh.runs_frame().filter(F.col("kind") == "load")
+    return runs.select(
+        "run_date",
+        "published",
+        "empty_accounts",
+        "rejected_records",
+        "missing_languages",
+        "metric_rows",
+        (F.col("metric_rows") < LOW_VOLUME_ROWS).alias("low_volume"),
+        "started_at",
+        (F.col("committed_at").cast("double") - F.col("started_at").cast("double")).alias("duration_seconds"),
+    )

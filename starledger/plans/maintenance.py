@@ -22,14 +22,14 @@ from .views import VIEW_NAMES
 from .views import register_views as views_register
 
 
-def declared_columns(spark: SparkSession) -> DataFrame:
-    """One row per declared column of the six warehouse tables, in declared order."""
-    rows = [
-        (table, name, dtype.simpleString(), nullable, i + 1)
-        for table, cols in WAREHOUSE_COLUMNS.items()
-        for i, (name, dtype, nullable) in enumerate(cols)
-    ]
-    return spark.createDataFrame(
+def stored_columns(wh: Warehouse) -> DataFrame:
+    """One row per column of the six warehouse tables as they read now, and whether it may be NULL."""
+    rows = []
+    for table in WAREHOUSE_TABLES:
+        may_be_null = {name: nullable for name, _, nullable in WAREHOUSE_COLUMNS[table]}
+        for i, (name, dtype) in enumerate(wh.table(table).dtypes):
+            rows.append((table, name, dtype, may_be_null[name], i + 1))
+    return wh.spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string, nullable boolean, position int"
     )
 

@@ -46,7 +46,6 @@ def parse_listing_records(pages: DataFrame) -> DataFrame:
         "run_date",
         "account",
         "page",
-        F.xxhash64("body").alias("body_hash"),
         F.posexplode(F.from_json("body", T.ArrayType(REPO_RECORD))).alias("pos", "r"),
     )
     return exploded.select(
@@ -54,7 +53,6 @@ def parse_listing_records(pages: DataFrame) -> DataFrame:
         "account",
         "page",
         F.col("pos").cast("int").alias("pos"),
-        "body_hash",
         F.col("r.id").alias("id"),
         F.col("r.owner.id").alias("owner_id"),
         F.col("r.owner.login").alias("owner_login"),
@@ -65,12 +63,11 @@ def parse_listing_records(pages: DataFrame) -> DataFrame:
 def repo_listing_scan(pages: DataFrame) -> DataFrame:
     """Every landed record once, keyed by (run_date, account, page, pos).
 
-    A page that landed twice gives its records once: copies are recognised by
-    their key and a 64-bit hash of the body, so only projected records move in
-    the shuffle.  A page repeating another page's body keeps its own rows.
+    A page that landed twice gives its records once: its copies are identical,
+    so a hash aggregate over the projected records removes them without a sort.
+    A page repeating another page's body keeps its own rows.
     """
-    records = parse_listing_records(pages)
-    return records.dropDuplicates(RECORD_KEY + ["body_hash"]).select(*RECORD_KEY, *RECORD_COLUMNS)
+    return parse_listing_records(pages).select(*RECORD_KEY, *RECORD_COLUMNS).distinct()
 
 
 def latest_payloads(payloads: DataFrame) -> DataFrame:

@@ -53,8 +53,21 @@ EXTRA_TABLES: dict[str, T.StructType] = {
             T.StructField("reason", T.StringType()),
         ]
     ),
+    "warnings": T.StructType(
+        [
+            T.StructField("run_date", T.DateType()),
+            T.StructField("kind", T.StringType()),
+            T.StructField("account", T.StringType()),
+            T.StructField("page", T.IntegerType()),
+            T.StructField("pos", T.IntegerType()),
+            T.StructField("repo_id", T.LongType()),
+        ]
+    ),
 }
 
+# Tables whose rows are kept even for runs that failed their checks.
+KEPT_ON_FAILURE = ("quarantine", "warnings")
+
 SUMMARY_FIELDS = [
     "accounts",
     "changed_repos",
@@ -64,6 +77,9 @@ SUMMARY_FIELDS = [
     "new_languages",
     "metric_rows_added",
     "language_rows_added",
+    "empty_accounts",
+    "rejected_records",
+    "missing_languages",
 ]
 
 RUNS_SCHEMA = T.StructType(
@@ -123,8 +139,7 @@ class Warehouse:
         return {r.run_date for r in self.runs() if r.kind == "load"}
 
     def _visible(self, table: str) -> tuple[bool, list[int]]:
-        # Quarantined input is kept even for runs that failed their checks.
-        published = [r for r in self.runs() if r.published or table == "quarantine"]
+        published = [r for r in self.runs() if r.published or table in KEPT_ON_FAILURE]
         start, use_seed = 0, True
         for r in published:
             if table in (r.replaced or []):
@@ -188,6 +203,10 @@ class Run:
         self.replaced: list[str] = []
         self.started_at = dt.datetime.now(dt.timezone.utc)
 
+    def seconds(self) -> float:
+        """Time since the run began."""
+        return (dt.datetime.now(dt.timezone.utc) - self.started_at).total_seconds()
+
     def _write(self, table: str, df: DataFrame) -> None:
         cols = table_schema(table).fieldNames()
         out = df.select(*cols).withColumn("run_id", F.lit(self.run_id).cast("bigint"))

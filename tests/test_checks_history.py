@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger import jobs
+from starledger.plans import batch as B
 from starledger.plans import history as H
 from starledger.plans import maintenance as M
 from starledger.plans import quality as Q
@@ -56,6 +57,35 @@ def test_integrity_gate_fails_only_the_malformed_date(spark, mid_dir):
     assert all(g.passed for d, g in gates.items() if d != "2027-01-04")
 
 
+def test_bootstrap_creates_absent_tables_once_and_keeps_rows(spark, small_dir, tmp_path):
+    from starledger.schemas import WAREHOUSE_TABLES
+    from starledger.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "empty"))
+    assert sorted(M.bootstrap(wh)) == sorted(WAREHOUSE_TABLES)
+    assert all(wh.has_table(t) and wh.table(t).isEmpty() for t in WAREHOUSE_TABLES)
+    assert M.bootstrap(wh) == []
+    assert_same(M.stored_columns(wh), duck(small_dir).sql(M.WAREHOUSE_BOOTSTRAP_SQL).fetchall())
+    seeded = jobs.seeded_warehouse(spark, small_dir)
+    before = M.fingerprint(seeded)
+    assert M.bootstrap(seeded) == [] and M.fingerprint(seeded) == before
+
+
+def test_load_monitor_reports_every_landed_date(spark, small_dir):
+    pages = duck(small_dir)
+    runs = {r.run_date: r for r in jobs.load_monitor(spark, small_dir).collect()}
+    assert {d for (d,) in pages.sql("SELECT DISTINCT run_date FROM listing_pages").fetchall()} == set(runs)
+    empty = dict(pages.sql(f"SELECT run_date, COUNT(*) FROM ({B.CHECK_EMPTY_ACCOUNTS_SQL}) GROUP BY 1").fetchall())
+    rejected = dict(pages.sql(
+        f"SELECT run_date, COUNT(*) FROM ({B.VALIDATE_REPO_RECORDS_SQL}) WHERE reject_reason IS NOT NULL GROUP BY 1"
+    ).fetchall())
+    gates = {r.run_date: r.passed for r in jobs.integrity_gate(spark, small_dir).collect()}
+    for day, run in runs.items():
+        assert run.published == gates[day]
+        assert (run.empty_accounts, run.rejected_records) == (empty.get(day, 0), rejected.get(day, 0))
+        assert run.duration_seconds > 0 and not run.low_volume
+
+
 def test_rerun_after_failure_equals_one_clean_run(spark, small_dir):
     clean = jobs.daily_load(spark, small_dir)
     rerun = jobs.rerun_after_failure(spark, small_dir)

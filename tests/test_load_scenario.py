@@ -155,6 +155,28 @@ def test_cursors_move_for_requested_names_only(scenario):
         ("acme", dt.datetime(2024, 1, 6)), ("birch", dt.datetime(2024, 1, 4))]
 
 
+def test_warnings_are_stored_and_counted(scenario):
+    s, results, _ = scenario
+    assert [(r.summary["empty_accounts"], r.summary["rejected_records"], r.summary["missing_languages"])
+            for r in results] == [(0, 4, 0), (0, 0, 0), (0, 0, 0), (0, 0, 0), (0, 0, 0), (0, 0, 1)]
+    stored = s.wh.table("warnings").filter("kind = 'missing_languages'").select("run_date", "repo_id").distinct()
+    assert [tuple(r) for r in stored.collect()] == [(d(6), 13)]
+    assert s.wh.table("warnings").filter("kind = 'low_volume'").count() >= len(results)
+    assert all(r.seconds > 0 for r in results)
+
+
+def test_a_failed_gate_changes_no_table_and_later_dates_load(spark, tmp_path):
+    s = Scenario(spark, str(tmp_path / "warehouse"))
+    s.run(d(1), ["acme"], {"acme": [record(11, "anvil", "acme", 10, 4, 1, d(1))]}, {("acme", "anvil"): {"C": 1}})
+    before = fingerprint(s.wh)
+    # a record without a name, made up to fail the gate
+    nameless = {**record(12, "bolt", "acme", 1, 1, 1, d(2)), "name": None}
+    assert not s.run(d(2), ["acme"], {"acme": [nameless]}, {}).published
+    assert fingerprint(s.wh) == before
+    assert s.run(d(3), ["acme"], {"acme": [record(12, "bolt", "acme", 1, 1, 1, d(3))]}, {}).published
+    assert [r[0] for r in s.rows("repo_snapshots", d(3))] == [11, 12]
+
+
 def test_rejects_are_quarantined(scenario):
     s, _, _ = scenario
     reasons = sorted(r[4] for r in s.rows("quarantine"))

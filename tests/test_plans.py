@@ -43,3 +43,9 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     for line in snapshot_scans:
         assert "ReadSchema: struct<repo_id:bigint,snapshot_date:date,stars:bigint>" in line
         assert "LessThanOrEqual(snapshot_date" in line
+
+
+def test_dimension_and_cursor_writes_do_not_read_the_facts(spark, small_dir):
+    batch = jobs.next_batch(spark, small_dir)
+    for frame in [batch.insert_companies, batch.insert_repos, batch.new_cursors]:
+        assert not any("snapshots.parquet" in f for f in frame.inputFiles())
