@@ -16,8 +16,10 @@ then values u4.  All numbers are little-endian.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +114,7 @@ def unpack_ids(value: bytes) -> np.ndarray:
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -128,8 +131,8 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     odd = np.append(0, np.cumsum(~plain))
     whole = odd[ends] > odd[starts]
     edges = np.zeros(len(data) + 1, np.int8)
-    np.add.at(edges, starts[whole], 1)
-    np.add.at(edges, ends[whole], -1)
+    edges[starts[whole]] += 1
+    edges[ends[whole]] -= 1
     kept = np.cumsum(edges[:-1]) > 0
     inside = np.zeros(len(data) + 1, np.int8)
     inside[starts] += 1
@@ -152,18 +155,30 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.model, self.spelling = self.tokenizer.model, {ord(c): self._spelled(c) for c in map(chr, range(256)) if _LETTERS.fullmatch(c)}
         self.hashes = np.zeros(1 << _SLOT_BITS, np.uint64)
         self.starts, self.sizes = np.zeros(1 << _SLOT_BITS, np.int32), np.zeros(1 << _SLOT_BITS, np.int32)
         self.pool, self.used = np.zeros(_POOL, np.uint32), 1
         self.pool[0] = end_id
 
+    def _spelled(self, letter: str) -> str:
+        """How the model gets to see a letter: folded, and a character for each of its bytes."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        folded = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(folded)) if splitter else folded
+
     def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [], []
-        for i in range(0, len(pieces), 200):
-            own = self.tokenizer.encode(pieces[i : i + 200], is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(own.ids, np.uint32))
-            sizes.append(np.bincount(np.array(own.word_ids, np.int64), minlength=len(pieces[i : i + 200])))
-        return np.concatenate(ids), np.concatenate(sizes)
+        """(ids of all pieces, number of ids of each): runs of letters go straight to the model, other pieces through every step."""
+        found = [None if _LETTERS.fullmatch(p) is None else [t.id for t in self.model.tokenize(p.translate(self.spelling))] for p in pieces]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i in range(0, len(others), 200):
+            batch = others[i : i + 200]
+            own = self.tokenizer.encode([pieces[j] for j in batch], is_pretokenized=True, add_special_tokens=False)
+            own_ids, ends = own.ids, np.searchsorted(own.word_ids, np.arange(len(batch)), side="right").tolist()
+            for j, a, b in zip(batch, [0, *ends], ends):
+                found[j] = own_ids[a:b]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each followed by the end id; number of ids of each text)."""
