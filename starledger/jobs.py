@@ -437,6 +437,17 @@ def weekly_company_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.weekly_company_growth(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
+def company_activity_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies ranked per week by how much the activity score of their repositories grew."""
+    t = _t(spark, tables_dir)
+    return A.company_activity_leaders(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
+
+
+def star_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every repository's stars a week after the newest stored run date."""
+    return A.star_forecast(_t(spark, tables_dir).table("repo_snapshots"))
+
+
 def primary_language_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories whose stored language differs from their largest current one."""
     t = _t(spark, tables_dir)
@@ -581,6 +592,21 @@ def partition_fact_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.partition_fact_tables(seeded_warehouse(spark, tables_dir))
 
 
+def refresh_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brings companies and repositories up to their newest landed names, owners and metadata."""
+    return M.refresh_dimensions(seeded_warehouse(spark, tables_dir), _t(spark, tables_dir).pages())
+
+
+def backfill_missed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fills the days without a run in both fact tables; returns the metric rows added."""
+    return M.backfill_missed_dates(seeded_warehouse(spark, tables_dir))
+
+
+def remove_account(spark: SparkSession, tables_dir: str, company_id: int = 19999001) -> DataFrame:
+    """Deletes everything stored about one company; returns the rows removed and kept per table."""
+    return M.remove_account(seeded_warehouse(spark, tables_dir), company_id)
+
+
 def rerun_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interrupts the next run date's load between table writes, checks readers saw
     nothing of it, reruns it, and returns that date's metric rows."""

@@ -154,6 +154,84 @@ def repo_rank_history(snapshots: DataFrame, repos: DataFrame, companies: DataFra
     return ranked.select("snapshot_date", "company_name", "repo_id", "stars", "rank")
 
 
+def company_activity_leaders(snapshots: DataFrame, repos: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per Monday-started week, companies ranked by how much the activity score of their repositories grew.
+
+    The score of a repository is its stars, forks and open issues at its latest
+    snapshot up to the week's end.  Each repository gives only what its score
+    changed by in a week, so a company's score is a running sum of changes and
+    no repository is repeated for the weeks without a snapshot of it.
+    """
+    week = F.date_trunc("week", F.col("snapshot_date")).cast("date").alias("week_start")
+    points = F.col("stars") + F.col("forks") + F.col("open_issues").cast("bigint")
+    ends = snapshots.groupBy("repo_id", week).agg(F.max_by(points, "snapshot_date").alias("score"))
+    earlier = F.lag("score", 1, 0).over(Window.partitionBy("repo_id").orderBy("week_start"))
+    changes = (
+        ends.withColumn("growth", F.col("score") - earlier)
+        .join(repo_dimension(repos, companies), "repo_id")
+        .groupBy("company_name", "week_start")
+        .agg(F.sum("growth").alias("growth"))
+    )
+    weeks = snapshots.select(week).distinct()
+    span = weeks.agg(F.max("week_start").alias("newest"))
+    later = (
+        changes.groupBy("company_name")
+        .agg(F.min("week_start").alias("week_start"))
+        .join(F.broadcast(span))  # one row
+        .select("company_name", F.explode(F.expr("sequence(week_start, newest, interval 7 days)")).alias("week_start"))
+        .join(weeks, "week_start", "left_semi")
+        .withColumn("growth", F.lit(0).cast("bigint"))
+    )
+    filled = changes.unionByName(later).groupBy("company_name", "week_start").agg(F.sum("growth").alias("growth"))
+    per_company = Window.partitionBy("company_name").orderBy("week_start")
+    scored = filled.select(
+        "week_start",
+        "company_name",
+        F.sum("growth").over(per_company).alias("score"),
+        "growth",
+        F.row_number().over(per_company).alias("nth"),
+    ).filter("nth > 1")
+    ranked = rank_within_groups(scored, ["week_start"], [F.desc("growth"), F.asc_nulls_last("company_name")])
+    return ranked.select("week_start", "rank", "company_name", "score", "growth")
+
+
+COMPANY_ACTIVITY_LEADERS_SQL = """
+WITH weeks AS (SELECT DISTINCT CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start FROM repo_snapshots),
+ends AS (SELECT week_start, week_start + 6 AS day FROM weeks UNION SELECT week_start, week_start - 1 FROM weeks),
+points AS (
+  SELECT e.week_start, e.day, s.repo_id, arg_max(s.stars + s.forks + s.open_issues, s.snapshot_date) AS score
+  FROM ends e JOIN repo_snapshots s ON s.snapshot_date <= e.day GROUP BY ALL),
+totals AS (
+  SELECT p.week_start, c.company_name,
+    sum(score) FILTER (p.day > p.week_start) AS score, sum(score) FILTER (p.day < p.week_start) AS before
+  FROM points p JOIN repos r ON r.id = p.repo_id JOIN companies c USING (company_id) GROUP BY ALL)
+SELECT week_start, row_number() OVER (PARTITION BY week_start ORDER BY score - before DESC, company_name NULLS LAST),
+  company_name, score, score - before
+FROM totals WHERE before IS NOT NULL
+"""
+
+
+def star_forecast(snapshots: DataFrame, days_ahead: int = 7) -> DataFrame:
+    """Each repository's stars ``days_ahead`` days after the newest stored date, at least 0.
+
+    The average daily change over its history is carried on from its latest
+    stars.  A repository with a single snapshot keeps its stars.
+    """
+    newest = snapshots.agg(F.max("snapshot_date").alias("newest"))
+    ends = snapshots.groupBy("repo_id").agg(
+        F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"),
+        F.min_by("stars", "snapshot_date").alias("first_stars"),
+        F.max_by("stars", "snapshot_date").alias("stars"),
+    )
+    days = F.greatest(F.datediff("last_date", "first_date"), F.lit(1))
+    ahead = F.datediff("newest", "last_date") + days_ahead
+    predicted = F.col("stars") + (F.col("stars") - F.col("first_stars")) / days * ahead
+    return ends.join(F.broadcast(newest)).select(  # one row
+        "repo_id", F.greatest(predicted.cast("double"), F.lit(0.0)).alias("predicted_stars")
+    )
+
+
 def weekly_company_growth(snapshots: DataFrame, repos: DataFrame, companies: DataFrame) -> DataFrame:
     """Star growth per company name within each Monday-started week, from the daily totals."""
     daily = company_total_stars(snapshots, repos, companies).withColumn(

@@ -10,13 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import iso_to_ntz
+from ..operators.keys import upsert
+from ..operators.latest import last_values
 from ..schemas import FACT_TABLES, WAREHOUSE_COLUMNS, WAREHOUSE_TABLES, warehouse_schema
+from ..sources.landed import ARRIVAL_ORDER, repo_listing_scan
 from ..sources.tables import path_exists
 from ..sources.warehouse import Warehouse
+from .batch import validate_records
 from .load import LoadResult, load_run_date
 from .views import VIEW_NAMES
 from .views import register_views as views_register
@@ -86,6 +91,94 @@ def partition_fact_tables(wh: Warehouse) -> DataFrame:
     )
 
 
+def refresh_dimensions(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """Brings companies and repositories up to their newest landed records in one published run.
+
+    Records without a name or full name do not count, and an owner keeps its
+    name where no newer login landed.  Returns the repositories afterwards,
+    with the names of their companies.
+    """
+    order = ["run_date", *ARRIVAL_ORDER]
+    records = validate_records(repo_listing_scan(pages)).filter(
+        "reject_reason IS NULL AND name IS NOT NULL AND full_name IS NOT NULL"
+    )
+    fields = ["name", "full_name", "language", "created_at", "updated_at"]
+    repos = last_values(records, ["id"], order, ["owner_id", *fields]).withColumnRenamed("owner_id", "company_id")
+    repos = repos.withColumns({c: iso_to_ntz(F.col(c)) for c in ["created_at", "updated_at"]})
+    owners = last_values(records.filter("owner_login IS NOT NULL"), ["owner_id"], order, ["owner_login"])
+    companies = owners.select(F.col("owner_id").alias("company_id"), F.col("owner_login").alias("company_name"))
+    run = wh.begin("refresh")
+    run.replace("repos", upsert(wh.table("repos"), repos, ["id"]))
+    run.replace("companies", upsert(wh.table("companies"), companies, ["company_id"]))
+    run.commit()
+    return wh.table("repos").join(wh.table("companies"), "company_id", "left").select(
+        "id", "company_id", "company_name", *fields
+    )
+
+
+def backfill_missed_dates(wh: Warehouse) -> DataFrame:
+    """Adds the days without a snapshot between each repository's first and last one, in one published run.
+
+    A new metric row repeats the nearest earlier values; a new language row the
+    latest earlier bytes of each language the repository had.  Returns the
+    metric rows added and how many language rows each brought.
+    """
+    def until_next(rows: DataFrame, keys: list[str]) -> DataFrame:
+        following = F.lead("snapshot_date").over(Window.partitionBy(*keys).orderBy("snapshot_date"))
+        return rows.distinct().withColumn("next_date", following)
+
+    run = wh.begin("backfill")
+    gaps = until_next(wh.table("repo_snapshots"), ["repo_id"]).filter("next_date > date_add(snapshot_date, 1)")
+    days = F.expr("explode(sequence(date_add(snapshot_date, 1), date_sub(next_date, 1)))")
+    run.append("repo_snapshots", gaps.select("repo_id", "stars", "forks", "open_issues", days.alias("snapshot_date")))
+    added = run.rows("repo_snapshots")
+
+    # Bytes followed by the next day's have no day to fill, which leaves few rows to join.
+    open_days = until_next(wh.table("language_snapshots"), ["repo_id", "language_id"]).filter(
+        "next_date IS NULL OR next_date > date_add(snapshot_date, 1)"
+    )
+    between = (F.col("a.snapshot_date") > F.col("l.snapshot_date")) & (
+        F.col("l.next_date").isNull() | (F.col("a.snapshot_date") < F.col("l.next_date"))
+    )
+    filled = added.alias("a").join(open_days.alias("l"), (F.col("a.repo_id") == F.col("l.repo_id")) & between)
+    run.append("language_snapshots", filled.select("a.repo_id", "a.snapshot_date", "l.language_id", "l.bytes"))
+    per_day = run.rows("language_snapshots").groupBy("repo_id", "snapshot_date").agg(F.count(F.lit(1)).alias("n"))
+    run.commit()
+    return added.join(per_day, ["repo_id", "snapshot_date"], "left").select(
+        *added.columns, F.coalesce("n", F.lit(0)).cast("bigint").alias("language_rows")
+    )
+
+
+def remove_account(wh: Warehouse, company_id: int) -> DataFrame:
+    """Deletes one company, its repositories, their facts and its cursors in one published run.
+
+    Cursors belong to it when their account name equals the company's, case
+    ignored.  Returns the rows removed from and kept in each warehouse table.
+    """
+    own = F.col("company_id").eqNullSafe(F.lit(company_id))
+    gone = wh.table("repos").filter(own).select(F.col("id").alias("repo_id"))
+    names = wh.table("companies").filter(own).select(F.lower("company_name").alias("name"))
+    state = wh.table("ingestion_state")
+    left = {
+        "companies": wh.table("companies").filter(~own),
+        "repos": wh.table("repos").filter(~own),
+        "ingestion_state": state.join(names, F.lower(state.source) == names.name, "left_anti"),
+    }
+    # The kept current tables feed the next load's carried rows.
+    for t in [*FACT_TABLES, "current_repo_metrics", "current_repo_languages"]:
+        if wh.has_table(t):
+            left[t] = wh.table(t).join(gone, "repo_id", "left_anti")
+    before = {t: wh.table(t).count() for t in WAREHOUSE_TABLES}
+    run = wh.begin("removal")
+    for t, rows in left.items():
+        run.replace(t, rows)
+    run.commit()
+    kept = {t: wh.table(t).count() for t in WAREHOUSE_TABLES}
+    return wh.spark.createDataFrame(
+        [(t, before[t] - kept[t], kept[t]) for t in WAREHOUSE_TABLES], "table_name string, removed bigint, kept bigint"
+    )
+
+
 def fingerprint(wh: Warehouse) -> dict[str, tuple]:
     """Row count and an order-independent hash sum of every committed warehouse table."""
     out = {}

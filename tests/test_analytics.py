@@ -19,6 +19,7 @@ CASES = {
     "snapshot_gap_report": (A.SNAPSHOT_GAP_REPORT_SQL, False),
     "stale_repositories": (A.STALE_REPOSITORIES_SQL, False),
     "repo_rank_history": (A.REPO_RANK_HISTORY_SQL, False),
+    "company_activity_leaders": (A.COMPANY_ACTIVITY_LEADERS_SQL, False),
     "weekly_company_growth": (A.WEEKLY_COMPANY_GROWTH_SQL, False),
     "primary_language_drift": (A.PRIMARY_LANGUAGE_DRIFT_SQL, False),
     "language_first_seen": (A.LANGUAGE_FIRST_SEEN_SQL, False),
@@ -69,3 +70,13 @@ def test_approx_quantiles_within_rank_bound(spark, request, which):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= slack
+
+
+def test_star_forecast_beats_the_latest_stars(spark, mid_dir):
+    landed = jobs.dedupe_first_wins(spark, mid_dir)  # what was fetched a week after the history ends
+    last_day = landed.agg(F.max("run_date")).first()[0]
+    actual = landed.filter(F.col("run_date") == F.lit(last_day)).select(F.col("id").alias("repo_id"), "stargazers_count")
+    both = jobs.star_forecast(spark, mid_dir).join(jobs.current_repo_metrics(spark, mid_dir), "repo_id").join(actual, "repo_id")
+    off = lambda c: F.avg(F.abs(F.col(c) - F.col("stargazers_count")))
+    forecast, latest = both.agg(off("predicted_stars"), off("stars")).first()
+    assert forecast < latest
