@@ -8,18 +8,19 @@ tokens of each domain match its target.  All of it is DataFrame expressions.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.storage import saved
 
 #: Labelled documents that the classifier learns from.
 MOST_LABELLED = 8000
-#: Words that it knows.
-VOCABULARY = 256
+#: Words that it knows for each domain: those that tell it apart best.
+WORDS_PER_DOMAIN = 500
 ROUNDS = 30
 #: Largest difference from a domain's target, as a share of the target, at which fitting stops.
 TOLERANCE = 0.001
@@ -29,21 +30,31 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
 
 
+def _word_hashes(words: Column) -> Column:
+    """Hashes of the distinct words."""
+    return F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w)))
+
+
 @dataclass(frozen=True)
 class DomainModel:
-    """Log odds of domains for known words, each word counted once in a text."""
+    """Log odds of domains for known words, each word counted once in a text; words are given by their hashes."""
 
     domains: list[str]
     priors: list[float]
-    words: dict[str, list[float]] = field(repr=False)
+    words: dict[int, list[float]] = field(repr=False)
 
     def log_odds(self, words: Column) -> Column:
         """An array with the log odds of each domain, in the order of domains."""
+        priors = F.array(*map(F.lit, self.priors))
         if not self.words:
-            return F.array(*map(F.lit, self.priors))
-        known = F.create_map(*[x for w, v in self.words.items() for x in (F.lit(w), F.array(*map(F.lit, v)))])
-        met = F.array_intersect(words, F.array(*map(F.lit, self.words)))
-        return F.aggregate(met, F.array(*map(F.lit, self.priors)), lambda a, w: F.zip_with(a, known[w], lambda x, y: x + y))
+            return priors
+        slots = [[] for _ in range(1 << len(self.words).bit_length() + 1)]
+        for h, odds in self.words.items():
+            slots[h % len(slots)].append({"h": h, "odds": odds})
+        table = F.from_json(F.lit(json.dumps(slots)), "array<array<struct<h: bigint, odds: array<double>>>>")  # a constant, read once
+        entry = lambda h: F.filter(table[F.pmod(h, F.lit(len(slots))).cast("int")], lambda e: e["h"] == h)
+        met = F.flatten(F.transform(_word_hashes(words), entry))
+        return F.aggregate(met, priors, lambda a, e: F.zip_with(a, e["odds"], lambda x, y: x + y))
 
     @staticmethod
     def normalised(sums: Column) -> Column:
@@ -51,23 +62,38 @@ class DomainModel:
         return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, y: a + y))
 
 
+def _telling_words(counts: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """(word) the WORDS_PER_DOMAIN words of each domain that say most for it against all others.
+
+    counts has the texts (n) of each domain with each word, sizes the texts of each domain.
+    """
+    own = F.create_map(*[F.lit(x) for d, n in sizes.items() for x in (d, float(n))])[F.col("domain")]
+    inside = F.col("n") / own
+    outside = (F.sum("n").over(Window.partitionBy("word")) - F.col("n") + 0.5) / (F.lit(float(sum(sizes.values()))) - own + 1)
+    best = Window.partitionBy("domain").orderBy(F.desc("gain"), "word")
+    gains = counts.withColumn("gain", inside * F.log(inside / outside)).where("gain > 0")
+    return gains.withColumn("place", F.row_number().over(best)).where(F.col("place") <= WORDS_PER_DOMAIN).select("word").distinct()
+
+
 def train_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain") -> DomainModel:
     """Learn from at most MOST_LABELLED of the labelled ids, those that hash lowest.
 
-    The driver gets VOCABULARY rows per domain.
+    The driver gets at most WORDS_PER_DOMAIN words per domain, with a count for each domain.
     """
     rows = labelled.where(F.col(domain_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(domain_col).cast("string").alias("domain"))
     sample = rows.orderBy(F.xxhash64("id"), "id", "domain").limit(MOST_LABELLED)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-    texts = saved(texts.select("domain", F.array_distinct(_words(F.col("text"))).alias("words")), "labelled-words")
+    texts = saved(texts.select("domain", _word_hashes(_words(F.col("text"))).alias("words")), "labelled-words")
     sizes = {r.domain: r.n for r in texts.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
     domains, total = sorted(sizes), sum(sizes.values())
-    words = texts.select("domain", F.explode("words").alias("word")).where("word <> ''")
-    common = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").limit(VOCABULARY)
-    odds = {r.word: [0] * len(domains) for r in common.collect()}
-    for r in words.join(F.broadcast(common.select("word")), "word").groupBy("word", "domain").agg(F.count(F.lit(1)).alias("n")).collect():
-        odds[r.word][domains.index(r.domain)] = r.n
-    odds = {w: [math.log((n + 0.5) / (sizes[d] + 1)) for n, d in zip(own, domains)] for w, own in odds.items()}
+    if not domains:
+        return DomainModel([], [], {})
+    counts = saved(texts.select("domain", F.explode("words").alias("word")).groupBy("word", "domain").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    met: dict[int, list[int]] = {}
+    for r in counts.join(F.broadcast(_telling_words(counts, sizes)), "word").collect():
+        met.setdefault(r.word, [0] * len(domains))[domains.index(r.domain)] = r.n
+    # A word counts once more in each domain at its overall rate, so that what a small domain has not shown yet says little.
+    odds = {w: [math.log((n + sum(own) / total) / (sizes[d] + 1)) for n, d in zip(own, domains)] for w, own in met.items()}
     return DomainModel(domains, [math.log(sizes[d] / total) for d in domains], odds)
 
 

@@ -53,3 +53,14 @@ def test_tokens_reach_their_targets(spark, sentences):
     assert result.columns == docs.columns and result.count() == sum(r.copies for r in got)
     assert {r.rate for r in document_rates(docs, docs.limit(0)).collect()} == {1.0}
     assert document_rates(docs.limit(0), docs).collect() == []
+
+
+def test_small_domains_beside_a_large_one(spark):
+    # Made-up words: each language has many, and those of the large one are the most common by far.
+    rng = np.random.default_rng(5)
+    text = lambda lang: " ".join(f"{lang}{i}" for i in rng.integers(0, 400, 60))
+    langs = ["en"] * 970 + ["de"] * 15 + ["fr"] * 15
+    docs = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(langs)], "doc_id long, text string, domain string").repartition(3)
+    got = document_rates(docs, docs).collect()
+    assert [r.domain for r in sorted(got, key=lambda r: r.doc_id)] == langs
+    assert all((r.rate < 1) == (r.domain == "en") for r in got)
