@@ -123,6 +123,11 @@ def fit_rates(members: DataFrame, targets: list[float], rounds: int = ROUNDS) ->
     return steps
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells apart rows that share an id or have none."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def _members(docs: DataFrame, model: DomainModel, text_col: str) -> DataFrame:
     """docs with n, the number of words, and p, the posteriors."""
     given = docs.withColumn("w", _words(F.col(text_col)))
@@ -137,12 +142,25 @@ def token_targets(members: DataFrame, domains: list[str], weights: dict[str, flo
     return [sum(have) * w / (sum(own) or 1.0) for w in own]
 
 
-def _copies(rate: Column, *key: str) -> Column:
-    """A whole number of copies whose mean over documents is the rate, fixed by a hash of key."""
-    part = F.pmod(F.xxhash64(*key, F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
+def _copies(rate: Column) -> Column:
+    """A whole number of copies whose mean over documents is the rate, fixed by row_key."""
+    part = F.pmod(F.xxhash64("row_key", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     return (F.floor(rate) + (part < rate - F.floor(rate)).cast("long")).cast("int")
 
 
+def _rated(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None, id_col: str, text_col: str, domain_col: str) -> DataFrame:
+    """(id, row_key, n_words, domain, posterior, rate, copies) per document."""
+    model = train_domains(docs, labelled, id_col, text_col, domain_col)
+    given = docs.select(F.col(id_col).alias("id"), _row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    if not model.domains:
+        return given.select("id", "row_key", F.size(F.array_remove(_words(F.col("text")), "")).alias("n_words"), F.lit(None).cast("string").alias("domain"), F.lit(None).cast("double").alias("posterior"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
+    members = saved(_members(given, model, "text").select("id", "row_key", "n", "p"), "domain-members")
+    steps = fit_rates(members, token_targets(members, model.domains, weights))
+    likeliest = F.array(*map(F.lit, model.domains))[(F.array_position("p", F.array_max("p")) - 1).cast("int")]
+    rated = members.withColumn("rate", _rate(steps))
+    return rated.select("id", "row_key", F.col("n").alias("n_words"), likeliest.alias("domain"), F.array_max("p").alias("posterior"), "rate", _copies(F.col("rate")).alias("copies"))
+
+
 def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain") -> DataFrame:
     """(id, n_words, domain, posterior, rate, copies) per document.
 
@@ -150,22 +168,14 @@ def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
     without text has no words, the domains' shares as posteriors, and a rate
     like any other.  Without a labelled document every rate is 1.
     """
-    model = train_domains(docs, labelled, id_col, text_col, domain_col)
-    given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    if not model.domains:
-        return given.select(F.col("id").alias(id_col), F.size(F.array_remove(_words(F.col("text")), "")).alias("n_words"), F.lit(None).cast("string").alias("domain"), F.lit(None).cast("double").alias("posterior"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
-    members = saved(_members(given, model, "text").select("id", "n", "p"), "domain-members")
-    steps = fit_rates(members, token_targets(members, model.domains, weights))
-    likeliest = F.array(*map(F.lit, model.domains))[(F.array_position("p", F.array_max("p")) - 1).cast("int")]
-    rated = members.withColumn("rate", _rate(steps))
-    return rated.select(F.col("id").alias(id_col), F.col("n").alias("n_words"), likeliest.alias("domain"), F.array_max("p").alias("posterior"), "rate", _copies(F.col("rate"), "id").alias("copies"))
+    return _rated(docs, labelled, weights, id_col, text_col, domain_col).withColumnRenamed("id", id_col).drop("row_key")
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain") -> DataFrame:
     """docs with each row repeated, or left out, as its rate asks; the columns are unchanged."""
-    rates = document_rates(docs, labelled, weights, id_col, text_col, domain_col).groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
+    rates = _rated(docs, labelled, weights, id_col, text_col, domain_col).groupBy("row_key").agg(F.max("copies").alias("copies"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    joined = docs.select(row.alias("row"), F.col(id_col).alias("id")).join(rates.where("copies > 0"), "id")
+    joined = docs.select(row.alias("row"), _row_key(id_col, text_col).alias("row_key")).join(rates.where("copies > 0"), "row_key")
     return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 

@@ -227,6 +227,17 @@ def _true_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return first.unionByName(_links(compared.join(sets, "row_key"), percent))
 
 
+def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, row_key, n, component) per document; component is the same for linked documents only, and null without words."""
+    keyed = _keyed(docs, id_col, text_col)
+    nodes = saved(_document_nodes(keyed, words), "document-nodes")
+    groups = saved(_candidate_groups(keyed, words, percent), "candidate-groups")
+    samples = saved(nodes.join(groups, "node").groupBy("node", "component").agg(F.min("row_key").alias("row_key")), "samples")
+    sets = saved(_chosen_sets(keyed, samples, words), "shingle-sets")
+    linked = components(saved(_true_links(samples, sets, percent), "links"))
+    return nodes.join(linked, "node", "left").select("id", "row_key", "n", F.coalesce("component", "node").alias("component"))
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, row_key, n_shingles, component_id) per document.
 
@@ -237,26 +248,21 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     id and text that tells apart rows which share an id; other columns are not
     read.  Sets are compared by 64-bit hashes of their shingles.
     """
-    keyed = _keyed(docs, id_col, text_col)
-    nodes = saved(_document_nodes(keyed, words), "document-nodes")
-    groups = saved(_candidate_groups(keyed, words, percent), "candidate-groups")
-    samples = saved(nodes.join(groups, "node").groupBy("node", "component").agg(F.min("row_key").alias("row_key")), "samples")
-    sets = saved(_chosen_sets(keyed, samples, words), "shingle-sets")
-    linked = components(saved(_true_links(samples, sets, percent), "links"))
-    own = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = own.where("node is not null").groupBy("component").agg(F.min("id").alias("least"))
+    own = _grouped(docs, words, percent, id_col, text_col)
+    least = own.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
     return own.join(least, "component", "left").select(F.col("id").alias(id_col), "row_key", F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """docs without near copies: of each group the smallest id stays; documents without words all stay.
 
-    Rows that repeat both id and text stay once.
+    Rows that repeat both id and text stay once.  Unlike texts stay even if
+    they share an id or have none.
     """
-    groups = near_copy_groups(docs, words, percent, id_col, text_col)
-    first = Window.partitionBy("component_id").orderBy(F.col(id_col).asc_nulls_last(), "row_key")
-    kept = groups.where("n_shingles > 0").withColumn("place", F.row_number().over(first)).where("place = 1").select("row_key")
-    kept = kept.unionByName(groups.where("n_shingles = 0").select("row_key")).distinct()
+    groups = _grouped(docs, words, percent, id_col, text_col)
+    first = Window.partitionBy("component").orderBy(F.col("id").asc_nulls_last(), "row_key")
+    kept = groups.where("n > 0").withColumn("place", F.row_number().over(first)).where("place = 1").select("row_key")
+    kept = kept.unionByName(groups.where("n = 0").select("row_key")).distinct()
     names = docs.columns
     row_key = F.xxhash64(F.col(id_col), F.col(text_col))
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), row_key.alias("row_key")).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

@@ -70,6 +70,13 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, n, c in groups if d == c)
 
 
+def test_unlike_texts_with_equal_ids_or_none_stay(spark, sentences):
+    text = lambda i: sentences("en", 50, i)
+    rows = [(1, text(1)), (1, text(2)), (None, text(3)), (None, text(4)), (None, text(5)), (2, text(5)), (3, text(1) + " more")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {*rows[:4], rows[5]} and kept.count() == 5
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copy_groups(docs).collect() == []

@@ -64,3 +64,10 @@ def test_small_domains_beside_a_large_one(spark):
     got = document_rates(docs, docs).collect()
     assert [r.domain for r in sorted(got, key=lambda r: r.doc_id)] == langs
     assert all((r.rate < 1) == (r.domain == "en") for r in got)
+
+
+def test_rows_with_equal_ids_or_none_are_mixed(spark, sentences):
+    rows = [(i if i < 40 else 7 if i < 60 else None, sentences("en", 30, i), "en") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    labelled = docs.where("doc_id <> 7")
+    assert sorted(r.text for r in mixed(docs, labelled).collect()) == sorted(t for _, t, _ in rows)
