@@ -1,17 +1,18 @@
-"""Licence notices in texts, found by conditional compression.
+"""Licence notices in texts, found by aligning each template with the words around a marker.
 
-A passage that shares its wording with a licence compresses much better when
-the licence's text is given as a dictionary.  That ranks the templates; a
-comparison word by word then confirms the winner and reports what differs.
+The alignment is exact: for every place where a notice could end it gives the
+fewest words that are missing or added.  Conditional compression, with the
+licence's text as a dictionary, then measures how much wording a notice
+shares with its template.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -38,8 +39,6 @@ TEMPLATES = [
 ]
 #: What every notice has somewhere.
 MARKER = r"(?i)licen[cs]|permission|redistribut|copyright"
-#: Templates that are compared word by word, best first.
-RANKED = 3
 #: Differing words allowed for each hundred words of a template.
 DIFFERENCE_PERCENT = 15
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -55,45 +54,89 @@ def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
     return [(name, _words(text), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=raw))) for name, text in TEMPLATES]
 
 
-def wording_differences(template: list[str], block: list[str]) -> tuple[list[str], int, int]:
-    """(differences, start, end): template words missing (-word) and words more (+word) between the first and last shared word."""
-    matcher = SequenceMatcher(None, template, block, autojunk=False)
-    shared = [m for m in matcher.get_matching_blocks() if m.size]
-    if not shared:
-        return [f"-{w}" for w in template], 0, 0
-    start, end = shared[0].b, shared[-1].b + shared[-1].size
-    out = []
-    for kind, i, j, k, m in matcher.get_opcodes():
-        if kind != "equal":
-            out += [f"-{w}" for w in template[i:j]] + [f"+{w}" for w in block[max(k, start) : min(m, end)]]
-    return out, start, end
+def _weight(word: str) -> int:
+    """What a missing or added word counts; one with a digit counts too much for any notice."""
+    return 1000 if re.search(r"\d", word) else 1
+
+
+def wording_differences(template: list[str], passage: list[str]) -> list[str]:
+    """The fewest words missing (-word) and added (+word) that turn template into passage."""
+    least = [[0] * (len(passage) + 1) for _ in range(len(template) + 1)]
+    missing, added = [*map(_weight, template)], [*map(_weight, passage)]
+    for i in range(len(template), -1, -1):
+        for j in range(len(passage), -1, -1):
+            if i < len(template) and j < len(passage) and template[i] == passage[j]:
+                least[i][j] = least[i + 1][j + 1]
+            elif i < len(template) or j < len(passage):
+                least[i][j] = min(([least[i + 1][j] + missing[i]] if i < len(template) else []) + ([least[i][j + 1] + added[j]] if j < len(passage) else []))
+    out, i, j = [], 0, 0
+    while i < len(template) or j < len(passage):
+        if i < len(template) and j < len(passage) and template[i] == passage[j]:
+            i, j = i + 1, j + 1
+        elif i < len(template) and least[i][j] == least[i + 1][j] + missing[i]:
+            out.append(f"-{template[i]}")
+            i += 1
+        else:
+            out.append(f"+{passage[j]}")
+            j += 1
+    return out
+
+
+def alignments(template: list[str], words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(differences, start, end) of the best passage for each end with few enough differences."""
+    most = DIFFERENCE_PERCENT * len(template) // 100
+    there = set(words.tolist())
+    if sum(_weight(w) for w in template if w not in there) > most:
+        return (np.empty(0, np.int64),) * 3
+    unit = len(words) + 1  # one difference; what a value lacks to a multiple of it is the start
+    added = np.append(0, np.cumsum(weights)) * unit
+    best = -np.arange(unit)
+    for word in template:
+        longer = best + _weight(word) * unit
+        longer[1:] = np.minimum(longer[1:], np.where(words == word, best[:-1], longer[1:]))
+        best = np.minimum.accumulate(longer - added) + added
+    differences = -(-best // unit)
+    end = np.flatnonzero(differences <= most)
+    return differences[end], differences[end] * unit - best[end], end
+
+
+def _marked_parts(text: str) -> Iterator[tuple[int, int]]:
+    """Parts of text that hold all notices with a marker; they do not overlap."""
+    reach = 2 * max(len(t) for _, t in TEMPLATES)
+    first = last = None
+    for marker in re.finditer(MARKER, text):
+        if last is not None and marker.start() - reach > last:
+            yield first, last
+            first = None
+        first = max(marker.start() - reach, 0) if first is None else first
+        last = marker.end() + reach
+    if last is not None:
+        yield first, last
 
 
 def find_notices(text: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
-    """(licence, start, end, bytes saved, differences) of each notice; places are characters."""
-    plain, done = zstandard.ZstdCompressor(), 0
-    longest = max(len(t) for _, t in TEMPLATES)
-    for marker in re.finditer(MARKER, text):
-        if marker.start() < done:
-            continue
-        line = text.rfind("\n", 0, marker.start())
-        first = max(text.rfind("\n", 0, max(line, 0)) + 1, marker.start() - longest, done)  # a notice may begin a line earlier
-        spans = [m.span() for m in _WORD.finditer(text, first, marker.end() + longest)]
-        block = text[first : marker.end() + longest].lower()
-        alone, body = len(plain.compress(block.encode())), block.encode()
-        saved = sorted(((alone - len(c.compress(body)), i) for i, (_, _, c) in enumerate(_compressors())), key=lambda x: (-x[0], x[1]))
-        best = None
+    """(licence, start, end, bytes saved, differences) of each notice that overlaps no better one; places are characters.
+
+    Of two notices the better one has fewer differences for its length, then the longer template.
+    """
+    plain = zstandard.ZstdCompressor()
+    for first, last in _marked_parts(text):
+        spans = [m.span() for m in _WORD.finditer(text, first, last)]
         words = [text[i:j].lower() for i, j in spans]
-        for gain, i in saved[:RANKED]:
-            name, template, _ = _compressors()[i]
-            differences, start, end = wording_differences(template, words)
-            if gain > 0 and 100 * len(differences) <= DIFFERENCE_PERCENT * len(template) and not any(re.search(r"\d", d) for d in differences):
-                rank = (len(differences) / len(template), -len(template))
-                if best is None or rank < best[0]:
-                    best = rank, (name, spans[start][0], spans[end - 1][1], gain, differences)
-        if best:
-            yield best[1]
-            done = best[1][2]
+        array, weights = np.array(words, object), np.array([*map(_weight, words)], np.int64)
+        found = []
+        for i, (_, template, _) in enumerate(_compressors()):
+            found += [(n / len(template), -len(template), start, -end, i) for n, start, end in zip(*(x.tolist() for x in alignments(template, array, weights)))]
+        taken, notices = np.zeros(len(words), bool), []
+        for _, _, start, end, i in sorted(found):
+            if not taken[start:-end].any():
+                taken[start:-end] = True
+                notices.append((start, -end, i))
+        for start, end, i in sorted(notices):
+            name, template, compressor = _compressors()[i]
+            place = spans[start][0], spans[end - 1][1]
+            passage = text[slice(*place)].lower().encode()
+            yield name, *place, len(plain.compress(passage)) - len(compressor.compress(passage)), wording_differences(template, words[start:end])
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

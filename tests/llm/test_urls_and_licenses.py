@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from starledger.llm.licenses import TEMPLATES, license_notices
+import re
+
+from starledger.llm.licenses import TEMPLATES, find_notices, license_notices
 from starledger.llm.url_filter import CRAWL_RULES, judge_pages
 
 
@@ -47,3 +49,11 @@ def test_notices_and_their_differences(spark, sentences):
         assert all(r.differences == [] for r in by_id[i])
     assert [(r.license, r.differences) for r in by_id[100]] == [("MIT", ["+any"])]
     assert set(by_id) == {*range(len(TEMPLATES)), 100, 105} and [r.license for r in by_id[105]] == ["MIT", "MIT"]
+
+
+def test_every_notice_of_a_passage_is_found():
+    mit, apache, by = TEMPLATES[0][1], TEMPLATES[2][1], TEMPLATES[10][1]
+    for text in (f"{mit} {apache}", f"{apache} {mit}", f"{mit} or {by} {apache} {TEMPLATES[1][1]}. {mit}"):
+        found = list(find_notices(text))
+        assert [text[start:end] + "." for _, start, end, _, _ in found if end - start < 100] == [t + "." for t in re.findall("|".join(re.escape(t[:-1]) for t in (mit, apache, by)), text)]
+    assert [f[0] for f in found] == ["MIT", "CC-BY-4.0", "Apache-2.0", "MIT", "MIT"]
