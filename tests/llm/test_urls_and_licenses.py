@@ -57,3 +57,10 @@ def test_every_notice_of_a_passage_is_found():
         found = list(find_notices(text))
         assert [text[start:end] + "." for _, start, end, _, _ in found if end - start < 100] == [t + "." for t in re.findall("|".join(re.escape(t[:-1]) for t in (mit, apache, by)), text)]
     assert [f[0] for f in found] == ["MIT", "CC-BY-4.0", "Apache-2.0", "MIT", "MIT"]
+
+
+def test_changed_words_at_the_edges_count_once():
+    notice = TEMPLATES[-1][1]
+    changed = notice.replace("To the extent", "By the extent").replace("this work.", "this article")
+    (found,) = find_notices(f"to {'x ' * 14}{changed} {'y ' * 14}work")
+    assert found[0] == "CC0-1.0" and found[4] == ["-to", "-work"]
