@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from starledger.llm.storage import saved
 
-#: Labelled documents that the classifier learns from.
-MOST_LABELLED = 8000
+#: Labelled documents of each domain that the classifier learns from.
+MOST_PER_DOMAIN = 8000
 #: Words that it knows for each domain: those that tell it apart best.
 WORDS_PER_DOMAIN = 500
+_PLACES = 1 << 40
 ROUNDS = 30
 #: Largest difference from a domain's target, as a share of the target, at which fitting stops.
 TOLERANCE = 0.001
@@ -76,25 +77,33 @@ def _telling_words(counts: DataFrame, sizes: dict[str, int]) -> DataFrame:
 
 
 def train_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain") -> DomainModel:
-    """Learn from at most MOST_LABELLED of the labelled ids, those that hash lowest.
+    """Learn from at most MOST_PER_DOMAIN labelled ids of each domain, those that hash lowest.
 
-    The driver gets at most WORDS_PER_DOMAIN words per domain, with a count for each domain.
+    Every domain with a labelled document takes part, however rare it is.  The
+    driver gets at most WORDS_PER_DOMAIN words per domain, with a count for each
+    domain.
     """
-    rows = labelled.where(F.col(domain_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(domain_col).cast("string").alias("domain"))
-    sample = rows.orderBy(F.xxhash64("id"), "id", "domain").limit(MOST_LABELLED)
+    rows = labelled.where(F.col(domain_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(domain_col).cast("string").alias("domain")).distinct()
+    rows = rows.join(docs.select(F.col(id_col).alias("id")).distinct(), "id", "left_semi").withColumn("place", F.pmod(F.xxhash64("id"), F.lit(_PLACES)))
+    rows = saved(rows, "labelled-ids")
+    shares = {r.domain: r.n for r in rows.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
+    domains = sorted(shares)
+    if not domains:
+        return DomainModel([], [], {})
+    highest = F.create_map(*[F.lit(x) for d, n in shares.items() for x in (d, min(_PLACES, 2 * MOST_PER_DOMAIN * _PLACES // n))])[F.col("domain")]  # leaves about twice as many as needed to sort
+    lowest = Window.partitionBy("domain").orderBy("place", "id")
+    sample = rows.where(F.col("place") < highest).withColumn("nth", F.row_number().over(lowest)).where(F.col("nth") <= MOST_PER_DOMAIN).select("id", "domain")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
     texts = saved(texts.select("domain", _word_hashes(_words(F.col("text"))).alias("words")), "labelled-words")
     sizes = {r.domain: r.n for r in texts.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
-    domains, total = sorted(sizes), sum(sizes.values())
-    if not domains:
-        return DomainModel([], [], {})
+    total = sum(sizes.values())
     counts = saved(texts.select("domain", F.explode("words").alias("word")).groupBy("word", "domain").agg(F.count(F.lit(1)).alias("n")), "word-counts")
     met: dict[int, list[int]] = {}
     for r in counts.join(F.broadcast(_telling_words(counts, sizes)), "word").collect():
         met.setdefault(r.word, [0] * len(domains))[domains.index(r.domain)] = r.n
     # A word counts once more in each domain at its overall rate, so that what a small domain has not shown yet says little.
     odds = {w: [math.log((n + sum(own) / total) / (sizes[d] + 1)) for n, d in zip(own, domains)] for w, own in met.items()}
-    return DomainModel(domains, [math.log(sizes[d] / total) for d in domains], odds)
+    return DomainModel(domains, [math.log(shares[d] / sum(shares.values())) for d in domains], odds)
 
 
 def _rate(steps: list[list[float]]) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from starledger.llm import neighbours
+from starledger.llm import mixing, neighbours
 from starledger.llm.mixing import document_rates, mixed
 from starledger.llm.neighbours import hadamard, nearest_neighbours
 
@@ -71,3 +71,12 @@ def test_rows_with_equal_ids_or_none_are_mixed(spark, sentences):
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
     labelled = docs.where("doc_id <> 7")
     assert sorted(r.text for r in mixed(docs, labelled).collect()) == sorted(t for _, t, _ in rows)
+
+
+def test_a_rare_domain_takes_part_in_a_small_sample(spark, monkeypatch, sentences):
+    monkeypatch.setattr(mixing, "MOST_PER_DOMAIN", 20)
+    langs = ["en"] * 600 + ["de"] * 2
+    docs = spark.createDataFrame([(i, sentences(lang, 60, i), lang) for i, lang in enumerate(langs)], "doc_id long, text string, domain string")
+    model = mixing.train_domains(docs, docs)
+    assert model.domains == ["de", "en"] and np.allclose(np.exp(model.priors), [2 / 602, 600 / 602])
+    assert [r.domain for r in document_rates(docs, docs).orderBy("doc_id").collect()] == langs
