@@ -9,6 +9,7 @@ tokens of each domain match its target.  All of it is DataFrame expressions.
 from __future__ import annotations
 
 import json
+import logging
 import math
 from dataclasses import dataclass, field
 
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from starledger.llm.storage import saved
 
+_log = logging.getLogger(__name__)
+
 #: Labelled documents of each domain that the classifier learns from.
 MOST_PER_DOMAIN = 8000
 #: Words that it knows for each domain: those that tell it apart best.
 WORDS_PER_DOMAIN = 500
 _PLACES = 1 << 40
-ROUNDS = 30
+#: Fitting ends without all targets met after so many rounds in which the total gap did not shrink by a hundredth.
+PATIENCE = 10
 #: Largest difference from a domain's target, as a share of the target, at which fitting stops.
 TOLERANCE = 0.001
 
@@ -106,30 +110,36 @@ def train_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     return DomainModel(domains, [math.log(shares[d] / sum(shares.values())) for d in domains], odds)
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    """The rate of a row with posteriors p after all steps, from 1."""
-    rate = F.lit(1.0)
-    for step in steps:
-        rate = F.greatest(F.lit(0.0), rate - sum((F.col("p")[i] * F.lit(g) for i, g in enumerate(step)), F.lit(0.0)))
-    return rate
+def _rate(cuts: list[float]) -> Column:
+    """The rate of a row with posteriors p, given what is taken from 1 for each domain."""
+    return F.greatest(F.lit(0.0), F.lit(1.0) - sum((F.col("p")[i] * F.lit(c) for i, c in enumerate(cuts)), F.lit(0.0)))
 
 
-def fit_rates(members: DataFrame, targets: list[float], rounds: int = ROUNDS) -> list[list[float]]:
-    """Steps of projected gradient descent; members has n (tokens) and p (posteriors), targets are tokens by domain.
+def fit_rates(members: DataFrame, targets: list[float]) -> tuple[list[float], list[float]]:
+    """(cuts, tokens) by domain: the cuts for _rate and the tokens they lead to.
 
-    Every round is one aggregation to a sum per domain.  A rate follows from
-    its row and the steps so far, so no round writes or keeps a table.
+    members has n (tokens) and p (posteriors), targets are tokens by domain.
+    Rates as close to 1 as the targets allow follow from one cut per domain.
+    Every round is one aggregation to a sum per domain, and moves each cut by
+    its domain's gap, until the targets are met or nothing gets better.
     """
     total = lambda x: [F.sum(x * F.col("p")[i]) for i in range(len(targets))]
     sizes = [s or 0.0 for s in members.agg(*total(F.col("n"))).first()]
-    steps: list[list[float]] = []
-    have = sizes
-    for _ in range(rounds):
-        if all(abs(h - t) <= TOLERANCE * max(t, 1.0) for h, t in zip(have, targets)):
-            break
-        steps.append([(h - t) / s if s else 0.0 for h, t, s in zip(have, targets, sizes)])
-        have = [s or 0.0 for s in members.withColumn("rate", _rate(steps)).agg(*total(F.col("n") * F.col("rate"))).first()]
-    return steps
+    cuts, have = [0.0] * len(targets), sizes
+    best, least, idle = (cuts, have), math.inf, 0
+    while _unmet(have, targets):
+        gap = sum(abs(h - t) for h, t in zip(have, targets))
+        if gap < 0.99 * least:
+            best, least, idle = (cuts, have), gap, 0
+        elif (idle := idle + 1) >= PATIENCE:
+            return best
+        cuts = [c + (h - t) / s if s else c for c, h, t, s in zip(cuts, have, targets, sizes)]
+        have = [s or 0.0 for s in members.withColumn("rate", _rate(cuts)).agg(*total(F.col("n") * F.col("rate"))).first()]
+    return cuts, have
+
+
+def _unmet(have: list[float], targets: list[float]) -> list[int]:
+    return [i for i, (h, t) in enumerate(zip(have, targets)) if abs(h - t) > TOLERANCE * max(t, 1.0)]
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -164,9 +174,14 @@ def _rated(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | Non
     if not model.domains:
         return given.select("id", "row_key", F.size(F.array_remove(_words(F.col("text")), "")).alias("n_words"), F.lit(None).cast("string").alias("domain"), F.lit(None).cast("double").alias("posterior"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     members = saved(_members(given, model, "text").select("id", "row_key", "n", "p"), "domain-members")
-    steps = fit_rates(members, token_targets(members, model.domains, weights))
+    targets = token_targets(members, model.domains, weights)
+    cuts, tokens = fit_rates(members, targets)
+    for i in _unmet(tokens, targets):
+        _log.warning("domain %s gets %.0f tokens, its target is %.0f", model.domains[i], tokens[i], targets[i])
+    for domain in sorted(set(weights or {}) - set(model.domains)):
+        _log.warning("domain %s has a weight but no labelled document", domain)
     likeliest = F.array(*map(F.lit, model.domains))[(F.array_position("p", F.array_max("p")) - 1).cast("int")]
-    rated = members.withColumn("rate", _rate(steps))
+    rated = members.withColumn("rate", _rate(cuts))
     return rated.select("id", "row_key", F.col("n").alias("n_words"), likeliest.alias("domain"), F.array_max("p").alias("posterior"), "rate", _copies(F.col("rate")).alias("copies"))
 
 
@@ -175,7 +190,8 @@ def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
 
     domain is the likeliest one and posterior its probability.  A document
     without text has no words, the domains' shares as posteriors, and a rate
-    like any other.  Without a labelled document every rate is 1.
+    like any other.  Without a labelled document every rate is 1.  A domain
+    whose target cannot be met is logged with what it gets.
     """
     return _rated(docs, labelled, weights, id_col, text_col, domain_col).withColumnRenamed("id", id_col).drop("row_key")
 

@@ -80,3 +80,18 @@ def test_a_rare_domain_takes_part_in_a_small_sample(spark, monkeypatch, sentence
     model = mixing.train_domains(docs, docs)
     assert model.domains == ["de", "en"] and np.allclose(np.exp(model.priors), [2 / 602, 600 / 602])
     assert [r.domain for r in document_rates(docs, docs).orderBy("doc_id").collect()] == langs
+
+
+def test_fitting_goes_on_until_targets_are_met_or_cannot_be(spark):
+    # Posteriors so alike that each round closes little of the gap.
+    members = spark.createDataFrame([(100, [0.65, 0.35])] * 5 + [(100, [0.35, 0.65])] * 5, "n long, p array<double>").coalesce(1)
+    _, tokens = mixing.fit_rates(members, [550.0, 450.0])
+    assert np.allclose(tokens, [550, 450], rtol=0.001)
+    _, tokens = mixing.fit_rates(members, [900.0, 100.0])  # no rates lead there
+    assert tokens[0] < 900 and tokens[1] > 100
+
+
+def test_domains_that_miss_their_target_are_logged(spark, sentences, caplog):
+    docs = spark.createDataFrame([(i, sentences(lang, 60, i), lang) for i, lang in enumerate(["en", "de"] * 20)], "doc_id long, text string, domain string")
+    document_rates(docs, docs, {"en": 0.5, "xx": 0.5})
+    assert "domain xx has a weight" in caplog.text
