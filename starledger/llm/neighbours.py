@@ -5,7 +5,8 @@ sphere by one more coordinate, which turns the largest inner product into the
 smallest angle.  Fast pseudo-rotations (sign flips and Hadamard transforms)
 then send it to the nearest signed axis, one per table.  A query looks into
 the buckets of its several nearest axes, and what it meets is ranked exactly.
-Equal vectors are hashed and compared once.
+Equal vectors are hashed and compared once.  A query that meets too few others
+that way is compared with all vectors, in blocks.
 """
 
 from __future__ import annotations
@@ -69,7 +70,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     queries holds rows of vectors, which are never their own neighbour.  The
     score is exact, in double precision; ties go to the smaller id.  Vectors
     that are null, empty, zero or hold a null or non-finite number take no
-    part, and vectors of different lengths never meet.
+    part, and vectors of different lengths never meet.  Every query gets k rows,
+    or all candidates where there are fewer.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -105,21 +107,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
         return spread
 
-    schema = "bucket string, node long, v array<double>"
-    columns = ["node", "v", "norm", "size", "band"]
-    stored = distinct.select(columns).mapInArrow(hashed(False), schema)
-    probes = distinct.join(asked.select("node").distinct(), "node", "left_semi").select(columns).mapInArrow(hashed(True), schema)
-
-    def pieces(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias(name))
-
-    counts = saved(pieces(stored.drop("v"), "stored_pieces").join(pieces(probes.drop("v"), "query_pieces"), "bucket"), "buckets")  # a row per bucket: axes of all tables and bands
-    counts = F.broadcast(counts)
-    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = probes.join(counts, "bucket").withColumn("q", own("query_pieces")).withColumn("s", every("stored_pieces")).select("bucket", "q", "s", "node", "v")
-    right = stored.join(counts, "bucket").withColumn("s", own("stored_pieces")).withColumn("q", every("query_pieces")).select("bucket", "q", "s", "node", "v")
-
     def rank(asked: pa.Table, there: pa.Table) -> pa.Table:
         if not asked.num_rows or not there.num_rows:
             return pa.table({"node": pa.array([], pa.int64()), "other": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
@@ -134,15 +121,48 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
         keep = np.arange(len(row)) - np.searchsorted(row, row) < n
         return pa.table({"node": nodes[row[keep]], "other": others[at[keep]], "score": scores[row[keep], at[keep]]})
 
-    keys = ["bucket", "q", "s"]
-    met = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(rank, "node long, other long, score double")
-    met = met.groupBy("node", "other").agg(F.max("score").alias("score"))
-    nearest = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    met = met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k + 1).drop("rank")
+    def compared(stored: DataFrame, probes: DataFrame) -> DataFrame:
+        """(node, other, score): the best k + 1 of the stored vectors that each probing one meets in its buckets."""
+
+        def pieces(df: DataFrame, name: str) -> DataFrame:
+            return df.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias(name))
+
+        counts = saved(pieces(stored.drop("v"), "stored_pieces").join(pieces(probes.drop("v"), "query_pieces"), "bucket"), "buckets")  # a row per bucket: axes of all tables and bands
+        counts = F.broadcast(counts)
+        own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        keys = ["bucket", "q", "s"]
+        left = probes.join(counts, "bucket").withColumn("q", own("query_pieces")).withColumn("s", every("stored_pieces")).select(*keys, "node", "v")
+        right = stored.join(counts, "bucket").withColumn("s", own("stored_pieces")).withColumn("q", every("query_pieces")).select(*keys, "node", "v")
+        met = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(rank, "node long, other long, score double")
+        met = met.groupBy("node", "other").agg(F.max("score").alias("score"))
+        nearest = Window.partitionBy("node").orderBy(F.desc("score"), "other")
+        return met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k + 1).drop("rank")
+
     ids = distinct.select(F.col("node").alias("other"), F.explode("ids").alias("id"))
     by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    found = asked.join(met, "node").join(ids, "other").where("id <> query_id").withColumn("rank", F.row_number().over(by_query))
-    return found.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+    def ranked(met: DataFrame) -> DataFrame:
+        found = asked.join(met, "node").join(ids, "other").where("id <> query_id").withColumn("rank", F.row_number().over(by_query))
+        return found.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+    schema = "bucket string, node long, v array<double>"
+    columns = ["node", "v", "norm", "size", "band"]
+    stored = distinct.select(columns).mapInArrow(hashed(False), schema)
+    probes = distinct.join(asked.select("node").distinct(), "node", "left_semi").select(columns).mapInArrow(hashed(True), schema)
+    found = saved(ranked(compared(stored, probes)), "neighbours-met")
+
+    due = distinct.groupBy("size").agg(F.least(F.sum(F.size("ids")) - 1, F.lit(k)).alias("due"))
+    n_found = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"))
+    short = asked.join(distinct.select("node", "v", "size"), "node").join(due, "size").join(n_found, "query_id", "left").where(F.coalesce("n", F.lit(0)) < F.col("due"))
+    short = saved(short.select("query_id", "node", "v", "size"), "short-queries")
+    if short.isEmpty():
+        return found
+    whole = F.col("size").cast("string").alias("bucket")
+    everything = distinct.join(short.select("size").distinct(), "size", "left_semi").select(whole, "node", "v")
+    exact = compared(everything, short.dropDuplicates(["node"]).select(whole, "node", "v"))
+    again = ranked(exact).join(short.select("query_id"), "query_id", "left_semi")
+    return found.join(short.select("query_id"), "query_id", "left_anti").unionByName(again)
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

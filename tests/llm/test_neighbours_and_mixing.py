@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from starledger.llm import mixing, neighbours
 from starledger.llm.mixing import document_rates, mixed
@@ -40,6 +41,17 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert len(few) == 3 and nearest_neighbours(frame.limit(0), frame.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("n", [2, 21, 100])
+def test_small_tables_give_every_neighbour_due(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 24))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), 20).collect()
+    asked = range(0, n, 20)
+    assert sorted((r.query_id, r["rank"]) for r in got) == [(q, i + 1) for q in asked for i in range(min(20, n - 1))]
+    if n <= 21:
+        assert {(r.query_id, r.vec_id) for r in got} == {(q, i) for q in asked for i in range(n) if i != q}
+
+
 def test_tokens_reach_their_targets(spark, sentences):
     rows = [(i, sentences(lang, 30 + i % 50, i), lang if i % 5 else None, 1.0) for i, lang in enumerate(["en"] * 300 + ["de"] * 90 + ["fr"] * 40)]
     docs = spark.createDataFrame([*rows, (900, None, "en", 1.0), (901, "", None, 1.0)], "doc_id long, text string, domain string, rate double").repartition(3)
