@@ -56,7 +56,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[
         yield own[np.append(True, own[1:] != own[:-1])] if len(own) else own
 
 
-def _set_hash(own: np.ndarray) -> int:
+def set_hash(own: np.ndarray) -> int:
     return int(texts.mix(np.array([np.add.reduce(texts.mix(own ^ _STEPS[0]))], np.uint64) + np.uint64(len(own)))[0].view(np.int64))
 
 
@@ -100,7 +100,7 @@ class SizeBands:
         return np.concatenate(keys).view(np.int64), np.concatenate(tags)
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(text_col).alias("text"))
 
 
@@ -110,7 +110,7 @@ def _document_nodes(docs: DataFrame, words: int) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in texts.text_slices(batch, "text"):
-                sets = [(len(s), _set_hash(s) if len(s) else None) for s in shingle_sets(data, offsets, words)]
+                sets = [(len(s), set_hash(s) if len(s) else None) for s in shingle_sets(data, offsets, words)]
                 yield pa.record_batch({"id": rows.column("id"), "row_key": rows.column("row_key"), "n": pa.array([n for n, _ in sets], pa.int64()), "node": pa.array([h for _, h in sets], pa.int64())})
 
     return docs.mapInArrow(measure, f"id {docs.schema['id'].dataType.simpleString()}, row_key long, n long, node long")
@@ -125,7 +125,7 @@ def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for _, data, offsets in texts.text_slices(batch, "text"):
                 keys, tags, nodes = [], [], []
                 for own in shingle_sets(data, offsets, words):
-                    if len(own) and (node := _set_hash(own)) not in seen:
+                    if len(own) and (node := set_hash(own)) not in seen:
                         seen.add(node)
                         key, tag = bands.keys(own)
                         keys.append(key)
@@ -144,7 +144,7 @@ def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return components(saved(rest.select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), "candidate-edges"))
 
 
-def _chosen_sets(docs: DataFrame, row_keys: DataFrame, words: int) -> DataFrame:
+def chosen_sets(docs: DataFrame, row_keys: DataFrame, words: int) -> DataFrame:
     """(row_key, shingles) of the rows named in row_keys and of a few more; texts are not shuffled."""
     chosen = bit_map(row_keys.select(F.pmod("row_key", F.lit(1 << _CHOSEN_BITS)).alias("cell")), _CHOSEN_BITS)
 
@@ -190,7 +190,7 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(search, "a long, b long")
 
 
-def _true_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def true_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within candidate groups; members has node, component and row_key, sets the shingles of each row_key."""
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = saved(members.join(sizes, "component"), "group-members")
@@ -229,12 +229,12 @@ def _true_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """(id, row_key, n, component) per document; component is the same for linked documents only, and null without words."""
-    keyed = _keyed(docs, id_col, text_col)
+    keyed = keyed_texts(docs, id_col, text_col)
     nodes = saved(_document_nodes(keyed, words), "document-nodes")
     groups = saved(_candidate_groups(keyed, words, percent), "candidate-groups")
     samples = saved(nodes.join(groups, "node").groupBy("node", "component").agg(F.min("row_key").alias("row_key")), "samples")
-    sets = saved(_chosen_sets(keyed, samples, words), "shingle-sets")
-    linked = components(saved(_true_links(samples, sets, percent), "links"))
+    sets = saved(chosen_sets(keyed, samples, words), "shingle-sets")
+    linked = components(saved(true_links(samples, sets, percent), "links"))
     return nodes.join(linked, "node", "left").select("id", "row_key", "n", F.coalesce("component", "node").alias("component"))
 
 

@@ -60,7 +60,7 @@ def check(spark, rows):
     assert got.columns == ["id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"]
     key = lambda r: (r[0] is not None, r[0] or 0, *r[1:])
     got = sorted((tuple(r) for r in got.collect()), key=key)
-    assert got == sorted(expected(rows), key=key)
+    assert got == (sorted(expected(rows), key=key) if rows else [])
     return got
 
 
