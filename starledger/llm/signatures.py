@@ -36,7 +36,7 @@ MISSED = 1e-5
 #: Documents of a key that are compared with each other in one piece.
 PIECE = 512
 #: Rows of keys with few documents that share a task's block.
-_BLOCK_ROWS = 1 << 15
+_BLOCK_ROWS = 1 << 12
 _SEEDS = np.random.default_rng(20250211).integers(1, 2**63, (2, SYMBOLS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
