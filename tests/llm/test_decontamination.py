@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
+import pytest
 
-from starledger.llm.decontamination import align, benchmark_matches, drop_contaminated
+from starledger.llm.decontamination import Passages, align, benchmark_matches, drop_contaminated
 
 
 def least_edits(passage, text):
@@ -39,7 +41,7 @@ def test_alignment_equals_the_whole_table():
 
 def test_finds_what_the_edit_budget_allows(spark, sentences):
     rng = random.Random(7)
-    items = [(i, sentences("en", 30 + i % 20, i)) for i in range(25)] + [(90, "short"), (91, None), (92, "")]
+    items = [(i, sentences("en", 30 + i % 20, i)) for i in range(25)] + [(91, None), (92, "")]
     rows = []
     for i in range(60):
         text = sentences("en", rng.randrange(5, 120), 1000 + i)
@@ -60,3 +62,26 @@ def test_finds_what_the_edit_budget_allows(spark, sentences):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*(d for d, _ in rows), 500, 501, 503} - {d for d, _ in want})
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert benchmark_matches(docs, benchmark.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("percent", [5, 12])
+def test_short_passages_keep_their_whole_edit_budget(percent):
+    rng = random.Random(percent)
+    letters = lambda n: "".join(rng.choice("abcde fgh") for _ in range(n))
+    bodies = [letters(n) for n in (1, 3, 11, 12, 19, 20, 21, 25, 40, 59, 102, 240)]
+    rows = [letters(60) + edited(rng, rng.choice(bodies[2:]), rng.choice([0, 1, 1, 2, 5, 9])) + letters(rng.randrange(30)) for _ in range(150)]
+    data = np.frombuffer("".join(rows).encode(), np.uint8)
+    offsets = np.cumsum([0, *map(len, rows)])
+    blocks = Passages.of(list(range(len(bodies))), [b.encode() for b in bodies], percent)
+    found = {(t, own.items[p]): edits for own in blocks for t, p, _, _, edits in own.find(data, offsets)}
+    least = {(t, i): least_edits(b, r) for t, r in enumerate(rows) for i, b in enumerate(bodies)}
+    assert found == {(t, i): n for (t, i), n in least.items() if n <= len(bodies[i]) * percent // 100}
+
+
+def test_long_runs_of_one_character_take_seconds():
+    passage = "the table below " + "-" * 30 + " lists all results of the second test"
+    text = "-" * 1_000_000 + passage.replace("second", "secnd")
+    (own,) = Passages.of([1], [passage.encode()], 5)
+    began = time.monotonic()
+    found = own.find(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    assert [(end, edits) for _, _, _, end, edits in found] == [(len(text), 1)] and time.monotonic() - began < 60
