@@ -21,7 +21,9 @@ from .plans import batch as B
 from .plans import history as H
 from .plans import load as L
 from .plans import maintenance as M
+from .plans import publish as P
 from .plans import quality as Q
+from .plans import recovery as R
 from .plans import views as V
 from .session import scratch_path
 from .sources import landed
@@ -607,6 +609,42 @@ def remove_account(spark: SparkSession, tables_dir: str, company_id: int = 19999
     return M.remove_account(seeded_warehouse(spark, tables_dir), company_id)
 
 
+def _replayed(spark: SparkSession, tables_dir: str) -> Warehouse:
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    L.replay(wh, t.pages(), t.payloads(), t.accounts())
+    return wh
+
+
+def undo_last_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays every landed run date and takes the last published one back; returns what changed per table."""
+    return R.undo_last_run(_replayed(spark, tables_dir))
+
+
+def reload_failed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays every landed run date, then loads those that failed from their usable
+    part and corrects the later ones; returns the resulting metric history."""
+    t, wh = _t(spark, tables_dir), _replayed(spark, tables_dir)
+    R.reload_failed_dates(wh, t.pages(), t.payloads(), t.accounts())
+    return wh.table("repo_snapshots").dropDuplicates(["repo_id", "snapshot_date"])
+
+
+def recover_lost_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays every landed run date, then sets cursors back where pages were lost; returns those accounts."""
+    t, wh = _t(spark, tables_dir), _replayed(spark, tables_dir)
+    return R.recover_lost_pages(wh, t.table("page_manifest"), t.pages())
+
+
+def materialize_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the twelve views over the history and replays every landed run date, each
+    bringing them up to date; returns each view's rows and the sum of its last column."""
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    P.store_views(wh)
+    L.replay(wh, t.pages(), t.payloads(), t.accounts())
+    return P.stored_view_totals(wh)
+
+
 def rerun_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interrupts the next run date's load between table writes, checks readers saw
     nothing of it, reruns it, and returns that date's metric rows."""

@@ -87,6 +87,7 @@ class RunBatch:
         run_date,
         current_metrics: DataFrame | None = None,
         current_languages: DataFrame | None = None,
+        usable_only: bool = False,
     ):
         self.stored = stored
         self._current_metrics = current_metrics
@@ -95,6 +96,7 @@ class RunBatch:
         self.pages = pages.filter(F.col("run_date") == F.lit(self.run_date))
         self.payloads = payloads.filter(F.col("run_date") == F.lit(self.run_date))
         self.requested = accounts
+        self.usable_only = usable_only
 
     def _d(self):
         return F.lit(self.run_date).alias("snapshot_date")
@@ -119,7 +121,13 @@ class RunBatch:
 
     @cached_property
     def records(self) -> DataFrame:
-        return validate_records(repo_listing_scan(self.pages))
+        """Every record of the run date with its ``reject_reason``; with ``usable_only``
+        a record without a name or full name is rejected too, as 'missing_name'."""
+        records = validate_records(repo_listing_scan(self.pages))
+        if not self.usable_only:
+            return records
+        nameless = F.when(F.col("name").isNull() | F.col("full_name").isNull(), F.lit("missing_name"))
+        return records.withColumn("reject_reason", F.coalesce("reject_reason", nameless))
 
     @cached_property
     def bad_pages(self) -> DataFrame:
@@ -329,7 +337,7 @@ class RunBatch:
     @cached_property
     def empty_accounts(self) -> DataFrame:
         """Accounts with pages on the run date but no record at all, before validation."""
-        with_records = repo_listing_scan(self.pages).select("run_date", "account").distinct()
+        with_records = self.records.select("run_date", "account").distinct()
         return self.pages.select("run_date", "account").distinct().join(with_records, ["run_date", "account"], "left_anti")
 
     @cached_property
@@ -362,7 +370,10 @@ class RunBatch:
         )
 
     def gate(self) -> DataFrame:
-        """One row: bad pages and records missing a required field; passed when both are 0."""
+        """One row: bad pages and records missing a required field; passed when both are 0.
+
+        With ``usable_only`` bad pages do not count: they are only quarantined.
+        """
         flags = self.bad_pages.select(F.lit(1).alias("b"), F.lit(0).alias("n")).unionByName(
             self.null_required.select(F.lit(0).alias("b"), F.lit(1).alias("n"))
         )
@@ -374,7 +385,7 @@ class RunBatch:
             F.lit(self.run_date).alias("run_date"),
             "bad_pages",
             "null_required",
-            ((F.col("bad_pages") == 0) & (F.col("null_required") == 0)).alias("passed"),
+            ((F.lit(self.usable_only) | (F.col("bad_pages") == 0)) & (F.col("null_required") == 0)).alias("passed"),
         )
 
 

@@ -10,7 +10,8 @@ For run date D the load
    rows and a lost executor recomputes from saved data, not the history;
 3. appends new companies, repositories, languages and both fact tables
    (skipping stored keys), replaces the cursors and the two kept current-state
-   tables, and appends the quarantine and the warnings;
+   tables, appends the quarantine and the warnings, and brings the stored views
+   up to date where the warehouse has them;
 4. commits: one row in ``runs`` makes all of it visible at once.
 
 Repeating a published date adds nothing and changes no table.  Carry-forward
@@ -32,7 +33,8 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from ..sources.warehouse import Run, Warehouse
 from .batch import LOW_VOLUME_ROWS, RunBatch
-from .views import current_repo_languages, current_repo_metrics, register_views, views_registered
+from .publish import extend_views, publish
+from .views import current_repo_languages, current_repo_metrics, register_views
 
 
 @dataclass
@@ -44,11 +46,13 @@ class LoadResult:
     seconds: float
 
 
-def make_batch(wh: Warehouse, pages: DataFrame, payloads: DataFrame, accounts: DataFrame, run_date) -> RunBatch:
+def make_batch(
+    wh: Warehouse, pages: DataFrame, payloads: DataFrame, accounts: DataFrame, run_date, usable_only: bool = False
+) -> RunBatch:
     """The batch of ``run_date`` against the warehouse's committed state."""
     current_metrics = wh.table("current_repo_metrics") if wh.has_table("current_repo_metrics") else None
     current_languages = wh.table("current_repo_languages") if wh.has_table("current_repo_languages") else None
-    return RunBatch(wh, pages, payloads, accounts, run_date, current_metrics, current_languages)
+    return RunBatch(wh, pages, payloads, accounts, run_date, current_metrics, current_languages, usable_only)
 
 
 def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
@@ -96,16 +100,18 @@ def load_run_date(
     on_written: Callable[[str], None] | None = None,
     refresh_views: bool | None = None,
     parallel: bool = True,
+    usable_only: bool = False,
 ) -> LoadResult:
     """Loads one landed run date and publishes it, or records why it could not.
 
     After a publish the twelve SQL views are registered again over the new
     tables when ``refresh_views`` is true, or, by default, when the session
-    shows the views of this warehouse.
+    shows the views of this warehouse.  With ``usable_only`` unusable pages and
+    records are quarantined and the rest of the date is loaded.
     """
     spark = wh.spark
     checkpoint_dir(spark)
-    batch = make_batch(wh, pages, payloads, accounts, run_date)
+    batch = make_batch(wh, pages, payloads, accounts, run_date, usable_only)
     run = wh.begin("load", batch.run_date, on_written)
     if not wh.has_table("current_repo_metrics"):
         concurrently([lambda: batch.freeze("current_metrics"), lambda: batch.freeze("current_languages")], parallel)
@@ -113,6 +119,7 @@ def load_run_date(
     if newest is not None and batch.run_date < newest:
         raise ValueError(f"run date {batch.run_date} is earlier than the newest stored date {newest}")
 
+    batch.freeze("records")  # the pages are parsed once, for the batch, its checks and its warnings
     batch.freeze("changed")
     def freeze_languages() -> None:
         batch.freeze("explode_languages")
@@ -170,8 +177,10 @@ def load_run_date(
             | warnings_by_kind(run)
         )
     )
-    run.commit(published=True, summary=summary)
-    if refresh_views or (refresh_views is None and views_registered(spark, wh)):
+    if wh.has_table("company_total_stars"):
+        extend_views(run)
+    publish(run, summary)
+    if refresh_views:
         register_views(wh)
     return LoadResult(batch.run_date, run.run_id, True, summary, run.seconds())
 

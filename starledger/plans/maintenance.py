@@ -23,6 +23,7 @@ from ..sources.tables import path_exists
 from ..sources.warehouse import Warehouse
 from .batch import validate_records
 from .load import LoadResult, load_run_date
+from .publish import publish
 from .views import VIEW_NAMES
 from .views import register_views as views_register
 
@@ -49,7 +50,7 @@ def bootstrap(wh: Warehouse) -> list[str]:
         run = wh.begin("bootstrap")
         for t in absent:
             run.append(t, wh.spark.createDataFrame([], warehouse_schema(t)))
-        run.commit()
+        publish(run)
     return absent
 
 
@@ -72,7 +73,7 @@ def dedupe_history_copies(wh: Warehouse) -> None:
     run = wh.begin("rewrite")
     for t in FACT_TABLES:
         run.replace(t, wh.table(t).distinct())
-    run.commit()
+    publish(run)
 
 
 def partition_fact_tables(wh: Warehouse) -> DataFrame:
@@ -80,7 +81,7 @@ def partition_fact_tables(wh: Warehouse) -> DataFrame:
     run = wh.begin("rewrite")
     for t in FACT_TABLES:
         run.replace(t, wh.table(t))
-    run.commit()
+    publish(run)
     repo = wh.table("repo_snapshots").groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("repo_rows"))
     lang = wh.table("language_snapshots").groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("language_rows"))
     both = repo.join(lang, "snapshot_date", "full_outer")
@@ -110,7 +111,7 @@ def refresh_dimensions(wh: Warehouse, pages: DataFrame) -> DataFrame:
     run = wh.begin("refresh")
     run.replace("repos", upsert(wh.table("repos"), repos, ["id"]))
     run.replace("companies", upsert(wh.table("companies"), companies, ["company_id"]))
-    run.commit()
+    publish(run)
     return wh.table("repos").join(wh.table("companies"), "company_id", "left").select(
         "id", "company_id", "company_name", *fields
     )
@@ -143,7 +144,7 @@ def backfill_missed_dates(wh: Warehouse) -> DataFrame:
     filled = added.alias("a").join(open_days.alias("l"), (F.col("a.repo_id") == F.col("l.repo_id")) & between)
     run.append("language_snapshots", filled.select("a.repo_id", "a.snapshot_date", "l.language_id", "l.bytes"))
     per_day = run.rows("language_snapshots").groupBy("repo_id", "snapshot_date").agg(F.count(F.lit(1)).alias("n"))
-    run.commit()
+    publish(run)
     return added.join(per_day, ["repo_id", "snapshot_date"], "left").select(
         *added.columns, F.coalesce("n", F.lit(0)).cast("bigint").alias("language_rows")
     )
@@ -172,7 +173,7 @@ def remove_account(wh: Warehouse, company_id: int) -> DataFrame:
     run = wh.begin("removal")
     for t, rows in left.items():
         run.replace(t, rows)
-    run.commit()
+    publish(run)
     kept = {t: wh.table(t).count() for t in WAREHOUSE_TABLES}
     return wh.spark.createDataFrame(
         [(t, before[t] - kept[t], kept[t]) for t in WAREHOUSE_TABLES], "table_name string, removed bigint, kept bigint"

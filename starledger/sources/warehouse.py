@@ -18,6 +18,11 @@ new content).  A table's visible rows are those of its latest replacing run
 committed runs.  The warehouse may start from a seed folder of
 ``<table>.parquet`` files, which it only ever reads.
 
+No publish deletes anything, so earlier states stay readable (``before``).  A
+run may withdraw earlier runs: from its commit on they count as never
+committed, in all tables at once.  Several runs can be prepared on a ``Branch``,
+where each sees the ones before it, and published together.
+
 This assumes one writer at a time.
 """
 
@@ -27,7 +32,7 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +70,25 @@ EXTRA_TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# The analytical views that a warehouse may store as tables, apart from the two kept above.
+STORED_VIEWS = {
+    "repo_daily_growth": "repo_id bigint, snapshot_date date, stars bigint, star_growth bigint",
+    "company_total_stars": "company_name string, snapshot_date date, total_stars bigint",
+    "top_languages": "language_name string, total_bytes bigint",
+    "top_repos_per_company": "company_name string, repo_name string, stars bigint",
+    "language_popularity_by_company": "company_name string, language_name string, total_bytes bigint",
+    "company_top_forked_repos": "company_name string, repo_name string, forks bigint",
+    "most_open_issues_repos": "company_name string, repo_name string, open_issues int",
+    "company_largest_repos": "company_name string, repo_name string, total_bytes bigint",
+    "repo_activity_score": "company_name string, repo_name string, activity_score bigint",
+    "company_language_diversity": "company_name string, language_count bigint",
+}
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "date": T.DateType()}
+EXTRA_TABLES |= {
+    name: T.StructType([T.StructField(c, _TYPES[t]) for c, t in (column.split() for column in columns.split(", "))])
+    for name, columns in STORED_VIEWS.items()
+}
+
 # Tables whose rows are kept even for runs that failed their checks.
 KEPT_ON_FAILURE = ("quarantine", "warnings")
 
@@ -93,8 +117,20 @@ RUNS_SCHEMA = T.StructType(
         *[T.StructField(f, T.LongType()) for f in SUMMARY_FIELDS],
         T.StructField("started_at", T.TimestampType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("withdrawn", T.ArrayType(T.LongType())),
     ]
 )
+RunRow = Row(*RUNS_SCHEMA.fieldNames())
+
+
+def in_effect(runs: list) -> list:
+    """The runs that no later run in effect withdraws, oldest first."""
+    kept, gone = [], set()
+    for run in sorted(runs, key=lambda r: r.run_id, reverse=True):
+        if run.run_id not in gone:
+            kept.append(run)
+            gone.update(run.withdrawn or [])
+    return kept[::-1]
 
 
 def table_schema(name: str) -> T.StructType:
@@ -119,16 +155,27 @@ class Warehouse:
         self._runs = None
 
     def runs(self) -> list:
-        """Committed run rows, oldest first (small: one row per run)."""
+        """Rows of the committed runs in effect, oldest first (small: one row per run)."""
         if self._runs is None:
             path = f"{self.root}/runs"
-            if path_exists(self.spark, path):
-                df = self.spark.read.schema(RUNS_SCHEMA).parquet(path)
-                self._runs = sorted(df.collect(), key=lambda r: r.run_id)
-            else:
-                self._runs = []
+            stored = self.spark.read.schema(RUNS_SCHEMA).parquet(path).collect() if path_exists(self.spark, path) else []
+            self._runs = in_effect(stored)
         return self._runs
 
+    def record(self, runs: list) -> None:
+        """Commits runs: all of them become visible at once, as their rows land in one file."""
+        df = self.spark.createDataFrame(runs, RUNS_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
+        self.refresh()
+
+    def before(self, run_id: int) -> "Branch":
+        """The warehouse as it was just before a run committed."""
+        return Branch(self, [r for r in self.runs() if r.run_id < run_id])
+
+    def with_run(self, run: "Run") -> "Branch":
+        """The warehouse as it will be once a run has committed what it has written so far."""
+        return Branch(self, [*self.runs(), run.row()])
+
     def runs_frame(self) -> DataFrame:
         return self.spark.createDataFrame(self.runs(), RUNS_SCHEMA)
 
@@ -184,12 +231,50 @@ class Warehouse:
 
     # -- publishing -------------------------------------------------------------------
 
+    def history(self, table: str) -> DataFrame:
+        """Every version of a table that is replaced as a whole, with the run_id that wrote it (0: the seed)."""
+        schema = table_schema(table)
+        versions = self.spark.createDataFrame([], schema).withColumn("run_id", F.lit(0).cast("bigint"))
+        if self._seed_exists(table):
+            versions = self.spark.read.schema(schema).parquet(f"{self.seed_dir}/{table}.parquet").withColumn("run_id", F.lit(0).cast("bigint"))
+        ids = [r.run_id for r in self.runs() if r.published and table in (r.replaced or [])]
+        if not ids:
+            return versions
+        stored = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("run_id", T.LongType())])).parquet(f"{self.root}/tables/{table}")
+        return versions.unionByName(stored.filter(F.col("run_id").isin(ids)))
+
     def begin(self, kind: str, run_date=None, on_written: Callable[[str], None] | None = None) -> "Run":
         last = max((r.run_id for r in self.runs()), default=0)
         run_id = max(time.time_ns() // 1000, last + 1)
         return Run(self, run_id, kind, run_date, on_written)
 
 
+class Branch(Warehouse):
+    """A warehouse that begins with some runs of another and keeps its own to itself until they are published.
+
+    Tables are written where the other warehouse keeps them, so publishing
+    moves no data: it commits the branch's runs, all in one step.
+    """
+
+    def __init__(self, wh: Warehouse, runs: list):
+        super().__init__(wh.spark, wh.root, wh.seed_dir)
+        self.parent = wh
+        self._start = runs
+        self.staged: list = []
+
+    def runs(self) -> list:
+        return in_effect([*self._start, *self.staged])
+
+    def record(self, runs: list) -> None:
+        self.staged.extend(runs)
+
+    def publish(self, withdrawn: list[int] = ()) -> None:
+        """Commits the branch's runs to the other warehouse, where they take the place of the withdrawn ones."""
+        first, *rest = self.staged
+        self.parent.record([RunRow(*first[:-1], [*(first.withdrawn or []), *withdrawn]), *rest])
+        self.staged = []
+
+
 class Run:
     """One attempt to publish: writes under its ``run_id``, visible only after ``commit``."""
 
@@ -201,6 +286,7 @@ class Run:
         self.on_written = on_written
         self.written: list[str] = []
         self.replaced: list[str] = []
+        self.withdrawn: list[int] = []
         self.started_at = dt.datetime.now(dt.timezone.utc)
 
     def seconds(self) -> float:
@@ -239,21 +325,26 @@ class Run:
         self._write(table, df)
         self.replaced.append(table)
 
-    def commit(self, published: bool = True, summary: dict | None = None) -> None:
-        """Appends the run's row to ``runs``; from now on readers see all its writes."""
+    def withdraw(self, run_ids: list[int]) -> None:
+        """Makes earlier runs count as never committed from this run on."""
+        self.withdrawn.extend(run_ids)
+
+    def row(self, published: bool = True, summary: dict | None = None) -> Row:
+        """The run's row in ``runs``."""
         summary = summary or {}
-        row = (
+        return RunRow(
             self.run_id,
             self.run_date,
             self.kind,
             published,
-            self.replaced,
-            self.written,
+            list(self.replaced),
+            list(self.written),
             *[None if summary.get(f) is None else int(summary[f]) for f in SUMMARY_FIELDS],
             self.started_at,
             dt.datetime.now(dt.timezone.utc),
+            list(self.withdrawn),
         )
-        df = self.wh.spark.createDataFrame([row], RUNS_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(f"{self.wh.root}/runs")
-        self.wh.refresh()
 
+    def commit(self, published: bool = True, summary: dict | None = None) -> None:
+        """Appends the run's row to ``runs``; from now on readers see all its writes."""
+        self.wh.record([self.row(published, summary)])

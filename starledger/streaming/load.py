@@ -2,9 +2,9 @@
 
 Landed listing pages, language payloads and page manifests arrive as Parquet
 files in three folders.  One streaming query reads all of them (as a union in
-a common envelope) and hands every micro-batch to ``foreachBatch``, which
+a common envelope).  Every micro-batch
 
-1. appends the micro-batch to a landing buffer laid out by kind, run date and
+1. is appended to a landing buffer laid out by kind, run date and
    batch id, so each load reads only its run date's partitions.  A micro-batch
    replayed after a crash is appended again; the load already treats
    identical copies of a landed page or payload as one, so the copy changes
@@ -14,6 +14,9 @@ a common envelope) and hands every micro-batch to ``foreachBatch``, which
 3. loads each complete run date not attempted yet, in ascending order and only
    after all earlier ones, with the batch load's rules and its atomic publish.
 
+Loading waits for the end of the stream because micro-batches follow the files:
+a manifest can be read before payloads that landed earlier.
+
 Progress lives in two places that survive a restart: the query's checkpoint
 (which files were consumed) and the warehouse's ``runs`` table (which run
 dates were loaded, published or not).  A run date is therefore loaded exactly
@@ -134,9 +137,11 @@ class StreamingLoad:
             ready.append(r.run_date)
         return ready
 
-    def _load_ready(self, final: bool = False, batch_id: int | None = None) -> None:
+    def _load_ready(self, final: bool = False) -> None:
         self.wh.refresh()
-        for day in self.ready_dates(final):
+        ready = self.ready_dates(final)
+        batch_id = self.buffered().agg(F.max("batch_id")).first()[0] if ready else None
+        for day in ready:
             result = load_run_date(self.wh, self.buffered_pages(), self.buffered_payloads(), self.accounts, day)
             self.results.append(result)
             marker = self.spark.createDataFrame([(day, batch_id)], "run_date date, loaded_in_batch bigint")
@@ -149,7 +154,6 @@ class StreamingLoad:
             .partitionBy("kind", "run_date", "batch_id")
             .parquet(self._buffer_path())
         )
-        self._load_ready(batch_id=batch_id)
 
     def _loaded_path(self) -> str:
         return f"{self.state_dir}/loaded"
@@ -189,7 +193,7 @@ class StreamingLoad:
         return landed.unionByName(_envelope(manifest, "manifest", "closed_at"))
 
     def run_available(self) -> None:
-        """Processes every file that has landed so far, then stops."""
+        """Reads every file that has landed so far, then loads the run dates that are complete."""
         query = (
             self.stream()
             .writeStream.foreachBatch(self._process)
@@ -198,8 +202,8 @@ class StreamingLoad:
             .start()
         )
         query.awaitTermination()
+        self._load_ready()
 
     def finish(self) -> None:
         """Loads every remaining run date; call once no more input will land."""
-        last = self.buffered().agg(F.max("batch_id")).first()[0]
-        self._load_ready(final=True, batch_id=last)
+        self._load_ready(final=True)

@@ -59,9 +59,11 @@ def land(spark, root, upto):
         pages = [(d, "acme", p, ts, json.dumps(b)) for ff, d, p, ts, b in ARRIVALS if ff == f]
         payloads = [(d, "acme", n, 1, ts, m) for ff, d, n, ts, m in PAYLOADS if ff == f]
         write_file(spark, f"{root}/pages", f, pages, LISTING_PAGES)
-        write_file(spark, f"{root}/payloads", f, payloads, LANGUAGE_PAYLOADS)
         sent = [(d, "acme", p, 1, "", at(d.day, 3)) for ff, d, ps in MANIFEST if ff == f for p in ps]
-        write_file(spark, f"{root}/manifest", f, sent, PAGE_MANIFEST)
+        for i, row in enumerate(sent[:1] + [sent[1:]]):  # a manifest in two files, read one at a time
+            write_file(spark, f"{root}/manifest", f"{f}-{i}", row if i else [row], PAGE_MANIFEST)
+        for i, row in enumerate(payloads):
+            write_file(spark, f"{root}/payloads", f"{f}-{i}", [row], LANGUAGE_PAYLOADS)
 
 
 class CrashOnce(StreamingLoad):
@@ -69,11 +71,11 @@ class CrashOnce(StreamingLoad):
 
     crashed = False
 
-    def _load_ready(self, final=False, batch_id=None):
+    def _load_ready(self, final=False):
         if not CrashOnce.crashed:
             CrashOnce.crashed = True
             raise RuntimeError("made-up crash between buffer write and load")
-        super()._load_ready(final, batch_id)
+        super()._load_ready(final)
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +85,7 @@ def streamed(spark, tmp_path_factory):
     wh = Warehouse(spark, f"{root}/warehouse")
 
     def loader(cls=StreamingLoad):
-        return cls(spark, wh, f"{root}/landing/pages/*", f"{root}/landing/payloads/*", f"{root}/landing/manifest/*", accounts, f"{root}/state")
+        return cls(spark, wh, f"{root}/landing/pages/*", f"{root}/landing/payloads/*", f"{root}/landing/manifest/*", accounts, f"{root}/state", max_files_per_trigger=1)
 
     land(spark, f"{root}/landing", 1)
     with pytest.raises(Exception):
