@@ -1,9 +1,10 @@
-"""Licence notices in texts, found by aligning each template with the words around a marker.
+"""Licence notices in texts, found by compressing blocks with each licence as a dictionary.
 
-The alignment is exact: for every place where a notice could end it gives the
-fewest words that are missing or added.  Conditional compression, with the
-licence's text as a dictionary, then measures how much wording a notice
-shares with its template.
+A block around words that every notice has is compressed once plainly and once
+with each template as a raw dictionary.  The template that saves most bytes is
+the first choice for the block.  It wins the words where it stands if these
+differ from it little enough, which an exact alignment tells; the next ones can
+only win other words.
 """
 
 from __future__ import annotations
@@ -19,28 +20,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Standard notices by SPDX identifier; several forms may share one.
-TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-]
+from starledger.llm.license_texts import TELLING, TEMPLATES
+
 #: What every notice has somewhere.
-MARKER = r"(?i)licen[cs]|permission|redistribut|copyright"
+MARKER = r"(?i)licen[cs]|permission|redistribut|copyright|under (the )?cc"
 #: Differing words allowed for each hundred words of a template.
-DIFFERENCE_PERCENT = 15
+DIFFERENCE_PERCENT = 10
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
@@ -48,6 +33,9 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+_PLAIN = zstandard.ZstdCompressor()
+
+
 @cache
 def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
     raw = zstandard.DICT_TYPE_RAWCONTENT
@@ -55,8 +43,8 @@ def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
 
 
 def _weight(word: str) -> int:
-    """What a missing or added word counts; one with a digit counts too much for any notice."""
-    return 1000 if re.search(r"\d", word) else 1
+    """What a missing or added word counts; one that tells licences apart counts too much for any notice."""
+    return 1000 if word in TELLING or re.search(r"\d", word) else 1
 
 
 def wording_differences(template: list[str], passage: list[str]) -> list[str]:
@@ -114,36 +102,55 @@ def _marked_parts(text: str) -> Iterator[tuple[int, int]]:
         yield first, last
 
 
+def ranked(block: str) -> list[tuple[int, int]]:
+    """(bytes saved, template) for every template, the one that helps most to compress block first.
+
+    A short notice may save nothing in a long block, so none is left out here.
+    """
+    data = block.lower().encode()
+    plain = len(_PLAIN.compress(data))
+    saved = [(plain - len(compressor.compress(data)), i) for i, (_, _, compressor) in enumerate(_compressors())]
+    return sorted(saved, key=lambda s: (-s[0], s[1]))
+
+
 def find_notices(text: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
     """(licence, start, end, bytes saved, differences) of each notice that overlaps no better one; places are characters.
 
-    Of two notices the better one has fewer differences for its length, then the longer template.
+    Of two notices the better one's template saves more bytes of their block,
+    then has fewer differences.
     """
-    plain = zstandard.ZstdCompressor()
+    step = 2 * max(len(template) for _, template, _ in _compressors())
     for first, last in _marked_parts(text):
         spans = [m.span() for m in _WORD.finditer(text, first, last)]
         words = [text[i:j].lower() for i, j in spans]
         array, weights = np.array(words, object), np.array([*map(_weight, words)], np.int64)
         found = []
-        for i, (_, template, _) in enumerate(_compressors()):
-            found += [(n / len(template), -len(template), start, -end, i) for n, start, end in zip(*(x.tolist() for x in alignments(template, array, weights)))]
+        for begin in range(0, max(len(words) - step, 1), step):  # blocks overlap by half, so one holds each notice whole
+            block = slice(begin, begin + 2 * step)
+            if not spans[block]:
+                continue
+            for saved, i in ranked(text[spans[block][0][0] : spans[block][-1][1]]):
+                places = alignments(_compressors()[i][1], array[block], weights[block])
+                found += [(-saved, n, begin + start, begin + end, i) for n, start, end in zip(*(x.tolist() for x in places))]
         taken, notices = np.zeros(len(words), bool), []
         for _, _, start, end, i in sorted(found):
-            if not taken[start:-end].any():
-                taken[start:-end] = True
-                notices.append((start, -end, i))
+            if not taken[start:end].any():
+                taken[start:end] = True
+                notices.append((start, end, i))
         for start, end, i in sorted(notices):
             name, template, compressor = _compressors()[i]
             place = spans[start][0], spans[end - 1][1]
             passage = text[slice(*place)].lower().encode()
-            yield name, *place, len(plain.compress(passage)) - len(compressor.compress(passage)), wording_differences(template, words[start:end])
+            yield name, *place, len(_PLAIN.compress(passage)) - len(compressor.compress(passage)), wording_differences(template, words[start:end])
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, license, start, end, saved_bytes, differences) of every notice in every text.
 
-    A notice may differ from its template in a few words, never in a number.
-    Null and empty texts have none; other columns are not read.
+    A notice may differ from its template in a few words, never in a number or
+    another word that tells licences apart.  Null and empty texts have none,
+    repeated rows have theirs each time, long texts are searched whole, and
+    other columns are not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, license string, start long, end long, saved_bytes int, differences array<string>"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 
-from starledger.llm.licenses import TEMPLATES, find_notices, license_notices
+from starledger.llm.license_texts import TEMPLATES
+from starledger.llm.licenses import _weight, _words, find_notices, license_notices, wording_differences
 from starledger.llm.url_filter import CRAWL_RULES, judge_pages
 
 
@@ -35,32 +37,51 @@ def test_trust_and_distrust_follow_links(spark):
     assert blocked == {"bad.net", "farm.org", "farm2.org"}
 
 
-def test_notices_and_their_differences(spark, sentences):
+def test_every_template_is_found_under_its_own_licence(spark, sentences):
     rows = [(i, f"{sentences('en', 40, i)}\n{text}\n{sentences('en', 40, -i)}") for i, (_, text) in enumerate(TEMPLATES)]
-    changed = TEMPLATES[1][1].replace("free of charge", "free of any charge")
-    rows += [(100, changed), (101, None), (102, ""), (103, "a driving license was not needed"), (104, "Licensed under the Apache License, Version 7.5."), (105, "Released  under\nthe MIT license. " * 2)]
-    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, start int")
-    found = license_notices(docs).collect()
+    rows += [(101, None), (102, ""), (103, "a driving license was not needed"), (104, "Licensed under the Apache License, Version 7.5."), (105, "Released  under\nthe MIT license. " * 2)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in [*rows, rows[0]]], "doc_id long, text string, start int")
     by_id = {}
-    for r in found:
-        by_id.setdefault(r.doc_id, []).append(r)
-    for i, (name, text) in enumerate(TEMPLATES):
-        assert name in [r.license for r in by_id[i]], text
-        assert all(r.differences == [] for r in by_id[i])
-    assert [(r.license, r.differences) for r in by_id[100]] == [("MIT", ["+any"])]
-    assert set(by_id) == {*range(len(TEMPLATES)), 100, 105} and [r.license for r in by_id[105]] == ["MIT", "MIT"]
+    for r in license_notices(docs).collect():
+        by_id.setdefault(r.doc_id, []).append((r.license, r.differences))
+    assert by_id.pop(105) == [("MIT", []), ("MIT", [])] and by_id.pop(0) == [(TEMPLATES[0][0], [])] * 2
+    assert by_id == {i: [(name, [])] for i, (name, _) in enumerate(TEMPLATES) if i}
+    assert license_notices(docs.limit(0)).collect() == []
+
+
+def test_changed_notices_get_the_licence_of_the_nearest_template():
+    """Templates with a few words changed, against the differences from every template."""
+    rng = random.Random(2)
+    texts = [(name, text.split()) for name, text in TEMPLATES if len(text.split()) >= 40]
+    for name, words in texts * 2:
+        words = list(words)
+        for at in rng.sample(range(2, len(words) - 2), len(words) // 50):
+            if not re.search(r"\d|Lesser|Affero|licen|permission", words[at], re.I):
+                words[at] = rng.choice(["", "made-up", f"{words[at]} extra"])
+        text = " ".join(words)
+        nearest = min(TEMPLATES, key=lambda t: sum(map(_weight, (d[1:] for d in wording_differences(_words(t[1]), _words(text))))))
+        found = max(find_notices(text), key=lambda f: f[2] - f[1])
+        assert found[0] == nearest[0] == name
+
+
+def test_short_wordings_and_long_texts():
+    for text, name in [("This project is licensed under the MIT License.", "MIT"), ("Distributed under the terms of the Apache License 2.0", "Apache-2.0"), ("// SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause")]:
+        assert [f[0] for f in find_notices(text)] == [name]
+    text = "no permission was given " * 20_000 + "Released under the MIT License."
+    (found,) = find_notices(text)
+    assert text[found[1] :] == "under the MIT License."
 
 
 def test_every_notice_of_a_passage_is_found():
-    mit, apache, by = TEMPLATES[0][1], TEMPLATES[2][1], TEMPLATES[10][1]
-    for text in (f"{mit} {apache}", f"{apache} {mit}", f"{mit} or {by} {apache} {TEMPLATES[1][1]}. {mit}"):
-        found = list(find_notices(text))
-        assert [text[start:end] + "." for _, start, end, _, _ in found if end - start < 100] == [t + "." for t in re.findall("|".join(re.escape(t[:-1]) for t in (mit, apache, by)), text)]
-    assert [f[0] for f in found] == ["MIT", "CC-BY-4.0", "Apache-2.0", "MIT", "MIT"]
+    mit, apache, by = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "This work is licensed under CC BY 4.0."
+    full = next(text for name, text in TEMPLATES if name == "MIT")
+    names = {mit: "MIT", apache: "Apache-2.0", by: "CC-BY-4.0", full: "MIT"}
+    for parts in ([mit, apache], [apache, mit], [mit, by, apache, full, mit]):
+        assert [f[0] for f in find_notices(" ".join(parts))] == [names[p] for p in parts]
 
 
 def test_changed_words_at_the_edges_count_once():
-    notice = TEMPLATES[-1][1]
+    notice = next(text for name, text in TEMPLATES if name == "CC0-1.0")
     changed = notice.replace("To the extent", "By the extent").replace("this work.", "this article")
     (found,) = find_notices(f"to {'x ' * 14}{changed} {'y ' * 14}work")
     assert found[0] == "CC0-1.0" and found[4] == ["-to", "-work"]
