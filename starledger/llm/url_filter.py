@@ -18,7 +18,9 @@ from starledger.llm.storage import saved
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 #: Share of a rank that moves on along links.
 DAMPING = 0.85
-ROUNDS = 20
+#: Ranks have settled once none has changed by more than this share of itself over ROUNDS rounds.
+SETTLED = 0.001
+ROUNDS = 5
 #: A host is blocked when distrust makes up more than this share of its trust and distrust.
 DISTRUST_SHARE = 0.5
 
@@ -48,24 +50,28 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return out
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, settled: float = SETTLED) -> DataFrame:
     """(kind, host, rank): personalised PageRank of each kind's seeds (kind, host, weight) over its edges (kind, source, target, share).
 
     The share of an edge is its part of its source's links.  The ranks of a
-    host without links end there.
+    host without links end there.  Rounds go on until the ranks have settled,
+    and so until every host that links lead to has one.
     """
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = saved(seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("start")), "seeds")
     ranks = start.withColumnRenamed("start", "rank")
     if edges.isEmpty():
         return ranks
-    for n in range(rounds):
-        moved = ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"]).groupBy("kind", F.col("target").alias("host")).agg((F.sum(F.col("rank") * F.col("share")) * DAMPING).alias("rank"))
-        stayed = start.select("kind", "host", (F.col("start") * (1 - DAMPING)).alias("rank"))
-        ranks = moved.unionByName(stayed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if n % 5 == 4:
-            ranks = saved(ranks, "ranks")
-    return ranks
+    stayed = start.select("kind", "host", (F.col("start") * (1 - DAMPING)).alias("rank"))
+    while True:
+        before = ranks.withColumnRenamed("rank", "was")
+        for _ in range(ROUNDS):
+            moved = ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"]).groupBy("kind", F.col("target").alias("host")).agg((F.sum(F.col("rank") * F.col("share")) * DAMPING).alias("rank"))
+            ranks = moved.unionByName(stayed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = saved(ranks, "ranks")
+        change = F.abs(F.col("rank") - F.coalesce("was", F.lit(0.0)))
+        if ranks.join(before, ["kind", "host"], "left").where(change > settled * F.col("rank")).isEmpty():
+            return ranks
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -74,7 +80,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str
     verdict is the rule's, or else that of the host: block when distrust makes
     up more than DISTRUST_SHARE of what reached it, allow otherwise, and allow
     for hosts that neither reached.  A url that is null or has no `://` has an
-    empty host and path, fits no rule and is allowed.
+    empty host and path, fits no rule and is allowed.  Repeated rows are judged
+    each; a link counts once a page.
     """
     url = F.col(url_col)
     placed = pages.select(F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"), F.col(html_col).alias("html"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from starledger.llm.license_texts import TEMPLATES
 from starledger.llm.licenses import _weight, _words, find_notices, license_notices, wording_differences
-from starledger.llm.url_filter import CRAWL_RULES, judge_pages
+from starledger.llm.url_filter import CRAWL_RULES, DAMPING, judge_pages, propagate
 
 
 def test_rules_hosts_and_paths(spark):
@@ -37,6 +39,22 @@ def test_trust_and_distrust_follow_links(spark):
     assert blocked == {"bad.net", "farm.org", "farm2.org"}
 
 
+def test_ranks_equal_plain_pagerank(spark):
+    """A made-up graph with cycles, and a chain of hosts longer than any fixed number of rounds would reach."""
+    rng = np.random.default_rng(3)
+    links = {(int(a), int(b)) for a, b in rng.integers(0, 25, (80, 2)) if a != b} | {(i, i + 1) for i in range(24, 60)}
+    matrix = np.zeros((61, 61))
+    for a, b in links:
+        matrix[b, a] = 1 / sum(a == c for c, _ in links)
+    start = np.zeros(61)
+    start[[0, 3]] = 0.25, 0.75
+    want = np.linalg.solve(np.eye(61) - DAMPING * matrix, (1 - DAMPING) * start)
+    edges = spark.createDataFrame([("trust", str(a), str(b), float(matrix[b, a])) for a, b in links], "kind string, source string, target string, share double")
+    ranks = propagate(edges, spark.createDataFrame([("trust", "0", 1.0), ("trust", "3", 3.0)], "kind string, host string, weight double"))
+    got = {int(r.host): r["rank"] for r in ranks.collect()}
+    assert set(got) == set(np.flatnonzero(want)) and all(abs(got[i] / want[i] - 1) < 0.01 for i in got)
+
+
 def test_every_template_is_found_under_its_own_licence(spark, sentences):
     rows = [(i, f"{sentences('en', 40, i)}\n{text}\n{sentences('en', 40, -i)}") for i, (_, text) in enumerate(TEMPLATES)]
     rows += [(101, None), (102, ""), (103, "a driving license was not needed"), (104, "Licensed under the Apache License, Version 7.5."), (105, "Released  under\nthe MIT license. " * 2)]
