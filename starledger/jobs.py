@@ -462,6 +462,18 @@ def language_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.language_first_seen(t.table("language_snapshots"), t.table("languages"))
 
 
+def star_growth_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star growth by company, primary language and month, with every subtotal."""
+    t = _t(spark, tables_dir)
+    return A.star_growth_totals(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
+
+
+def company_history_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays every landed run date; returns company totals per day by the owner and login of that day."""
+    names, logins = repo_name_history(spark, tables_dir), company_login_history(spark, tables_dir)
+    return H.company_history_by_owner(_replayed(spark, tables_dir).table("repo_snapshots"), names, logins)
+
+
 def new_repos_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories each company name started tracking on each date."""
     t = _t(spark, tables_dir)

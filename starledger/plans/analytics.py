@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.latest import rank_within_groups, top_n_per_group
-from .views import company_total_stars, current_repo_languages, current_repo_metrics, language_dimension, repo_dimension
+from .views import company_total_stars, current_repo_languages, current_repo_metrics, language_dimension, repo_daily_growth, repo_dimension
 
 
 def month_of(day: dt.date) -> tuple[dt.date, dt.date]:
@@ -268,17 +268,43 @@ def language_first_seen(language_snapshots: DataFrame, languages: DataFrame) ->
     per language) is joined back to the per-pair first dates.
     """
     pairs = language_snapshots.groupBy("language_id", "repo_id").agg(F.min("snapshot_date").alias("pair_first"))
-    first = pairs.groupBy("language_id").agg(F.min("pair_first").alias("first_date"))
-    counted = (
-        pairs.join(first, "language_id")
-        .groupBy("language_id", "first_date")
+    named = pairs.join(language_dimension(languages), "language_id")  # a name stored under two ids is one language
+    pairs = named.groupBy("language_name", "repo_id").agg(F.min("pair_first").alias("pair_first"))
+    first = pairs.groupBy("language_name").agg(F.min("pair_first").alias("first_date"))
+    return (
+        pairs.join(first, "language_name")
+        .groupBy("language_name", "first_date")
         .agg(
             F.count_if(F.col("pair_first") == F.col("first_date")).cast("bigint").alias("repos_first_day"),
             F.count(F.lit(1)).cast("bigint").alias("repos_now"),
         )
     )
-    return counted.join(language_dimension(languages), "language_id").select(
-        "language_name", "first_date", "repos_first_day", "repos_now"
+
+
+def star_growth_totals(snapshots: DataFrame, repos: DataFrame, companies: DataFrame) -> DataFrame:
+    """Star growth by company, primary language and month, with every subtotal.
+
+    Growth is first summed per repository and month, so the eight levels of
+    the cube are built from few rows.  A column is NULL where its flag says that
+    the row sums over it; NULL beside a false flag is a missing name or language.
+    """
+    owners = repos.select(F.col("id").alias("repo_id"), "language", "company_id").join(companies.select("company_id", "company_name"), "company_id")
+    monthly = (
+        repo_daily_growth(snapshots)
+        .groupBy("repo_id", F.trunc("snapshot_date", "month").alias("month"))
+        .agg(F.sum(F.coalesce("star_growth", F.lit(0))).alias("growth"), F.max(F.coalesce(F.col("star_growth") > 0, F.lit(False))).alias("grew"))
+    )
+    over = lambda c: (F.grouping(c) == 1)
+    return (
+        monthly.join(owners, "repo_id")
+        .cube("company_name", "language", "month")
+        .agg(
+            over("company_name").alias("all_companies"),
+            over("language").alias("all_languages"),
+            over("month").alias("all_months"),
+            F.sum("growth").cast("bigint").alias("star_growth"),
+            F.count_distinct(F.when(F.col("grew"), F.col("repo_id"))).cast("bigint").alias("growing_repos"),
+        )
     )
 
 
@@ -423,6 +449,17 @@ SELECT f.language_name, f.first_date,
 FROM f
 """
 
+STAR_GROWTH_TOTALS_SQL = """
+WITH s AS (SELECT DISTINCT repo_id, snapshot_date, stars FROM repo_snapshots),
+g AS (SELECT repo_id, snapshot_date, stars - LAG(stars) OVER (PARTITION BY repo_id ORDER BY snapshot_date) AS growth FROM s),
+j AS (SELECT g.repo_id, growth, company_name, language, CAST(date_trunc('month', snapshot_date) AS DATE) AS month
+      FROM g JOIN repos r ON r.id = g.repo_id JOIN companies c ON c.company_id = r.company_id)
+SELECT company_name, language, month, GROUPING(company_name) = 1 AS all_companies, GROUPING(language) = 1 AS all_languages,
+       GROUPING(month) = 1 AS all_months, CAST(SUM(COALESCE(growth, 0)) AS BIGINT) AS star_growth,
+       CAST(COUNT(DISTINCT repo_id) FILTER (WHERE growth > 0) AS BIGINT) AS growing_repos
+FROM j GROUP BY CUBE (company_name, language, month)
+"""
+
 NEW_REPOS_PER_DAY_SQL = f"""
 WITH st AS (SELECT repo_id, MIN(snapshot_date) AS start_date FROM repo_snapshots GROUP BY repo_id)
 SELECT c.company_name, st.start_date, CAST(COUNT(*) AS BIGINT) AS new_repos

@@ -55,6 +55,28 @@ def company_login_history(companies: DataFrame, pages: DataFrame, history_start:
     return version_intervals(stored.unionByName(seen), ["company_id"], ["login"], "d", "src")
 
 
+def company_history_by_owner(snapshots: DataFrame, name_history: DataFrame, login_history: DataFrame) -> DataFrame:
+    """Totals per company and day, each repository counted for its owner of that day.
+
+    Snapshots meet the versions of their repository by key, then by date; a
+    repository has few versions, so the join stays about as large as the
+    snapshots.  Totals are combined before they are named with the login of the
+    day.  A snapshot without a version drops out; a company without a login that
+    day has NULL.
+    """
+    valid = (F.col("valid_from") <= F.col("snapshot_date")) & (F.col("valid_to").isNull() | (F.col("snapshot_date") < F.col("valid_to")))
+    owners = name_history.select("repo_id", "company_id", "valid_from", "valid_to")
+    owned = snapshots.dropDuplicates(["repo_id", "snapshot_date"]).join(owners, "repo_id").filter(valid)
+    total = lambda c: F.sum(c).cast("bigint").alias(f"total_{c}")
+    totals = owned.groupBy("company_id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("repo_count"), total("stars"), total("forks"), total("open_issues")
+    )
+    same_day = (totals.company_id == login_history.company_id) & valid
+    return totals.join(login_history, same_day, "left").select(
+        totals.company_id, "snapshot_date", "login", "repo_count", "total_stars", "total_forks", "total_open_issues"
+    )
+
+
 def repo_transfers(name_history: DataFrame) -> DataFrame:
     """Repositories whose owning company changed, from their name history.
 

@@ -23,6 +23,7 @@ CASES = {
     "weekly_company_growth": (A.WEEKLY_COMPANY_GROWTH_SQL, False),
     "primary_language_drift": (A.PRIMARY_LANGUAGE_DRIFT_SQL, False),
     "language_first_seen": (A.LANGUAGE_FIRST_SEEN_SQL, False),
+    "star_growth_totals": (A.STAR_GROWTH_TOTALS_SQL, False),
     "new_repos_per_day": (A.NEW_REPOS_PER_DAY_SQL, False),
     "language_bytes_growth": (A.LANGUAGE_BYTES_GROWTH_SQL, False),
 }

@@ -61,3 +61,20 @@ def test_load_writes_match_sql(spark, request, name, which):
     got = getattr(jobs, name)(spark, tables_dir)
     want = duck(tables_dir).sql(WRITING[name]).fetchall()
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_records_get_the_languages_fetched_last(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    t = jobs._t(spark, tables_dir)
+    newest = {}
+    for p in t.payloads().collect():
+        key = (p.run_date, p.owner_login, p.repo_name)
+        if key not in newest or p.fetch_seq > newest[key][0]:
+            newest[key] = (p.fetch_seq, p.languages)
+    scanned = jobs.language_payload_scan(spark, tables_dir).collect()
+    assert {tuple(r[:3]): (r.fetch_seq, r.languages) for r in scanned} == newest and len(scanned) == len(newest)
+    batch = jobs.next_batch(spark, tables_dir)
+    want = {(r.account, r.page, r.pos): (r.id, newest.get((batch.run_date, r.owner_login, r.name), (0, None))[1]) for r in batch.changed.collect()}
+    attached = jobs.attach_languages(spark, tables_dir).collect()
+    assert {(r.account, r.page, r.pos): (r.repo_id, r.languages) for r in attached} == want and len(attached) == len(want)

@@ -3,6 +3,7 @@ including a group that holds a third of all rows, NULL groups and ties."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import Window
@@ -12,6 +13,8 @@ from starledger.operators.checks import duplicate_keys, null_counts, orphans
 from starledger.operators.keys import assign_surrogate_ids, insert_if_absent, upsert
 from starledger.operators.latest import last_values, latest_per_key, rank_within_groups, top_n_per_group
 from starledger.operators.versions import version_intervals
+from starledger.plans import analytics as A
+from starledger.plans import history as H
 
 
 def skewed_rows(n=600, seed=7):
@@ -117,3 +120,35 @@ def test_ranks_and_ids_of_many_rows_with_another_column(spark):
     assert ranked.count() == 500_000 and wrong.count() == 0
     ids = assign_surrogate_ids(rows.select("id", "other"), "id", "number", 10)
     assert ids.where("number <> id + 11").count() == 0 and ids.count() == 500_000
+
+
+def test_totals_follow_the_owner_of_the_day(spark):
+    """Made-up repositories: one is transferred twice, one company is renamed, one repository has no version."""
+    days = [dt.date(2024, 3, n) for n in range(1, 11)]
+    owners = {1: [(days[0], 7), (days[3], 8), (days[6], 7)], 2: [(days[0], 8)], **{i: [(days[0], 9)] for i in range(10, 60)}}
+    logins = {7: [(days[0], "a")], 8: [(days[0], "b"), (days[5], "B")], 9: [(days[4], "a")]}
+    snaps = [(r, d, 10 * r + i, r, 1) for r in [*owners, 99] for i, d in enumerate(days)]
+
+    def versions(given):
+        return [(k, v, f, own[i + 1][0] if i + 1 < len(own) else None) for k, own in given.items() for i, (f, v) in enumerate(own)]
+
+    def on(given, day):
+        return max(((f, v) for f, v in given if f <= day), default=(None, None))[1]
+
+    want = {}
+    for r, d, stars, forks, issues in snaps:
+        if r in owners:
+            n, s, f, o = want.get((on(owners[r], d), d), (0, 0, 0, 0))
+            want[on(owners[r], d), d] = (n + 1, s + stars, f + forks, o + issues)
+    frame = spark.createDataFrame(snaps + snaps[:7], "repo_id long, snapshot_date date, stars long, forks long, open_issues int")
+    names = spark.createDataFrame(versions(owners), "repo_id long, company_id long, valid_from date, valid_to date")
+    named = spark.createDataFrame(versions(logins), "company_id long, login string, valid_from date, valid_to date")
+    got = H.company_history_by_owner(frame, names, named).collect()
+    assert {tuple(r) for r in got} == {(c, d, on(logins[c], d), *totals) for (c, d), totals in want.items()} and len(got) == len(want)
+
+
+def test_a_language_under_two_ids_is_one(spark):
+    day = lambda n: dt.date(2024, 3, n)
+    facts = spark.createDataFrame([(1, day(1), 5, 9), (1, day(2), 6, 9), (2, day(2), 6, 9)], "repo_id long, snapshot_date date, language_id long, bytes long")
+    names = spark.createDataFrame([(5, "Go"), (6, "Go")], "language_id long, language_name string")
+    assert [tuple(r) for r in A.language_first_seen(facts, names).collect()] == [("Go", day(1), 1, 2)]
