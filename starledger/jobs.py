@@ -577,20 +577,9 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def committed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the next run date, then interrupts a load of the following one, and
-    reports per table the rows a committed read returns next to the rows the
-    interrupted attempt left on disk."""
-    t = _t(spark, tables_dir)
-    wh = seeded_warehouse(spark, tables_dir)
-    dates = L.pending_run_dates(wh, t.pages())
-    L.load_run_date(wh, t.pages(), t.payloads(), t.accounts(), dates[0])
-    if len(dates) > 1:
-        try:
-            L.load_run_date(
-                wh, t.pages(), t.payloads(), t.accounts(), dates[1], on_written=M.interrupt_after(3), parallel=False
-            )
-        except M.Interrupted:
-            wh.refresh()
+    """Loads the next run date and reports per table the rows that readers see, and
+    those on disk that no committed run wrote, which they never see."""
+    wh, _ = _load_next(spark, tables_dir)
     return M.read_audit(wh)
 
 

@@ -40,11 +40,24 @@ def stored_columns(wh: Warehouse) -> DataFrame:
     )
 
 
+def check_seed_schemas(wh: Warehouse) -> None:
+    """Raises when the files that a warehouse starts from lack a declared column or hold another type."""
+    for table in WAREHOUSE_TABLES:
+        path = f"{wh.seed_dir}/{table}.parquet"
+        if wh.seed_dir and path_exists(wh.spark, path):
+            stored = dict(wh.spark.read.parquet(path).dtypes)
+            wrong = [f"{c} {t.simpleString()}" for c, t, _ in WAREHOUSE_COLUMNS[table] if stored.get(c) != t.simpleString()]
+            if wrong:
+                raise ValueError(f"{path} does not hold {', '.join(wrong)}")
+
+
 def bootstrap(wh: Warehouse) -> list[str]:
     """Creates every absent warehouse table empty; existing tables keep their rows.
 
+    Tables that the warehouse starts from must have the declared columns.
     Returns the tables it created.  Running it again creates nothing.
     """
+    check_seed_schemas(wh)
     absent = [t for t in WAREHOUSE_TABLES if not wh.has_table(t)]
     if absent:
         run = wh.begin("bootstrap")

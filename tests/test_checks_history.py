@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starledger import jobs
 from starledger.plans import batch as B
 from starledger.plans import history as H
+from starledger.plans import load as L
 from starledger.plans import maintenance as M
 from starledger.plans import quality as Q
 
@@ -92,11 +93,30 @@ def test_rerun_after_failure_equals_one_clean_run(spark, small_dir):
     assert_same(rerun, clean.collect())
 
 
-def test_committed_read_hides_interrupted_rows(spark, small_dir):
-    audit = {r.table_name: r for r in jobs.committed_read(spark, small_dir).collect()}
-    assert set(audit) == {"companies", "repos", "repo_snapshots", "ingestion_state", "languages", "language_snapshots"}
-    # the interrupted attempt stopped after three table writes and before the facts
-    assert audit["repo_snapshots"].uncommitted_rows == 0
+def test_readers_see_nothing_of_an_interrupted_load(spark, small_dir):
+    t, wh = jobs._t(spark, small_dir), jobs.seeded_warehouse(spark, small_dir)
+    given = t.pages(), t.payloads(), t.accounts()
+    first, second = L.pending_run_dates(wh, given[0])[:2]
+    L.load_run_date(wh, *given, first)
+    before = M.fingerprint(wh)
+    with pytest.raises(M.Interrupted):
+        L.load_run_date(wh, *given, second, on_written=M.interrupt_after(5), parallel=False)
+    wh.refresh()
+    assert M.fingerprint(wh) == before and len(before) == 6
+    audit = {r.table_name: r for r in M.read_audit(wh).collect()}
+    assert {t: r.committed_rows for t, r in audit.items()} == {t: n for t, (n, _) in before.items()}
+    assert audit["repo_snapshots"].uncommitted_rows > 0
+
+
+def test_committed_read_finds_nothing_left_over(spark, small_dir):
+    audit = jobs.committed_read(spark, small_dir).collect()
+    assert len(audit) == 6 and all(r.uncommitted_rows == 0 for r in audit)
+
+
+def test_bootstrap_refuses_other_columns(spark, tmp_path):
+    spark.createDataFrame([("a", 1)], "source string, last_run int").write.parquet(f"{tmp_path}/ingestion_state.parquet")
+    with pytest.raises(ValueError, match="last_run timestamp_ntz"):
+        M.bootstrap(jobs.seeded_warehouse(spark, str(tmp_path)))
 
 
 def test_dedupe_keeps_every_view(spark, mid_dir):
