@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .functions.columns import iso_to_ntz
 from .operators.latest import first_per_key, last_per_key
+from .plans import activity, breaks, changes, periods
 from .plans import analytics as A
 from .plans import batch as B
 from .plans import history as H
@@ -25,7 +26,7 @@ from .plans import publish as P
 from .plans import quality as Q
 from .plans import recovery as R
 from .plans import views as V
-from .session import scratch_path
+from .session import checkpoint_dir, scratch_path
 from .sources import landed
 from .sources.tables import TableDir
 from .sources.warehouse import Warehouse
@@ -468,6 +469,26 @@ def star_growth_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.star_growth_totals(t.table("repo_snapshots"), t.table("repos"), t.table("companies"))
 
 
+def languages_used_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of languages that repositories combine, and how much more often than chance."""
+    t = _t(spark, tables_dir)
+    checkpoint_dir(spark)
+    return A.languages_used_together(t.table("language_snapshots"), t.table("languages"))
+
+
+def star_growth_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which a repository's star growth lastingly sped up or slowed down."""
+    return breaks.star_growth_breaks(_t(spark, tables_dir).table("repo_snapshots"))
+
+
+def active_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores a summary of each company's active repositories per day; returns how many
+    different ones changed within 7, 30 and 90 days, from these summaries alone."""
+    wh = seeded_warehouse(spark, tables_dir)
+    activity.store_activity(wh)
+    return activity.active_repositories(wh.table("daily_activity"))
+
+
 def company_history_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays every landed run date; returns company totals per day by the owner and login of that day."""
     names, logins = repo_name_history(spark, tables_dir), company_login_history(spark, tables_dir)
@@ -595,6 +616,12 @@ def partition_fact_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.partition_fact_tables(seeded_warehouse(spark, tables_dir))
 
 
+def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores both fact tables as periods of equal values; returns those of the metrics."""
+    rows = periods.compact_history(seeded_warehouse(spark, tables_dir))
+    return rows.select("repo_id", "valid_from", "valid_to", "stars", "forks", "open_issues", "run_dates")
+
+
 def refresh_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brings companies and repositories up to their newest landed names, owners and metadata."""
     return M.refresh_dimensions(seeded_warehouse(spark, tables_dir), _t(spark, tables_dir).pages())
@@ -646,6 +673,16 @@ def materialize_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.stored_view_totals(wh)
 
 
+def change_feed(spark: SparkSession, tables_dir: str, company_id: int = 19999001) -> DataFrame:
+    """Replays every landed run date and removes one company; returns what each publish changed per repository."""
+    t = _t(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
+    changes.start_log(wh)
+    L.replay(wh, t.pages(), t.payloads(), t.accounts())
+    M.remove_account(wh, company_id)
+    return changes.change_log(wh)
+
+
 def rerun_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interrupts the next run date's load between table writes, checks readers saw
     nothing of it, reruns it, and returns that date's metric rows."""

@@ -11,7 +11,9 @@ side rather than in one task.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -308,6 +310,35 @@ def star_growth_totals(snapshots: DataFrame, repos: DataFrame, companies: DataFr
     )
 
 
+def languages_used_together(language_snapshots: DataFrame, languages: DataFrame, least_percent: float = 0.5) -> DataFrame:
+    """Sets of two or more languages that at least two repositories and ``least_percent`` of all have together.
+
+    Frequent sets of any size come from Spark's FP-growth, which shares the
+    work out by language.  Lift compares a set's support with what its
+    languages would have by chance; it takes the supports of single languages,
+    at most one per stored language.
+    """
+    named = current_repo_languages(language_snapshots).join(language_dimension(languages), "language_id")
+    baskets = named.filter(F.col("language_name").isNotNull()).groupBy("repo_id").agg(F.collect_set("language_name").alias("items"))
+    baskets = baskets.select("items").checkpoint()  # read several times
+    total = baskets.count()
+    least = max(2, math.ceil(round(total * least_percent / 100, 6)))
+    # Half a repository less, so that rounding cannot move the limit.
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(baskets)
+    support = F.col("freq") / F.lit(float(total))
+    sets = model.freqItemsets.filter(F.col("freq") >= least)
+    single = sets.filter(F.size("items") == 1).select(F.struct(F.col("items")[0], support).alias("entry"))
+    supports = single.agg(F.map_from_entries(F.collect_list("entry")).alias("supports"))
+    by_chance = F.aggregate("languages", F.lit(1.0), lambda product, name: product * F.col("supports")[name])
+    return (
+        sets.filter(F.size("items") > 1)
+        .join(F.broadcast(supports))  # one row
+        .select(F.array_sort("items").alias("languages"), F.col("freq").alias("repo_count"), support.alias("support"), "supports")
+        .withColumn("lift", F.col("support") / by_chance)
+        .drop("supports")
+    )
+
+
 def new_repos_per_day(snapshots: DataFrame, repos: DataFrame, companies: DataFrame) -> DataFrame:
     """How many repositories each company name started tracking on each date."""
     starts = snapshots.groupBy("repo_id").agg(F.min("snapshot_date").alias("start_date"))

@@ -23,23 +23,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import WAREHOUSE_TABLES
-from ..sources.warehouse import STORED_VIEWS, Run, Warehouse
+from ..sources.warehouse import STORED_VIEWS, Branch, Run, Warehouse
 from . import views as V
+from .changes import log_changes, log_started
 
 CURRENT_TABLES = ("current_repo_metrics", "current_repo_languages")
 HISTORY_VIEWS = ("repo_daily_growth", "company_total_stars")
 
 
 def publish(run: Run, summary: dict | None = None) -> None:
-    """Commits a run that changed tables, with its stored views; SQL views registered on the warehouse show it from then on."""
+    """Commits a run that changed tables, with its stored views and logged changes; SQL views registered on the warehouse show it from then on."""
     if run.wh.has_table("company_total_stars") and set(run.written) & set(WAREHOUSE_TABLES) and run.kind != "load":
         write_views(run, run.wh.with_run(run), list(STORED_VIEWS))
+    if not is_branch(run.wh) and (run.withdrawn or set(run.written) & set(WAREHOUSE_TABLES)) and log_started(run.wh):
+        log_changes(run, run.wh, run.wh.with_run(run))
     run.commit(summary=summary)
     refresh_sql_views(run.wh)
 
 
+def is_branch(wh: Warehouse) -> bool:
+    return isinstance(wh, Branch)
+
+
 def refresh_sql_views(wh: Warehouse) -> None:
-    if V.views_registered(wh.spark, wh) and getattr(wh, "parent", None) is None:
+    if V.views_registered(wh.spark, wh) and not is_branch(wh):
         V.register_views(wh)
 
 

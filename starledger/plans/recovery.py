@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators.keys import upsert
 from ..schemas import UNIQUE_KEYS, WAREHOUSE_TABLES
 from ..sources.warehouse import Warehouse
+from .changes import log_changes, log_started
 from .load import LoadResult, load_run_date
 from .publish import publish, refresh_sql_views, store_views
 
@@ -89,6 +90,10 @@ def reload_failed_dates(wh: Warehouse, pages: DataFrame, payloads: DataFrame, ac
     ]
     if wh.has_table("company_total_stars"):
         store_views(branch)
+    if log_started(wh):  # readers of the log saw the dates as first loaded
+        run = branch.begin("log")
+        log_changes(run, wh, branch)
+        run.commit()
     branch.publish(withdrawn=[r.run_id for r in since if r.kind in ("load", "derive")])
     refresh_sql_views(wh)
     return results

@@ -83,10 +83,19 @@ STORED_VIEWS = {
     "repo_activity_score": "company_name string, repo_name string, activity_score bigint",
     "company_language_diversity": "company_name string, language_count bigint",
 }
-_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "date": T.DateType()}
+# The history as periods of equal values, and the daily sketches of active repositories.
+_PERIOD = "valid_from date, valid_to date, run_dates bigint"
+DERIVED_TABLES = {
+    "repo_periods": f"repo_id bigint, stars bigint, forks bigint, open_issues int, {_PERIOD}",
+    "language_periods": f"repo_id bigint, language_id bigint, bytes bigint, {_PERIOD}",
+    "period_dates": "table_name string, snapshot_date date",
+    "daily_activity": "company_name string, snapshot_date date, active binary",
+    "repo_changes": "repo_id bigint, change string, stars bigint, forks bigint, open_issues int, languages map<bigint;bigint>",
+}
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "date": T.DateType(), "binary": T.BinaryType(), "map<bigint;bigint>": T.MapType(T.LongType(), T.LongType())}
 EXTRA_TABLES |= {
     name: T.StructType([T.StructField(c, _TYPES[t]) for c, t in (column.split() for column in columns.split(", "))])
-    for name, columns in STORED_VIEWS.items()
+    for name, columns in (STORED_VIEWS | DERIVED_TABLES).items()
 }
 
 # Tables whose rows are kept even for runs that failed their checks.
@@ -154,14 +163,18 @@ class Warehouse:
         """Forgets the cached run list so the next read sees newly committed runs."""
         self._runs = None
 
-    def runs(self) -> list:
-        """Rows of the committed runs in effect, oldest first (small: one row per run)."""
+    def committed(self) -> list:
+        """Rows of all committed runs, withdrawn ones included, oldest first (small: one row per run)."""
         if self._runs is None:
             path = f"{self.root}/runs"
             stored = self.spark.read.schema(RUNS_SCHEMA).parquet(path).collect() if path_exists(self.spark, path) else []
-            self._runs = in_effect(stored)
+            self._runs = sorted(stored, key=lambda r: r.run_id)
         return self._runs
 
+    def runs(self) -> list:
+        """Rows of the committed runs in effect, oldest first."""
+        return in_effect(self.committed())
+
     def record(self, runs: list) -> None:
         """Commits runs: all of them become visible at once, as their rows land in one file."""
         df = self.spark.createDataFrame(runs, RUNS_SCHEMA)
@@ -229,6 +242,14 @@ class Warehouse:
         stored = self.spark.read.schema(with_run).parquet(f"{self.root}/tables/{table}")
         return stored.filter(F.col("run_id") == F.lit(run_id)).select(*schema.fieldNames())
 
+    def all_rows(self, table: str) -> DataFrame:
+        """Everything that committed runs ever appended to ``table``, withdrawn ones included, with their run_id."""
+        schema = T.StructType(table_schema(table).fields + [T.StructField("run_id", T.LongType())])
+        ids = [r.run_id for r in self.committed() if r.published and table in (r.written or [])]
+        if not ids or not path_exists(self.spark, f"{self.root}/tables/{table}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/tables/{table}").filter(F.col("run_id").isin(ids))
+
     # -- publishing -------------------------------------------------------------------
 
     def history(self, table: str) -> DataFrame:
