@@ -1,9 +1,10 @@
 """Document rates that bring a mixture of sources to target weights.
 
 A document may belong to several domains in part.  A classifier learned from
-labelled documents gives the probability of each domain; least squares then
-finds a rate for every document, never negative, such that the expected
-tokens of each domain match its target.  All of it is DataFrame expressions.
+labelled documents gives the probability of each domain; least squares by
+projected gradient then finds a rate for every document, never negative, such
+that the expected tokens of each domain match its target.  All of it is
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ _log = logging.getLogger(__name__)
 
 #: Labelled documents of each domain that the classifier learns from.
 MOST_PER_DOMAIN = 8000
-#: Words that it knows for each domain: those that tell it apart best.
-WORDS_PER_DOMAIN = 500
+#: Every word counts for the bucket that its hash falls into.
+BUCKETS = 1 << 16
 _PLACES = 1 << 40
 #: Fitting ends without all targets met after so many rounds in which the total gap did not shrink by a hundredth.
 PATIENCE = 10
@@ -35,31 +36,23 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
 
 
-def _word_hashes(words: Column) -> Column:
-    """Hashes of the distinct words."""
-    return F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w)))
+def _buckets(words: Column) -> Column:
+    """The distinct buckets of all words."""
+    return F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Log odds of domains for known words, each word counted once in a text; words are given by their hashes."""
+    """Log odds of domains for each bucket of words, counted once in a text; buckets never met say nothing."""
 
     domains: list[str]
     priors: list[float]
-    words: dict[int, list[float]] = field(repr=False)
+    odds: list[list[float]] = field(repr=False)
 
     def log_odds(self, words: Column) -> Column:
         """An array with the log odds of each domain, in the order of domains."""
-        priors = F.array(*map(F.lit, self.priors))
-        if not self.words:
-            return priors
-        slots = [[] for _ in range(1 << len(self.words).bit_length() + 1)]
-        for h, odds in self.words.items():
-            slots[h % len(slots)].append({"h": h, "odds": odds})
-        table = F.from_json(F.lit(json.dumps(slots)), "array<array<struct<h: bigint, odds: array<double>>>>")  # a constant, read once
-        entry = lambda h: F.filter(table[F.pmod(h, F.lit(len(slots))).cast("int")], lambda e: e["h"] == h)
-        met = F.flatten(F.transform(_word_hashes(words), entry))
-        return F.aggregate(met, priors, lambda a, e: F.zip_with(a, e["odds"], lambda x, y: x + y))
+        table = F.from_json(F.lit(json.dumps(self.odds)), "array<array<double>>")  # a constant, read once
+        return F.aggregate(_buckets(words), F.array(*map(F.lit, self.priors)), lambda a, b: F.zip_with(a, table[b], lambda x, y: x + y))
 
     @staticmethod
     def normalised(sums: Column) -> Column:
@@ -67,25 +60,11 @@ class DomainModel:
         return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, y: a + y))
 
 
-def _telling_words(counts: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """(word) the WORDS_PER_DOMAIN words of each domain that say most for it against all others.
-
-    counts has the texts (n) of each domain with each word, sizes the texts of each domain.
-    """
-    own = F.create_map(*[F.lit(x) for d, n in sizes.items() for x in (d, float(n))])[F.col("domain")]
-    inside = F.col("n") / own
-    outside = (F.sum("n").over(Window.partitionBy("word")) - F.col("n") + 0.5) / (F.lit(float(sum(sizes.values()))) - own + 1)
-    best = Window.partitionBy("domain").orderBy(F.desc("gain"), "word")
-    gains = counts.withColumn("gain", inside * F.log(inside / outside)).where("gain > 0")
-    return gains.withColumn("place", F.row_number().over(best)).where(F.col("place") <= WORDS_PER_DOMAIN).select("word").distinct()
-
-
 def train_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain") -> DomainModel:
     """Learn from at most MOST_PER_DOMAIN labelled ids of each domain, those that hash lowest.
 
     Every domain with a labelled document takes part, however rare it is.  The
-    driver gets at most WORDS_PER_DOMAIN words per domain, with a count for each
-    domain.
+    driver gets a number for each bucket and domain.
     """
     rows = labelled.where(F.col(domain_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(domain_col).cast("string").alias("domain")).distinct()
     rows = rows.join(docs.select(F.col(id_col).alias("id")).distinct(), "id", "left_semi").withColumn("place", F.pmod(F.xxhash64("id"), F.lit(_PLACES)))
@@ -93,49 +72,56 @@ def train_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     shares = {r.domain: r.n for r in rows.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
     domains = sorted(shares)
     if not domains:
-        return DomainModel([], [], {})
+        return DomainModel([], [], [])
     highest = F.create_map(*[F.lit(x) for d, n in shares.items() for x in (d, min(_PLACES, 2 * MOST_PER_DOMAIN * _PLACES // n))])[F.col("domain")]  # leaves about twice as many as needed to sort
     lowest = Window.partitionBy("domain").orderBy("place", "id")
     sample = rows.where(F.col("place") < highest).withColumn("nth", F.row_number().over(lowest)).where(F.col("nth") <= MOST_PER_DOMAIN).select("id", "domain")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-    texts = saved(texts.select("domain", _word_hashes(_words(F.col("text"))).alias("words")), "labelled-words")
+    texts = saved(texts.select("domain", _buckets(_words(F.col("text"))).alias("buckets")), "labelled-words")
     sizes = {r.domain: r.n for r in texts.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
-    counts = saved(texts.select("domain", F.explode("words").alias("word")).groupBy("word", "domain").agg(F.count(F.lit(1)).alias("n")), "word-counts")
-    met: dict[int, list[int]] = {}
-    for r in counts.join(F.broadcast(_telling_words(counts, sizes)), "word").collect():
-        met.setdefault(r.word, [0] * len(domains))[domains.index(r.domain)] = r.n
-    # A word counts once more in each domain at its overall rate, so that what a small domain has not shown yet says little.
-    odds = {w: [math.log((n + sum(own) / total) / (sizes[d] + 1)) for n, d in zip(own, domains)] for w, own in met.items()}
+    met = texts.select("domain", F.explode("buckets").alias("bucket")).groupBy("bucket")
+    counts = met.agg(F.count(F.lit(1)).alias("n"), F.array(*[F.count_if(F.col("domain") == d) for d in domains]).alias("own"))
+    odds = [[0.0] * len(domains)] * BUCKETS
+    for r in counts.collect():
+        # A bucket counts once more in each domain at its overall rate, so that what a small domain has not shown yet says little.
+        odds[r.bucket] = [round(math.log((n + r.n / total) / (sizes[d] + 1)), 4) for n, d in zip(r.own, domains)]
     return DomainModel(domains, [math.log(shares[d] / sum(shares.values())) for d in domains], odds)
 
 
-def _rate(cuts: list[float]) -> Column:
-    """The rate of a row with posteriors p, given what is taken from 1 for each domain."""
-    return F.greatest(F.lit(0.0), F.lit(1.0) - sum((F.col("p")[i] * F.lit(c) for i, c in enumerate(cuts)), F.lit(0.0)))
+def _rate(steps: list[list[float]]) -> Column:
+    """The rate of a row with posteriors p after the given gradient steps, each followed by the projection on rates of 0 or more."""
+    if not steps:
+        return F.lit(1.0)
+    slope = lambda step: F.aggregate(F.zip_with("p", step, lambda p, g: p * g), F.lit(0.0), lambda a, x: a + x)
+    return F.aggregate(F.lit(steps), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - slope(step)))
 
 
-def fit_rates(members: DataFrame, targets: list[float]) -> tuple[list[float], list[float]]:
-    """(cuts, tokens) by domain: the cuts for _rate and the tokens they lead to.
+def fit_rates(members: DataFrame, targets: list[float]) -> tuple[list[list[float]], list[float]]:
+    """(steps, tokens): the steps for _rate and the tokens by domain that they lead to.
 
     members has n (tokens) and p (posteriors), targets are tokens by domain.
-    Rates as close to 1 as the targets allow follow from one cut per domain.
-    Every round is one aggregation to a sum per domain, and moves each cut by
-    its domain's gap, until the targets are met or nothing gets better.
+    Starting from 1, the rates of all documents follow the projected gradient
+    of the squared gaps, each divided by its domain's tokens.  A document's
+    slope, for each of its tokens, is the mean of the relative gaps under its
+    posteriors; with that scale a step of 1 never overshoots.  A rate follows
+    from the row and the few numbers of each step, so no round writes a table:
+    each is one aggregation to a sum per domain.  It ends when the targets are
+    met or nothing gets better.
     """
     total = lambda x: [F.sum(x * F.col("p")[i]) for i in range(len(targets))]
     sizes = [s or 0.0 for s in members.agg(*total(F.col("n"))).first()]
-    cuts, have = [0.0] * len(targets), sizes
-    best, least, idle = (cuts, have), math.inf, 0
+    steps, have = [], sizes
+    best, least, idle = (steps, have), math.inf, 0
     while _unmet(have, targets):
-        gap = sum(abs(h - t) for h, t in zip(have, targets))
+        gap = math.sqrt(sum((h - t) ** 2 / s for h, t, s in zip(have, targets, sizes) if s))
         if gap < 0.99 * least:
-            best, least, idle = (cuts, have), gap, 0
+            best, least, idle = (steps, have), gap, 0
         elif (idle := idle + 1) >= PATIENCE:
             return best
-        cuts = [c + (h - t) / s if s else c for c, h, t, s in zip(cuts, have, targets, sizes)]
-        have = [s or 0.0 for s in members.withColumn("rate", _rate(cuts)).agg(*total(F.col("n") * F.col("rate"))).first()]
-    return cuts, have
+        steps = [*steps, [(h - t) / s if s else 0.0 for h, t, s in zip(have, targets, sizes)]]
+        have = [s or 0.0 for s in members.withColumn("rate", _rate(steps)).agg(*total(F.col("n") * F.col("rate"))).first()]
+    return steps, have
 
 
 def _unmet(have: list[float], targets: list[float]) -> list[int]:
@@ -175,13 +161,13 @@ def _rated(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | Non
         return given.select("id", "row_key", F.size(F.array_remove(_words(F.col("text")), "")).alias("n_words"), F.lit(None).cast("string").alias("domain"), F.lit(None).cast("double").alias("posterior"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     members = saved(_members(given, model, "text").select("id", "row_key", "n", "p"), "domain-members")
     targets = token_targets(members, model.domains, weights)
-    cuts, tokens = fit_rates(members, targets)
+    steps, tokens = fit_rates(members, targets)
     for i in _unmet(tokens, targets):
         _log.warning("domain %s gets %.0f tokens, its target is %.0f", model.domains[i], tokens[i], targets[i])
     for domain in sorted(set(weights or {}) - set(model.domains)):
         _log.warning("domain %s has a weight but no labelled document", domain)
     likeliest = F.array(*map(F.lit, model.domains))[(F.array_position("p", F.array_max("p")) - 1).cast("int")]
-    rated = members.withColumn("rate", _rate(cuts))
+    rated = members.withColumn("rate", _rate(steps))
     return rated.select("id", "row_key", F.col("n").alias("n_words"), likeliest.alias("domain"), F.array_max("p").alias("posterior"), "rate", _copies(F.col("rate")).alias("copies"))
 
 

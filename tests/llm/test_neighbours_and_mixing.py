@@ -103,6 +103,23 @@ def test_fitting_goes_on_until_targets_are_met_or_cannot_be(spark):
     assert tokens[0] < 900 and tokens[1] > 100
 
 
+def test_rates_are_the_best_that_none_below_zero_can_be(spark):
+    kinds = [(100, [0.9, 0.1, 0.0]), (80, [0.2, 0.7, 0.1]), (50, [0.3, 0.3, 0.4])]
+    members = spark.createDataFrame(kinds * 4, "n long, p array<double>").coalesce(1)
+    tokens = np.array([[n * x for x in p] for n, p in kinds]) * 4
+    sizes = tokens.sum(axis=0)
+    targets = np.array([100.0, 700.0, 120.0])
+    steps, have = mixing.fit_rates(members, targets.tolist())
+    rates = np.array([r.rate for r in members.limit(3).select(mixing._rate(steps).alias("rate")).collect()])
+    assert np.allclose(rates @ tokens, have)
+    # Every mix of three rates on a fine grid
+    grid = np.stack(np.meshgrid(*[np.linspace(0, 4, 161)] * 3), axis=-1).reshape(-1, 3)
+    loss = lambda rate: ((rate @ tokens - targets) ** 2 / sizes).sum(axis=-1)
+    best = grid[loss(grid).argmin()]
+    assert best.min() == 0 and rates.min() == 0
+    assert loss(rates) <= loss(best) * 1.02 and np.allclose(rates, best, atol=0.1)
+
+
 def test_domains_that_miss_their_target_are_logged(spark, sentences, caplog):
     docs = spark.createDataFrame([(i, sentences(lang, 60, i), lang) for i, lang in enumerate(["en", "de"] * 20)], "doc_id long, text string, domain string")
     document_rates(docs, docs, {"en": 0.5, "xx": 0.5})
