@@ -11,12 +11,15 @@ word, so three passes share the work:
    in a count-min sketch, kept as the cells it has touched; Spark merges these
    sketches by adding cells up.
 2. Cells counted twice or more are sent to all tasks as bit maps of a fixed
-   size.  A sketch only overestimates, so a window whose anchor it counts once
-   is unique and goes no further.  All others are grouped exactly.
+   size.  The sketch itself is never sent, so it has many more cells, and only
+   repeated anchors fill the maps.  A sketch only overestimates, so a window
+   whose anchor it counts once is unique and goes no further.  All others are
+   grouped exactly.  Of equal windows that one task meets, only one joins its
+   group, on behalf of all, so that a passage in every text stays a small group.
 3. The positions of repeated windows go back to their texts.
 
-A corpus that fills the sketch only sends more windows to the second pass;
-the result is the same for every sketch size.
+A corpus that fills the maps only sends more windows to the second pass;
+the result is the same for every size.
 """
 
 from __future__ import annotations
@@ -34,9 +37,11 @@ from starledger.llm.storage import saved
 
 #: Words of an anchor.
 ANCHOR_WORDS = 8
-#: Cells of each of the two rows of the sketch, as a power of two; 2**27 cells are a bit map of 16 MB.
+#: Bits of the map for each of the two rows of the sketch, as a power of two; 2**27 are 16 MB.
 SKETCH_BITS = 27
-#: Anchors that a task gathers before it merges equal cells.
+#: The sketch has 2**_FINER times as many cells as the maps have bits.
+_FINER = 9
+#: Anchors, or windows, that a task gathers before it merges equal ones.
 _HELD = 1 << 21
 
 
@@ -64,7 +69,7 @@ def _cells(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(docs: DataFrame, text_col: str, width: int, bits: int) -> DataFrame:
-    """(cell, n): how often each touched cell of the merged sketch was counted."""
+    """(cell, n): how often each touched cell of the merged sketch with 2**bits cells a row was counted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -86,16 +91,42 @@ def _sketch(docs: DataFrame, text_col: str, width: int, bits: int) -> DataFrame:
     return docs.select(text_col).mapInArrow(count, "cell long, n int").groupBy("cell").agg(F.sum("n").alias("n"))
 
 
+def _one_for_all(key: np.ndarray, check: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(group, n) of windows: of equal ones the first keeps its key and counts twice.
+
+    The others count twice as well, each in a group of its own.
+    """
+    order = np.argsort(key, kind="stable")
+    same = np.append(False, (key[order][1:] == key[order][:-1]) & (check[order][1:] == check[order][:-1]))
+    n = np.ones(len(key), np.int32)
+    n[order[same | np.append(same[1:], False)]] = 2
+    others = order[same]
+    group = key.copy()
+    group[others] ^= texts.mix(others.astype(np.uint64) + np.uint64(1))
+    return group, n
+
+
 def repeated_windows(docs: DataFrame, width: int, id_col: str = "doc_id", text_col: str = "text", sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """(row_key, id, starts): sorted first words of each text's repeated windows.
 
     row_key is a hash of id and text, so that rows that share an id stay
     apart.  Texts without repeated windows have no row.
     """
-    repeated = bit_map(_sketch(docs, text_col, width, sketch_bits).where("n > 1"), sketch_bits + 1)
+    finest = sketch_bits + _FINER
+    row = F.shiftright("cell", finest) * (1 << sketch_bits)
+    counted = _sketch(docs, text_col, width, finest).where("n > 1")
+    repeated = bit_map(counted.select((row + F.col("cell") % (1 << sketch_bits)).alias("cell")), sketch_bits + 1)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = repeated.value
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def merged() -> pa.RecordBatch:
+            key, check, row_key, start = map(np.concatenate, zip(*held))
+            held.clear()
+            group, n = _one_for_all(key, check)
+            return pa.record_batch({"key": group.view(np.int64), "check": check.view(np.int32), "row_key": row_key, "start": start, "n": n})
+
         for batch in batches:
             for rows, data, offsets in texts.text_slices(batch, text_col):
                 begins, ends, bounds = texts.word_spans(data, offsets)
@@ -106,20 +137,19 @@ def repeated_windows(docs: DataFrame, width: int, id_col: str = "doc_id", text_c
                 keep = keep[is_set(flags, second[keep])]
                 if len(keep):
                     starts, text = starts[keep], text[keep]
-                    yield pa.record_batch(
-                        {
-                            "key": texts.span_hashes(words, starts, starts + width, "words").view(np.int64),
-                            "check": (texts.span_hashes(words, starts, starts + width, "check") >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                            "row_key": rows.column("row_key").take(pa.array(text)),
-                            "start": (starts - bounds[text]).astype(np.int32),
-                        }
-                    )
+                    key = texts.span_hashes(words, starts, starts + width, "words")
+                    check = (texts.span_hashes(words, starts, starts + width, "check") >> np.uint64(32)).astype(np.uint32)
+                    held.append((key, check, rows.column("row_key").to_numpy()[text], (starts - bounds[text]).astype(np.int32)))
+                    if sum(len(own[0]) for own in held) > _HELD:
+                        yield merged()
+        if held:
+            yield merged()
 
     keyed = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(text_col))
-    found = keyed.mapInArrow(candidates, "key long, check int, row_key long, start int")
+    found = keyed.mapInArrow(candidates, "key long, check int, row_key long, start int, n int")
     same = Window.partitionBy("key", "check")
     return (
-        found.withColumn("n", F.count(F.lit(1)).over(same))
+        found.withColumn("n", F.sum("n").over(same))
         .where("n > 1")
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set("start")).alias("starts"))

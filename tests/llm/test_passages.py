@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from starledger.llm import passages
 from starledger.llm.passages import remove_repeated_passages
 
 
@@ -47,6 +49,21 @@ def test_equals_a_count_of_all_windows(spark, bits):
     assert sorted(map(tuple, got), key=key) == sorted(brute(rows, 10), key=key)
 
 
+def test_equal_windows_of_one_task_join_their_group_once():
+    key, check = np.array([7, 5, 7, 9, 7, 5], np.uint64), np.array([1, 1, 1, 1, 2, 1], np.uint32)
+    group, n = passages._one_for_all(key, check)
+    assert n.tolist() == [2, 2, 2, 1, 1, 2]
+    assert group[[0, 1, 3, 4]].tolist() == [7, 5, 9, 7] and len(set(group[[2, 5]].tolist()) | {5, 7, 9}) == 5
+
+
+def test_a_passage_in_every_text(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_HELD", 100)
+    rows = [(i, f"a{i} " + "one made up passage that stands in every text " * (1 + i % 3) + f"z{i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = remove_repeated_passages(docs, 6, sketch_bits=15).collect()
+    assert sorted(map(tuple, got)) == sorted(brute(rows, 6))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs, 5, sketch_bits=15).collect() == []
