@@ -41,8 +41,10 @@ ANCHOR_WORDS = 8
 SKETCH_BITS = 27
 #: The sketch has 2**_FINER times as many cells as the maps have bits.
 _FINER = 9
-#: Anchors, or windows, that a task gathers before it merges equal ones.
+#: Anchors that a task gathers before it merges equal cells.
 _HELD = 1 << 21
+#: Windows that a task gathers before it merges equal ones.
+_HELD_WINDOWS = 1 << 18
 
 
 def _window_anchors(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -140,7 +142,7 @@ def repeated_windows(docs: DataFrame, width: int, id_col: str = "doc_id", text_c
                     key = texts.span_hashes(words, starts, starts + width, "words")
                     check = (texts.span_hashes(words, starts, starts + width, "check") >> np.uint64(32)).astype(np.uint32)
                     held.append((key, check, rows.column("row_key").to_numpy()[text], (starts - bounds[text]).astype(np.int32)))
-                    if sum(len(own[0]) for own in held) > _HELD:
+                    if sum(len(own[0]) for own in held) > _HELD_WINDOWS:
                         yield merged()
         if held:
             yield merged()

@@ -57,7 +57,7 @@ def test_equal_windows_of_one_task_join_their_group_once():
 
 
 def test_a_passage_in_every_text(spark, monkeypatch):
-    monkeypatch.setattr(passages, "_HELD", 100)
+    monkeypatch.setattr(passages, "_HELD_WINDOWS", 100)
     rows = [(i, f"a{i} " + "one made up passage that stands in every text " * (1 + i % 3) + f"z{i}") for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = remove_repeated_passages(docs, 6, sketch_bits=15).collect()
