@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from starledger.session import scratch_path
 
@@ -17,3 +20,19 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def saved_once(spark: SparkSession, make: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """The table that an earlier call finished in folder, or else that of make, written there.
+
+    Each attempt has a folder of its own, and only a finished one holds the mark
+    of success, so what a broken attempt left behind is never read.
+    """
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    if found:
+        return spark.read.parquet(found[0].getPath().getParent().toString())
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    made = make()
+    made.write.parquet(path)
+    return spark.read.schema(made.schema).parquet(path)
