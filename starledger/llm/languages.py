@@ -62,7 +62,9 @@ class LanguageModel:
         grams, edges = _buckets(data, offsets)
         sums = np.tile(self.priors, (len(offsets) - 1, 1))
         filled = np.flatnonzero(edges[1:] > edges[:-1])
-        if len(filled):
+        if len(data) > texts.SLICE_BYTES:  # one long text: its n-grams are counted first, so no row per character is held
+            sums += sum(np.bincount(own, minlength=len(self.weights)) for own in grams) @ self.weights
+        elif len(filled):
             scores = self.weights[grams[0]]
             for own in grams[1:]:
                 scores += self.weights[own]
@@ -118,10 +120,11 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns keep, then lang_pred and its probability score, for every row.
 
-    The whole text counts.  A null text or one without a letter is `und` with
+    Kept columns that have one of these two names are left out.  The whole text counts.  A null text or one without a letter is `und` with
     score 0, as is every text when the model has learned no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value

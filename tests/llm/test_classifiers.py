@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from starledger.llm.languages import identify_languages, train_languages
 from starledger.llm.quality import QualityModel, fit_hinge, keep_good, score_quality, train_quality
@@ -85,3 +88,36 @@ def test_a_score_does_not_depend_on_neighbours(spark, sentences):
 def test_no_labelled_language(spark):
     none = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert identify_languages(none, train_languages(none)).first().lang_pred == "und"
+
+
+def test_languages_equal_plain_naive_bayes(spark):
+    known = [("abcab ab", "x"), ("bcd", "x"), ("Abd dda é", "y"), ("ca", "z"), ("", "z")]
+    asked = ["ab", "DDA", "a é b", "zq", "bcdbcd", "cab " * 30_000]
+    grams = lambda text: Counter(text.lower()[i : i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1))
+    counts = {lang: sum((grams(t) for t, own in known if own == lang), Counter()) for lang in "xyz"}
+    size = 1 << 16
+
+    def chances(text):
+        logs = {}
+        for lang, own in counts.items():
+            total = sum(own.values()) + size / 2
+            prior = sum(lang == other for _, other in known) / len(known)
+            logs[lang] = math.log(prior) + sum(n * math.log((own[g] + 0.5) / total) for g, n in grams(text).items())
+        top = max(logs.values())
+        return {lang: math.exp(v - top) / sum(math.exp(w - top) for w in logs.values()) for lang, v in logs.items()}
+
+    model = train_languages(spark.createDataFrame(known, "text string, lang string"))
+    got = identify_languages(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()
+    assert len(got) == len(asked)
+    for r in got:
+        due = chances(asked[r.doc_id])
+        assert r.lang_pred == max(due, key=due.get) and r.score == pytest.approx(due[r.lang_pred], abs=1e-6)
+
+
+def test_languages_of_an_empty_table_and_clashing_names(spark):
+    frame = spark.createDataFrame([(1, "der die", "de", 5, "a"), (2, "the of", "en", 6, "b")], "doc_id long, text string, lang string, score int, lang_pred string")
+    model = train_languages(frame)
+    got = identify_languages(frame, model, keep=("doc_id", "score", "lang_pred"))
+    assert got.columns == ["doc_id", "lang_pred", "score"]
+    assert {(r.doc_id, r.lang_pred) for r in got.collect()} == {(1, "de"), (2, "en")}
+    assert identify_languages(frame.limit(0), model).collect() == []
