@@ -17,7 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.latest import rank_within_groups, top_n_per_group
+from ..operators.latest import rank_within_groups, spread_by_key, top_n_per_group
 from .views import company_total_stars, current_repo_languages, current_repo_metrics, language_dimension, repo_daily_growth, repo_dimension
 
 
@@ -68,7 +68,8 @@ def star_growth_leaders(
 def company_daily_rollup(snapshots: DataFrame, repos: DataFrame, companies: DataFrame) -> DataFrame:
     """Per company name and day: repository count and totals of stars, forks and open issues."""
     per_repo = (
-        snapshots.join(repo_dimension(repos, companies), "repo_id")
+        spread_by_key(snapshots, "repo_id")
+        .join(repo_dimension(repos, companies), "repo_id")
         .groupBy("company_name", "snapshot_date", "repo_id")
         .agg(F.max("stars").alias("stars"), F.max("forks").alias("forks"), F.max("open_issues").alias("open_issues"))
     )
