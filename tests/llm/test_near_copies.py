@@ -61,6 +61,15 @@ def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, k, percent, block,
     assert sorted(map(tuple, got)) == brute(rows, k, percent)
 
 
+def test_class_hashes_travel_in_many_small_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BUCKET_SHINGLES", 700)
+    monkeypatch.setattr(near_copies, "_HELD_KEYS", 300)
+    rows = made_up_rows(60)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    got = near_copy_groups(docs, 4, 85).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got)) == brute(rows, 4, 85)
+
+
 def test_one_of_each_group_stays(spark):
     rows = made_up_rows(40)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows + rows[:5]], "doc_id long, text string, component string")
