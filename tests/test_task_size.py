@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starledger import jobs
 from starledger.operators import latest
@@ -25,3 +26,18 @@ def test_history_is_dealt_out_by_rows(spark, mid_dir, monkeypatch, name):
     dealt = query(spark, mid_dir)
     assert dealt_tasks(dealt) >= 9
     assert sorted(norm_rows(dealt.collect()), key=str) == sorted(whole, key=str)
+
+
+@pytest.mark.parametrize("name", ["join_repo_company"])
+def test_rows_of_the_history_stay_in_small_tasks(spark, mid_dir, monkeypatch, name):
+    query = getattr(jobs, name)
+    whole = norm_rows(query(spark, mid_dir).collect())
+    monkeypatch.setattr(latest, "TASK_ROWS", len(whole) // 9)
+    dealt = query(spark, mid_dir)
+    if name == "join_repo_company":
+        broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # a real history is never the small side
+        per_task = dealt.groupBy(F.spark_partition_id()).count().collect()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        assert len(per_task) >= 9 and max(r["count"] for r in per_task) < len(whole) / 3
+    assert sorted(norm_rows(dealt.collect()), key=str) == sorted(whole, key=str)
