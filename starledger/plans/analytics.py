@@ -17,7 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.latest import rank_within_groups, spread_by_key, top_n_per_group
+from ..operators.latest import rank_within_groups, spread_by_key, tasks_for, top_n_per_group
 from .views import company_total_stars, current_repo_languages, current_repo_metrics, language_dimension, repo_daily_growth, repo_dimension
 
 
@@ -150,10 +150,11 @@ def repo_rank_history(snapshots: DataFrame, repos: DataFrame, companies: DataFra
     is ranked with ``rank_within_groups``, which spreads a group over many
     tasks instead of sorting it in one.
     """
-    rows = snapshots.join(repo_dimension(repos, companies), "repo_id").dropDuplicates(["repo_id", "snapshot_date"])
-    ranked = rank_within_groups(
-        rows, ["company_name", "snapshot_date"], [F.desc("stars"), F.asc("repo_name"), F.asc("repo_id")]
-    )
+    tasks = tasks_for(snapshots)
+    facts = spread_by_key(snapshots.select("repo_id", "snapshot_date", "stars"), "repo_id", tasks)
+    rows = facts.join(repo_dimension(repos, companies), "repo_id").dropDuplicates(["repo_id", "snapshot_date"])
+    order = [F.desc("stars"), F.asc("repo_name"), F.asc("repo_id")]
+    ranked = rank_within_groups(rows, ["company_name", "snapshot_date"], order, tasks=tasks)
     return ranked.select("snapshot_date", "company_name", "repo_id", "stars", "rank")
 
 

@@ -28,7 +28,7 @@ def test_history_is_dealt_out_by_rows(spark, mid_dir, monkeypatch, name):
     assert sorted(norm_rows(dealt.collect()), key=str) == sorted(whole, key=str)
 
 
-@pytest.mark.parametrize("name", ["join_repo_company"])
+@pytest.mark.parametrize("name", ["join_repo_company", "repo_rank_history"])
 def test_rows_of_the_history_stay_in_small_tasks(spark, mid_dir, monkeypatch, name):
     query = getattr(jobs, name)
     whole = norm_rows(query(spark, mid_dir).collect())
