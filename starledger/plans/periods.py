@@ -22,13 +22,14 @@ def value_periods(facts: DataFrame) -> DataFrame:
     Run dates are those found in facts.  Within one stretch of equal values the
     number of the run date and the row's own place grow alike, so their
     difference names the stretch.  One shuffle serves the window and the
-    aggregate, and a window holds one row per run date.
+    aggregate, and a window holds one row per run date.  Run dates are numbered
+    after it, so that it moves no more than the facts.
     """
     values = [c for c in facts.columns if c != "snapshot_date"]
     days = facts.select("snapshot_date").distinct()
     numbered = days.withColumn("nth", F.row_number().over(Window.orderBy("snapshot_date")))  # one row per run date
     place = F.dense_rank().over(Window.partitionBy(*values).orderBy("nth"))
-    stretches = facts.join(numbered, "snapshot_date").withColumn("stretch", F.col("nth") - place)
+    stretches = facts.repartition(*values).join(F.broadcast(numbered), "snapshot_date").withColumn("stretch", F.col("nth") - place)
     return stretches.groupBy(*values, "stretch").agg(
         F.min("snapshot_date").alias("valid_from"),
         F.max("snapshot_date").alias("valid_to"),
@@ -36,15 +37,41 @@ def value_periods(facts: DataFrame) -> DataFrame:
     ).drop("stretch")
 
 
+def _run_dates(wh: Warehouse, table: str) -> DataFrame:
+    """One row: the ascending run dates of a fact table that is stored as periods."""
+    days = wh.table("period_dates").filter(F.col("table_name") == table)
+    return F.broadcast(days.agg(F.sort_array(F.collect_list("snapshot_date")).alias("calendar")))
+
+
+def _days_of_period():
+    """A period's run dates, taken from the calendar."""
+    return F.slice("calendar", F.array_position("calendar", F.col("valid_from")).cast("int"), F.col("run_dates").cast("int"))
+
+
 def daily_rows(wh: Warehouse, table: str) -> DataFrame:
     """The distinct rows of a fact table, written out from its stored periods."""
-    days = wh.table("period_dates").filter(F.col("table_name") == table)
-    calendar = days.agg(F.sort_array(F.collect_list("snapshot_date")).alias("calendar"))  # one row: the run dates
-    own = F.slice("calendar", F.array_position("calendar", F.col("valid_from")).cast("int"), F.col("run_dates").cast("int"))
-    written = wh.table(PERIOD_TABLES[table]).join(F.broadcast(calendar)).withColumn("snapshot_date", F.explode(own))
+    written = wh.table(PERIOD_TABLES[table]).join(_run_dates(wh, table)).withColumn("snapshot_date", F.explode(_days_of_period()))
     return written.select(*wh.table(table).columns)
 
 
+def unlike_rows(wh: Warehouse, table: str) -> DataFrame:
+    """Rows that a fact table has and its stored periods lack, or have more than once, and the reverse.
+
+    Periods are dealt out whole and written out by day only where they meet
+    the facts of the same values, so the history is shuffled once.
+    """
+    facts = wh.table(table)
+    values = [c for c in facts.columns if c != "snapshot_date"]
+    given = facts.select(*values, F.col("snapshot_date").alias("valid_from"), F.lit(None).cast("bigint").alias("run_dates"))
+    stored = wh.table(PERIOD_TABLES[table]).select(*values, "valid_from", "run_dates")
+    is_given = F.col("run_dates").isNull()
+    days = F.when(is_given, F.array("valid_from")).otherwise(_days_of_period())
+    daily = given.unionByName(stored).repartition(*values).join(_run_dates(wh, table)).select(
+        *values, is_given.cast("int").alias("given"), F.explode(days).alias("snapshot_date")
+    )
+    return daily.groupBy(*facts.columns).agg(F.max("given").alias("given"), F.sum(1 - F.col("given")).alias("read")).filter("given != read")
+
+
 def compact_history(wh: Warehouse) -> DataFrame:
     """Stores both fact tables as periods, once they read back as the daily rows; returns the periods of the metrics."""
     run = wh.begin("derive")
@@ -54,9 +81,7 @@ def compact_history(wh: Warehouse) -> DataFrame:
     run.replace("period_dates", days[0].unionByName(days[1]))
     stored = wh.with_run(run)
     for table in FACT_TABLES:
-        given = wh.table(table).distinct().withColumn("side", F.lit(1))
-        both = given.unionByName(daily_rows(stored, table).withColumn("side", F.lit(-1)))
-        if not both.groupBy(*wh.table(table).columns).agg(F.sum("side").alias("side")).filter("side != 0").isEmpty():
+        if not unlike_rows(stored, table).isEmpty():
             raise ValueError(f"the periods of {table} do not read back as its daily rows")
     run.commit()
     return wh.table("repo_periods")

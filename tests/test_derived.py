@@ -28,6 +28,21 @@ def test_periods_match_sql(spark, request, which):
     assert_same(jobs.compact_history(spark, tables_dir), duck(tables_dir).sql(periods.COMPACT_HISTORY_SQL).fetchall())
 
 
+def test_periods_are_compared_with_the_facts_in_one_shuffle_of_them(spark, small_dir):
+    wh = jobs.seeded_warehouse(spark, small_dir)
+    periods.compact_history(wh)
+    unlike = periods.unlike_rows(wh, "repo_snapshots")
+    plan = unlike._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert unlike.isEmpty()
+    run = wh.begin("derive")
+    stored = wh.table("repo_periods")
+    one = stored.orderBy("repo_id", "valid_from").limit(1)
+    run.replace("repo_periods", stored.unionByName(one))  # made-up damage: one period stands twice
+    run.commit()
+    assert periods.unlike_rows(wh, "repo_snapshots").count() == one.first().run_dates
+
+
 def test_periods_end_where_a_run_date_lacks_the_repository(spark):
     day = lambda n: DAY + dt.timedelta(days=n)
     # Run dates 0, 1, 4, 5; repository 1 lacks the third, repository 2 returns to its first value.
