@@ -6,32 +6,31 @@ company current.  It is one streaming query:
 
 1. The stored history is its first input: each repository's latest metrics, with
    the company stored for it.  Any landed record replaces them.
-2. State per repository holds its newest values.  Of the latest run date the
-   record first in arrival order counts, as in the daily load, so neither the
-   order in which pages land nor a repeated page matters.
+2. Each micro-batch keeps the newest values it has of every repository.  Of the
+   latest run date the record first in arrival order counts, as in the daily
+   load, so neither the order in which pages land nor a repeated page matters.
 3. A repository whose values change gives two rows: the old values taken away
    from their company and the new ones added.  Summed per company and
    micro-batch they are appended to a table of changes, whose sums are the totals.
 
-A micro-batch therefore costs work in step with the records that it brings, and
+A micro-batch reads the kept values once and writes only those that it changes;
 a company with very many repositories is spread over all of them.  A restart goes
 on from the query's checkpoint.  A micro-batch that is repeated after a crash
-appends the same rows under the same number again, and the totals count them once.
+looks at the values of those before it only, so it appends the same rows under the
+same number again, and the totals count them once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans.batch import validate_records
 from ..plans.views import current_repo_metrics
 from ..schemas import LISTING_PAGES
+from ..session import scratch_path
 from ..sources.landed import parse_listing_records
 from ..sources.tables import path_exists
 
@@ -39,6 +38,7 @@ from ..sources.tables import path_exists
 VALUES = "stored int, days_back int, account string, page int, pos int, company_id long, stars long, forks long, issues long"
 CHANGES = "company_id long, repo_count long, total_stars long, total_forks long, total_open_issues long"
 _TOTALS = ["repo_count", "total_stars", "total_forks", "total_open_issues"]
+_VALUE_NAMES = [column.split()[0] for column in VALUES.split(", ")]
 _LOWEST = -(2**31)
 
 
@@ -86,21 +86,26 @@ def landed_values(pages: DataFrame) -> DataFrame:
     )
 
 
-def _keep_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Updates one repository's newest values; gives what changes for its companies."""
-    old = tuple(state.get) if state.exists else None
-    newest = old
-    for rows in batches:
-        first = min(rows.drop(columns="repo_id").itertuples(index=False, name=None), default=None)
-        if first is not None and (newest is None or first < newest):
-            newest = first
-    if newest == old:
-        return
-    state.update(newest)
-    moves = [(newest[5], 1, *newest[6:])]
-    if old:
-        moves.append((old[5], -1, *(-n for n in old[6:])))
-    yield pd.DataFrame(moves, columns=["company_id", *_TOTALS])
+def _newest(values: DataFrame, name: str) -> DataFrame:
+    """Each repository's newest values as one struct: the smallest, as its place stands first."""
+    return values.groupBy("repo_id").agg(F.min(F.struct(*_VALUE_NAMES)).alias(name))
+
+
+def _moves(changed: DataFrame) -> DataFrame:
+    """What repositories (was, now) take from their old companies and bring to the new ones."""
+
+    def move(values: str, sign: int):
+        own = lambda c: F.col(f"{values}.{c}") * sign
+        return F.struct(
+            F.col(f"{values}.company_id").alias("company_id"),
+            F.lit(sign).cast("long").alias("repo_count"),
+            own("stars").alias("total_stars"),
+            own("forks").alias("total_forks"),
+            own("issues").alias("total_open_issues"),
+        )
+
+    both = F.when(F.col("was").isNull(), F.array(move("now", 1))).otherwise(F.array(move("now", 1), move("was", -1)))
+    return changed.select(F.explode(both).alias("move")).select("move.*")
 
 
 class LiveTotals:
@@ -108,8 +113,7 @@ class LiveTotals:
 
     ``snapshots`` and ``repos`` are the stored history; they are read when the
     totals start for the first time.  ``state_dir`` keeps all progress, and must
-    be a shared folder.  The session's number of shuffle partitions at the first
-    start stays that of the state.
+    be a shared folder.
     """
 
     def __init__(self, spark: SparkSession, pages_dir: str, snapshots: DataFrame, repos: DataFrame, state_dir: str, max_files_per_trigger: int | None = None):
@@ -127,9 +131,26 @@ class LiveTotals:
             stored_values(self.snapshots, self.repos).write.mode("append").parquet(path)
         return path
 
+    def _kept(self, batch_id: int) -> DataFrame:
+        """All values that micro-batches before this one kept."""
+        path, schema = f"{self.state_dir}/newest", f"repo_id long, {VALUES}, batch_id long"
+        kept = self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+        return kept.where(F.col("batch_id") < batch_id)
+
+    def _saved(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_path(self.spark, purpose)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("company_id").agg(*[F.sum(c).alias(c) for c in _TOTALS])
-        sums.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{self.state_dir}/changes")
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        came = self._saved(batch, "landed-values")  # the records are parsed once
+        before = self._kept(batch_id).join(came.select("repo_id").distinct(), "repo_id", "left_semi")
+        changed = _newest(came, "now").join(_newest(before, "was"), "repo_id", "left").where("was is null or now < was")
+        changed = self._saved(changed, "changed-values")
+        changed.select("repo_id", "now.*", number).write.mode("append").parquet(f"{self.state_dir}/newest")
+        sums = _moves(changed).groupBy("company_id").agg(*[F.sum(c).alias(c) for c in _TOTALS])
+        sums.select("*", number).write.mode("append").parquet(f"{self.state_dir}/changes")
 
     def run_available(self) -> None:
         """Brings the totals up to date with every page that has landed so far."""
@@ -139,13 +160,9 @@ class LiveTotals:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         stored = reader.schema(f"repo_id long, {VALUES}").parquet(history)
         landed = landed_values(reader.schema(LISTING_PAGES).parquet(self.pages_dir))
-        changes = (
-            stored.unionByName(landed)
-            .groupBy("repo_id")
-            .applyInPandasWithState(_keep_newest, CHANGES, VALUES, "update", GroupStateTimeout.NoTimeout)
-        )
         query = (
-            changes.writeStream.outputMode("update")
+            stored.unionByName(landed)
+            .writeStream
             .foreachBatch(self._append)
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
             .trigger(availableNow=True)

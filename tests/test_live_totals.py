@@ -90,3 +90,14 @@ def test_order_and_grouping_of_pages_do_not_matter(spark, tmp_path, seed):
     live = LiveTotals(spark, f"{tmp_path}/pages/*", *history(spark), f"{tmp_path}/state", max_files_per_trigger=seed)
     live.run_available()
     assert rows(live) == AFTER
+
+
+def test_only_changed_repositories_are_written_again(spark, tmp_path):
+    live = LiveTotals(spark, f"{tmp_path}/pages/*", *history(spark), f"{tmp_path}/state")
+    kept = lambda: spark.read.parquet(f"{tmp_path}/state/newest").count()
+    land(spark, f"{tmp_path}/pages", "0", PAGES)
+    live.run_available()
+    before = kept()
+    land(spark, f"{tmp_path}/pages", "1", [*PAGES, page(6, "a", 1, [rec(7, 100, 1)])])
+    live.run_available()
+    assert kept() == before + 1
