@@ -5,9 +5,10 @@ For run date D the load
 1. checks the gate: no malformed page and no batch record missing a required
    field.  A failed date publishes nothing but its quarantined input and a
    summary row, so tables and cursors stay as they were;
-2. freezes the run's intermediates (the batch, the new languages, the full
-   snapshots) with reliable checkpoints, so every later write reads the same
-   rows and a lost executor recomputes from saved data, not the history;
+2. saves the run's intermediates (the batch, its metrics, its languages and
+   their new ids), so every later write reads the same rows and a lost executor
+   recomputes from saved data.  Rows carried forward are read from the kept
+   current-state tables where they are written;
 3. appends new companies, repositories, languages and both fact tables
    (skipping stored keys), replaces the cursors and the two kept current-state
    tables, appends the quarantine and the warnings, and brings the stored views
@@ -16,8 +17,8 @@ For run date D the load
 
 Repeating a published date adds nothing and changes no table.  Carry-forward
 reads the kept current-state tables (one row per repository, or per
-repository and language) instead of the whole history; only the first run on a
-seeded warehouse derives them from the history.
+repository and language) instead of the whole history.  The first run on a
+seeded warehouse derives them from the history and publishes them beforehand.
 """
 
 from __future__ import annotations
@@ -111,32 +112,34 @@ def load_run_date(
     """
     spark = wh.spark
     checkpoint_dir(spark)
+    keep_current_tables(wh)
     batch = make_batch(wh, pages, payloads, accounts, run_date, usable_only)
     run = wh.begin("load", batch.run_date, on_written)
-    if not wh.has_table("current_repo_metrics"):
-        concurrently([lambda: batch.freeze("current_metrics"), lambda: batch.freeze("current_languages")], parallel)
     newest = batch.current_metrics.agg(F.max("snapshot_date")).first()[0]
     if newest is not None and batch.run_date < newest:
         raise ValueError(f"run date {batch.run_date} is earlier than the newest stored date {newest}")
 
-    batch.freeze("records")  # the pages are parsed once, for the batch, its checks and its warnings
-    batch.freeze("changed")
+    def freeze_batch() -> None:
+        batch.freeze("records")  # the pages are parsed once, for the batch, its checks and its warnings
+        batch.freeze("changed")
+
     def freeze_languages() -> None:
         batch.freeze("explode_languages")
         batch.freeze("insert_languages")
+        batch.freeze("resolve_language_ids")
 
+    concurrently([freeze_batch, lambda: batch.freeze("bad_pages")], parallel)
     # Independent once the batch is frozen: the gate, the language rows with new
-    # ids and the full metric snapshot.  New ids are computed even if the gate fails;
+    # ids and the fetched metrics.  New ids are computed even if the gate fails;
     # they are then neither counted nor written.
     gate, _, _ = concurrently(
         [
             lambda: batch.gate().first(),
             freeze_languages,
-            lambda: batch.freeze("hybrid_repo_snapshot"),
+            lambda: batch.freeze("fresh_repo_snapshots"),
         ],
         parallel,
     )
-    batch.freeze("hybrid_language_snapshot")
     counted = {
         "accounts": batch.accounts,
         "changed_repos": batch.changed_repo_ids,
@@ -189,8 +192,12 @@ def keep_current_tables(wh: Warehouse) -> None:
     """Publishes the kept current-state tables from the history, unless the warehouse has them."""
     if not wh.has_table("current_repo_metrics"):
         run = wh.begin("derive")
-        run.replace("current_repo_metrics", current_repo_metrics(wh.table("repo_snapshots")))
-        run.replace("current_repo_languages", current_repo_languages(wh.table("language_snapshots")))
+        concurrently(
+            [
+                lambda: run.replace("current_repo_metrics", current_repo_metrics(wh.table("repo_snapshots"))),
+                lambda: run.replace("current_repo_languages", current_repo_languages(wh.table("language_snapshots"))),
+            ]
+        )
         run.commit()
 
 

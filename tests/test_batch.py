@@ -78,3 +78,11 @@ def test_records_get_the_languages_fetched_last(spark, request, which):
     want = {(r.account, r.page, r.pos): (r.id, newest.get((batch.run_date, r.owner_login, r.name), (0, None))[1]) for r in batch.changed.collect()}
     attached = jobs.attach_languages(spark, tables_dir).collect()
     assert {(r.account, r.page, r.pos): (r.repo_id, r.languages) for r in attached} == want and len(attached) == len(want)
+
+
+def test_full_snapshots_of_a_new_date_are_added_as_they_are(spark, small_dir):
+    batch = jobs.next_batch(spark, small_dir)
+    assert batch.insert_repo_snapshots is batch.hybrid_repo_snapshot
+    assert batch.insert_language_snapshots is batch.hybrid_language_snapshot
+    pairs = batch.next_current_languages.select("repo_id", "language_id")
+    assert pairs.count() == pairs.distinct().count()
