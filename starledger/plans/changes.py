@@ -47,15 +47,16 @@ def _differing(before: DataFrame, after: DataFrame) -> DataFrame:
     return sides.groupBy(*before.columns).agg(F.sum("side").alias("side")).filter("side != 0").select("repo_id")
 
 
-def state_changes(before: Warehouse, after: Warehouse) -> DataFrame:
+def state_changes(before: Warehouse, after: Warehouse, touched: DataFrame | None = None) -> DataFrame:
     """One row per repository with metrics whose metrics or languages differ between two states, with its new ones.
 
     Values are compared row by row; only repositories that differ get their map
-    of languages built.
+    of languages built.  With touched, only its repositories (repo_id) are compared.
     """
-    was, now = _metrics(before), _metrics(after)
-    languages = _languages(after)
-    differing = _differing(was, now).unionByName(_differing(_languages(before), languages)).distinct()
+    kept = lambda rows: rows if touched is None else rows.join(touched, "repo_id", "left_semi")
+    was, now = kept(_metrics(before)), kept(_metrics(after))
+    languages = kept(_languages(after))
+    differing = _differing(was, now).unionByName(_differing(kept(_languages(before)), languages)).distinct()
     maps = (
         languages.join(differing, "repo_id", "left_semi")
         .groupBy("repo_id")
@@ -71,9 +72,9 @@ def state_changes(before: Warehouse, after: Warehouse) -> DataFrame:
     return rows.select("repo_id", change.alias("change"), *METRICS, F.when(F.col("now"), F.col("languages")).alias("languages"))
 
 
-def log_changes(run: Run, before: Warehouse, after: Warehouse) -> None:
+def log_changes(run: Run, before: Warehouse, after: Warehouse, touched: DataFrame | None = None) -> None:
     """Writes to the log, in the given run, how the state after differs from the state before."""
-    run.append(LOG, state_changes(before, after))
+    run.append(LOG, state_changes(before, after, touched))
 
 
 def change_log(wh: Warehouse) -> DataFrame:

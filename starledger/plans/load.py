@@ -182,7 +182,7 @@ def load_run_date(
     )
     if wh.has_table("company_total_stars"):
         extend_views(run)
-    publish(run, summary)
+    publish(run, summary, batch.changed_repo_ids if batch.date_is_new else None)
     if refresh_views:
         register_views(wh)
     return LoadResult(batch.run_date, run.run_id, True, summary, run.seconds())

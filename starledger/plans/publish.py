@@ -31,12 +31,15 @@ CURRENT_TABLES = ("current_repo_metrics", "current_repo_languages")
 HISTORY_VIEWS = ("repo_daily_growth", "company_total_stars")
 
 
-def publish(run: Run, summary: dict | None = None) -> None:
-    """Commits a run that changed tables, with its stored views and logged changes; SQL views registered on the warehouse show it from then on."""
+def publish(run: Run, summary: dict | None = None, touched: DataFrame | None = None) -> None:
+    """Commits a run that changed tables, with its stored views and logged changes; SQL views registered on the warehouse show it from then on.
+
+    touched has the repo_id of every repository whose values the run may have changed, if that is known.
+    """
     if run.wh.has_table("company_total_stars") and set(run.written) & set(WAREHOUSE_TABLES) and run.kind != "load":
         write_views(run, run.wh.with_run(run), list(STORED_VIEWS))
     if not is_branch(run.wh) and (run.withdrawn or set(run.written) & set(WAREHOUSE_TABLES)) and log_started(run.wh):
-        log_changes(run, run.wh, run.wh.with_run(run))
+        log_changes(run, run.wh, run.wh.with_run(run), touched)
     run.commit(summary=summary)
     refresh_sql_views(run.wh)
 

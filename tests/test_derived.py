@@ -183,3 +183,15 @@ def test_change_log_leads_from_each_state_to_the_next(spark, odd_dir):
             if r.change == "removed":
                 assert copy.pop(repo_id) == (None,) * 4
         assert copy == after
+
+
+def test_only_repositories_that_a_run_touched_are_compared(spark, small_dir):
+    wh = jobs.seeded_warehouse(spark, small_dir)
+    L.keep_current_tables(wh)
+    run = wh.begin("derive")
+    run.replace("current_repo_metrics", wh.table("current_repo_metrics").selectExpr("repo_id", "snapshot_date", "stars + 1 AS stars", "forks", "open_issues"))
+    after = wh.with_run(run)
+    touched = wh.table("current_repo_metrics").select("repo_id").orderBy("repo_id").limit(3)
+    found = {r.repo_id for r in changes.state_changes(wh, after, touched).collect()}
+    assert found == {r.repo_id for r in touched.collect()}
+    assert changes.state_changes(wh, after).count() > 3
