@@ -17,7 +17,7 @@ def dealt_tasks(df) -> int:
     return max([int(line.rsplit(",", 1)[1]) for line in plan.splitlines() if "RepartitionByExpression [repo_id" in line], default=1)
 
 
-@pytest.mark.parametrize("name", ["company_total_stars", "weekly_company_growth", "company_daily_rollup"])
+@pytest.mark.parametrize("name", ["company_total_stars", "weekly_company_growth", "company_daily_rollup", "repo_daily_growth"])
 def test_history_is_dealt_out_by_rows(spark, mid_dir, monkeypatch, name):
     query = getattr(jobs, name)
     whole = norm_rows(query(spark, mid_dir).collect())
