@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -70,6 +71,25 @@ def test_class_hashes_travel_in_many_small_buckets(spark, monkeypatch):
     assert sorted(map(tuple, got)) == brute(rows, 4, 85)
 
 
+def test_large_inputs_are_sorted_in_more_tasks_than_the_session_has_shuffle_partitions(spark, monkeypatch):
+    plans, saved = {}, near_copies.saved
+
+    def watched(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().optimizedPlan().toString()
+        return saved(df, purpose)
+
+    monkeypatch.setattr(near_copies, "saved", watched)
+    monkeypatch.setattr(near_copies, "BUCKET_SHINGLES", 700)
+    monkeypatch.setattr(near_copies, "TASK_SHINGLES", 100)
+    rows = made_up_rows(60)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    got = near_copy_groups(docs, 4, 85).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got)) == brute(rows, 4, 85)
+    for purpose, column in [("shared-classes", "bucket"), ("candidate-edges", "key"), ("links", "row_key"), ("links", "block")]:
+        tasks = re.findall(rf"RepartitionByExpression \[{column}#\d+L?\], (\d+)", plans[purpose])
+        assert tasks and min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_one_of_each_group_stays(spark):
     rows = made_up_rows(40)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows + rows[:5]], "doc_id long, text string, component string")
