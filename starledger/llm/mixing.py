@@ -26,6 +26,8 @@ MOST_PER_DOMAIN = 8000
 #: Every word counts for the bucket that its hash falls into.
 BUCKETS = 1 << 16
 _PLACES = 1 << 40
+#: Buckets whose counts the driver reads as Python numbers at a time.
+_BATCH_BUCKETS = 1 << 12
 #: Fitting ends without all targets met after so many rounds in which the total gap did not shrink by a hundredth.
 PATIENCE = 10
 #: Largest difference from a domain's target, as a share of the target, at which fitting stops.
@@ -51,7 +53,8 @@ class DomainModel:
 
     def log_odds(self, words: Column) -> Column:
         """An array with the log odds of each domain, in the order of domains."""
-        table = F.from_json(F.lit(json.dumps(self.odds)), "array<array<double>>")  # a constant, read once
+        rows = ",".join(json.dumps(own) for own in self.odds)
+        table = F.from_json(F.lit(f"[{rows}]"), "array<array<double>>")  # a constant, read once
         return F.aggregate(_buckets(words), F.array(*map(F.lit, self.priors)), lambda a, b: F.zip_with(a, table[b], lambda x, y: x + y))
 
     @staticmethod
@@ -83,9 +86,10 @@ def train_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     met = texts.select("domain", F.explode("buckets").alias("bucket")).groupBy("bucket")
     counts = met.agg(F.count(F.lit(1)).alias("n"), F.array(*[F.count_if(F.col("domain") == d) for d in domains]).alias("own"))
     odds = [[0.0] * len(domains)] * BUCKETS
-    for r in counts.collect():
-        # A bucket counts once more in each domain at its overall rate, so that what a small domain has not shown yet says little.
-        odds[r.bucket] = [round(math.log((n + r.n / total) / (sizes[d] + 1)), 4) for n, d in zip(r.own, domains)]
+    for batch in counts.toArrow().to_batches(_BATCH_BUCKETS):
+        for bucket, met_in, own in zip(*(batch.column(name).to_pylist() for name in ("bucket", "n", "own"))):
+            # A bucket counts once more in each domain at its overall rate, so that what a small domain has not shown yet says little.
+            odds[bucket] = [round(math.log((n + met_in / total) / (sizes[d] + 1)), 4) for n, d in zip(own, domains)]
     return DomainModel(domains, [math.log(shares[d] / sum(shares.values())) for d in domains], odds)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from starledger.llm import texts
 from starledger.llm.components import components
 from starledger.llm.near_copies import chosen_sets, keyed_texts, set_hash, shingle_sets, true_links
-from starledger.llm.storage import saved
+from starledger.llm.storage import discard, saved
 
 #: Symbols of a signature, of 16 bits each.
 SYMBOLS = 64
@@ -191,7 +191,10 @@ def signature_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     nodes = saved(signed.where("node is not null").groupBy("node").agg(F.min_by("signature", "row_key").alias("signature"), F.min("row_key").alias("row_key")), "signed-nodes")
     groups = candidate_groups(nodes, percent)
     samples = saved(nodes.select("node", "row_key").join(groups, "node"), "samples")
-    linked = components(saved(true_links(samples, saved(chosen_sets(keyed, samples, words), "shingle-sets"), percent), "links"))
+    sets = saved(chosen_sets(keyed, samples, words), "shingle-sets")
+    links = saved(true_links(samples, sets, percent), "links")
+    discard(sets)
+    linked = components(links)
     own = signed.select("id", "n", "node").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = own.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
     found = own.join(least, "component", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))

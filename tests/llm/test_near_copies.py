@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from starledger.llm import near_copies
 from starledger.llm.components import components
 from starledger.llm.near_copies import keep_one_of_each_group, near_copy_groups
+from starledger.session import checkpoint_dir
 
 
 def shingles(text, k):
@@ -90,6 +93,16 @@ def test_large_inputs_are_sorted_in_more_tasks_than_the_session_has_shuffle_part
         assert tasks and min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_tables_of_hashes_are_freed_once_the_links_are_known(spark):
+    folder = Path(urlparse(checkpoint_dir(spark)).path)
+    large = lambda: {p for name in ("shared-classes", "shingle-sets") for p in folder.glob(f"{name}-*")}
+    before = large()
+    rows = made_up_rows(20)
+    found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert large() == before
+    assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == brute(rows, 4, 85)
+
+
 def test_one_of_each_group_stays(spark):
     rows = made_up_rows(40)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows + rows[:5]], "doc_id long, text string, component string")
